@@ -2,6 +2,8 @@
 
 from feedlab.functions.text import (
     composite_key,
+    field_at,
+    field_count,
     normalize_upper,
     scrub_letters,
     split_fields,
@@ -14,6 +16,8 @@ from feedlab.functions.grades import grade_band
 
 __all__ = [
     "composite_key",
+    "field_at",
+    "field_count",
     "grade_band",
     "normalize_upper",
     "scrub_letters",

@@ -20,17 +20,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlab.functions.text import split_fields, strip_trailing_cr, trim_control
+from feedlab.functions.text import field_count, split_fields, strip_trailing_cr, trim_control
+from feedlab.operators.columns import evaluate_once
 from feedlab.sources.lines import with_file_bounds
 
 HEADER, FOOTER, BLANK, REJECT, ACCEPTED = "header", "footer", "blank", "reject", "accepted"
 STAGES = [HEADER, FOOTER, BLANK, REJECT, ACCEPTED]
 
 
-def typed_field(fields: Column, index: int, kind: str, date_format: str = "yyyy-MM-dd") -> Column:
-    """Positional field ``index`` converted by ``kind``: 'int' (trimmed, 32-bit, else null),
-    'date' (a valid date in ``date_format``, else null) or 'text' (as split)."""
-    raw = F.get(fields, index)
+def convert_field(raw: Column, kind: str, date_format: str = "yyyy-MM-dd") -> Column:
+    """A text field converted by ``kind``: 'int' / 'long' / 'double' (trimmed, else null),
+    'date' (a valid date in ``date_format``, else null) or 'text' (unchanged)."""
     if kind == "int":
         return trim_control(raw).try_cast("int")
     if kind == "long":
@@ -42,6 +42,11 @@ def typed_field(fields: Column, index: int, kind: str, date_format: str = "yyyy-
     return raw
 
 
+def typed_field(fields: Column, index: int, kind: str, date_format: str = "yyyy-MM-dd") -> Column:
+    """Positional field ``index`` of an array column converted by ``kind``."""
+    return convert_field(F.get(fields, index), kind, date_format)
+
+
 def typed_records(df: DataFrame, spec: Sequence[tuple[str, str]], fields: str = "fields") -> DataFrame:
     """Add one named, typed column per positional field of ``spec`` [(name, kind), ...]."""
     return df.withColumns({name: typed_field(F.col(fields), i, kind) for i, (name, kind) in enumerate(spec)})
@@ -63,7 +68,7 @@ def drop_footer_marker(lines: DataFrame, marker: str) -> DataFrame:
 def drop_last_line(lines: DataFrame) -> DataFrame:
     """Drop the physical last line of each file, whatever it holds."""
     text = lines.withColumn("value", strip_trailing_cr("value"))
-    marked = with_file_bounds(text)
+    marked = with_file_bounds(text, first_line=False)
     return marked.filter(F.col("line_no") != F.col("last_no")).select(*lines.columns)
 
 
@@ -92,22 +97,22 @@ def mark_stages(lines: DataFrame, spec: Sequence[tuple[str, str]], marker: str,
     """Classify every line into one cleansing stage and type the fields of full-width lines.
 
     Adds ``text`` (line minus one trailing CR), ``trimmed``, ``fields``, ``numcols``, the typed
-    columns of ``spec`` (only for full-width lines) and ``stage``.
+    columns of ``spec`` (null unless the line is full width) and ``stage``. The stage and the
+    typed columns are computed with cheap string functions rather than from the ``fields``
+    array, because filters on them are pushed below this projection and re-evaluate them.
     """
     width = len(spec)
     text = lines.withColumn("text", strip_trailing_cr("value"))
     marked = with_file_bounds(text, "text")
     trimmed = trim_control(F.col("text"))
-    marked = marked.withColumn("trimmed", trimmed)
-    marked = marked.withColumn("fields", split_fields(F.col("trimmed"), sep))
-    marked = marked.withColumn("numcols", F.size("fields"))
+    # Trim, count and split each line once; later filters test these values, not their definitions.
+    marked = evaluate_once(marked, {"trimmed": trimmed, "numcols": field_count(trimmed, sep)})
     full = F.col("numcols") == width
-    marked = marked.withColumns({
-        name: F.when(full, typed_field(F.col("fields"), i, kind)) for i, (name, kind) in enumerate(spec)
-    })
+    marked = evaluate_once(marked, {"fields": split_fields(F.col("trimmed"), sep)})
+    typed = {name: F.when(full, typed_field(F.col("fields"), i, kind)) for i, (name, kind) in enumerate(spec)}
     keys_ok = F.lit(True)
     for k in key_fields:
-        keys_ok = keys_ok & F.col(k).isNotNull()
+        keys_ok = keys_ok & typed[k].isNotNull()
     stage = (
         F.when(F.col("text") == F.col("first_line"), F.lit(HEADER))
         .when(F.col("text").contains(marker), F.lit(FOOTER))
@@ -115,7 +120,8 @@ def mark_stages(lines: DataFrame, spec: Sequence[tuple[str, str]], marker: str,
         .when(~full | ~keys_ok, F.lit(REJECT))
         .otherwise(F.lit(ACCEPTED))
     )
-    return marked.withColumn("stage", stage).drop("first_line", "first_no", "last_no")
+    return marked.select(*lines.columns, "text", "trimmed", "fields", "numcols",
+                         *[c.alias(n) for n, c in typed.items()], stage.alias("stage"))
 
 
 def accepted_rows(staged: DataFrame, spec: Sequence[tuple[str, str]],

@@ -10,6 +10,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def evaluate_once(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
+    """Add columns whose values are computed exactly once per row.
+
+    Catalyst pushes a filter below the projection that defines the columns it tests and
+    substitutes their definitions, so an expensive expression (parsing a line, splitting it)
+    would be evaluated again for every predicate that uses it. A generator is a boundary that
+    filters on its output cannot cross; emitting the values through ``inline`` of a
+    one-element array keeps each one at a single evaluation.
+    """
+    packed = F.array(F.struct(*[e.alias(n) for n, e in exprs.items()]))
+    return df.select("*", F.inline(packed))
+
+
 def project_columns(df: DataFrame, exprs: Sequence[Column | str]) -> DataFrame:
     """Select, reorder and alias columns."""
     return df.select(*exprs)

@@ -1,7 +1,7 @@
 """Approximate aggregates with bounded error, mergeable across tasks.
 
-HyperLogLog++ for distinct counts, a frequent-items sketch for heavy hitters and a
-Greenwald-Khanna summary for quantiles: each keeps a fixed-size state per group, so memory
+HyperLogLog sketches for distinct counts, a frequent-items sketch for heavy hitters and a
+Greenwald-Khanna summary for quantiles: each keeps a bounded state per group, so memory
 does not grow with the data.
 """
 
@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct(df: DataFrame, col: str, group: Sequence[str] = (), rsd: float = 0.005,
+def approx_distinct(df: DataFrame, col: str, group: Sequence[str] = (), lg_k: int = 16,
                     out: str = "approx_distinct") -> DataFrame:
-    """Estimated distinct non-null values, per group; ``rsd`` is the relative standard error."""
-    est = F.approx_count_distinct(F.col(col), rsd).cast("double").alias(out)
+    """Estimated distinct non-null values, per group, from a mergeable HLL sketch with
+    2^``lg_k`` buckets (relative standard error about 1.04 / sqrt(2^lg_k): 0.4% at 16,
+    0.8% at 14). Small groups are counted exactly by the sketch's list mode."""
+    sketch = F.hll_sketch_agg(F.col(col), lg_k)
+    est = F.hll_sketch_estimate(sketch).cast("double").alias(out)
     return df.groupBy(*group).agg(est) if group else df.agg(est)
 
 

@@ -218,9 +218,9 @@ def daily_source_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_issuers_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct issuers per state code (HyperLogLog++, about 1% standard error)."""
+    """Estimated distinct issuers per state code (HLL sketch, about 0.8% standard error)."""
     rows = accepted_feed(spark, tables_dir)
-    return sketches.approx_distinct(rows, "IssuerId", ["StateCode"], rsd=0.01, out="approx_issuers")
+    return sketches.approx_distinct(rows, "IssuerId", ["StateCode"], lg_k=14, out="approx_issuers")
 
 
 # ---- CSV path ----------------------------------------------------------------------------------------

@@ -61,5 +61,5 @@ def approx_top_keywords(spark: SparkSession, tables_dir: str, k: int = TOP_K) ->
 
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated number of distinct logged words (HyperLogLog++, 0.5% standard error)."""
-    return sketches.approx_distinct(word_log(spark, tables_dir), "chat", rsd=0.005, out="approx_words")
+    """Estimated number of distinct logged words (HLL sketch, about 0.4% standard error)."""
+    return sketches.approx_distinct(word_log(spark, tables_dir), "chat", lg_k=16, out="approx_words")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlab.functions.text import strip_trailing_cr, trim_control
+from feedlab.operators.columns import evaluate_once
 from feedlab.operators.joins import broadcast_if_small
 from feedlab.session import table_path
 
@@ -21,9 +22,23 @@ LINE_COLUMNS = ["line_id", "file_name", "line_no", "value"]
 CORRUPT_COLUMN = "_corrupt_record"
 
 
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Give row-local parsing enough tasks.
+
+    A scan that arrives in fewer partitions than the session's parallelism (for example one
+    large file written as a single row group, which cannot be split) is redistributed round
+    robin. A scan that is already split, as any large input is, is returned unchanged and
+    pays no shuffle.
+    """
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table of a tables folder."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """Read one Parquet table of a tables folder, spread over the session's parallelism."""
+    return spread(spark.read.parquet(table_path(tables_dir, name)))
 
 
 def read_lines(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -36,19 +51,27 @@ def with_line_text(lines: DataFrame, out: str = "value") -> DataFrame:
     return lines.withColumn(out, strip_trailing_cr(F.col("value")))
 
 
+def file_line_numbers(lines: DataFrame) -> DataFrame:
+    """One row per file: its first and last line numbers (a hash aggregate, combined map-side)."""
+    return lines.groupBy("file_name").agg(F.min("line_no").alias("first_no"), F.max("line_no").alias("last_no"))
+
+
 def file_bounds(lines: DataFrame, text: str = "value") -> DataFrame:
-    """One row per file: its first line's text and number, and its last line number."""
-    return lines.groupBy("file_name").agg(
-        F.min_by(F.col(text), F.col("line_no")).alias("first_line"),
-        F.min("line_no").alias("first_no"),
-        F.max("line_no").alias("last_no"),
-    )
+    """One row per file: its first line's text, first and last line numbers.
+
+    The first line is fetched by joining the (small, size-checked) per-file numbers back to
+    the lines, which avoids a sort-based aggregate over every line of a file.
+    """
+    numbers = broadcast_if_small(file_line_numbers(lines))
+    firsts = lines.join(numbers, "file_name").filter(F.col("line_no") == F.col("first_no"))
+    return firsts.select("file_name", F.col(text).alias("first_line"), "first_no", "last_no")
 
 
-def with_file_bounds(lines: DataFrame, text: str = "value") -> DataFrame:
-    """Attach each file's bounds to its lines through a size-checked broadcast join."""
-    bounds = broadcast_if_small(file_bounds(lines, text))
-    return lines.join(bounds, "file_name", "left")
+def with_file_bounds(lines: DataFrame, text: str = "value", first_line: bool = True) -> DataFrame:
+    """Attach each file's bounds to its lines through a size-checked broadcast join; with
+    ``first_line=False`` only the line numbers are attached."""
+    bounds = file_bounds(lines, text) if first_line else file_line_numbers(lines)
+    return lines.join(broadcast_if_small(bounds), "file_name", "left")
 
 
 def first_content_lines(lines: DataFrame, text: str = "value") -> DataFrame:
@@ -79,7 +102,7 @@ def parse_csv_lines(lines: DataFrame, schema: T.StructType, header: bool = False
     opts = {"mode": "PERMISSIVE", "dateFormat": "yyyy-MM-dd", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
     opts.update(options or {})
     parse_ddl = ddl + (f", `{CORRUPT_COLUMN}` string" if drop_malformed else "")
-    parsed = text.select(*keep, F.from_csv(F.col("__text"), parse_ddl, opts).alias("__rec"))
+    parsed = evaluate_once(text.select(*keep, "__text"), {"__rec": F.from_csv(F.col("__text"), parse_ddl, opts)})
     if drop_malformed:
         parsed = parsed.filter(F.col(f"__rec.{CORRUPT_COLUMN}").isNull())
     return parsed.select(*keep, *[F.col(f"__rec.`{n}`").alias(n) for n in names])
