@@ -50,7 +50,7 @@ def drop_stopwords(words: DataFrame, stops: DataFrame) -> DataFrame:
     """Words equal to no stopword (exact, case-sensitive). An anti join, so a null stopword
     cannot empty the result the way NOT IN would."""
     distinct_stops = broadcast_if_small(stops.select(F.col("stopword").alias("chat")).distinct())
-    return words.join(distinct_stops, "chat", "left_anti")
+    return words.join(distinct_stops, "chat", "left_anti").select(*words.columns)
 
 
 def stopword_left_join(words: DataFrame, stops: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlab.sources.lines import CORRUPT_COLUMN
+from feedlab.sources.lines import parse_csv_lines
 
 
 def read_text_lines(spark: SparkSession, paths: str | Sequence[str], min_partitions: int | None = None) -> DataFrame:
@@ -35,17 +35,14 @@ def read_csv_typed(spark: SparkSession, paths: str | Sequence[str], schema: T.St
                    date_format: str = "yyyy-MM-dd") -> DataFrame:
     """Read headed CSV files with a declared schema, dropping malformed records.
 
-    Malformed records are found through the corrupt-record column, which also turns off the
-    CSV column pruning that would otherwise let a narrow projection accept rows of the
-    wrong width.
+    Files are read as text lines and each line parsed by Spark's CSV parser with the full
+    schema, so a record is malformed exactly when its field count or a field's type is wrong,
+    whichever columns a later query selects (column pruning cannot change which rows count).
     """
-    with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
-    df = (spark.read.schema(with_corrupt)
-          .option("header", True).option("mode", "PERMISSIVE")
-          .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
-          .option("dateFormat", date_format)
-          .csv(paths if isinstance(paths, str) else list(paths)))
-    return df.filter(F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN)
+    lines = read_text_lines(spark, paths)
+    rows = parse_csv_lines(lines, schema, header=True, drop_malformed=True,
+                           options={"dateFormat": date_format}, keep=())
+    return rows
 
 
 def read_csv_headerless(spark: SparkSession, path: str | Sequence[str], width: int) -> DataFrame:
