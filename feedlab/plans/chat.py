@@ -90,3 +90,22 @@ def logged_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def conversation_keyword_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of each non-stopword customer word per conversation id."""
     return logged_words(spark, tables_dir).groupBy("id", "chat").agg(F.count(F.lit(1)).alias("n"))
+
+
+def chat_duplicate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payloads delivered more than once on a topic: how many copies, and the first and last
+    (partition, offset) that carried them.
+
+    Copies are first counted per broker partition and then per payload, both as hash
+    aggregates combined map-side, so a payload repeated very often is still one row per task
+    before each shuffle.
+    """
+    records = chat_records(spark, tables_dir)
+    per_partition = records.groupBy("topic", "value", "kafka_partition").agg(
+        F.count(F.lit(1)).alias("n"), F.min("kafka_offset").alias("lo"), F.max("kafka_offset").alias("hi"))
+    grouped = per_partition.groupBy("topic", "value").agg(
+        F.sum("n").alias("copies"),
+        F.min("kafka_partition").alias("first_partition"), F.min_by("lo", "kafka_partition").alias("first_offset"),
+        F.max("kafka_partition").alias("last_partition"), F.max_by("hi", "kafka_partition").alias("last_offset"))
+    return grouped.filter(F.col("copies") > 1).select(
+        "topic", "value", "copies", "first_partition", "first_offset", "last_partition", "last_offset")

@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -149,17 +149,21 @@ def run_feed_cleansing(spark: SparkSession, tables_dir: str, out_dir: str) -> Da
     * ``rejects/``: rejected lines as ``numcols~first_field~line`` text;
     * ``audit/``: lines left after each stage per file and in total (JSON).
 
-    The staged lines are checkpointed first, so the three outputs read one classification and
-    a lost executor does not replay the whole parse. Returns the accepted rows read back from
+    The staged lines (only the columns the outputs use) are checkpointed first, so the three
+    outputs read one classification and a lost executor does not replay the whole parse. Returns the accepted rows read back from
     the written table.
     """
     checkpoint_dir(spark)
-    staged = stage_feed(feed_lines(spark, tables_dir)).checkpoint(eager=True)
-    accepted = cleanse.accepted_rows(staged, FEED_SPEC)
+    staged = stage_feed(feed_lines(spark, tables_dir))
+    # keep only what the three outputs read: typed columns, stage, and the reject fields
+    kept = staged.select("line_id", "file_name", "stage", "numcols", "trimmed",
+                         F.get(F.col("fields"), 0).alias("first_field"), *FEED_COLUMNS).checkpoint(eager=True)
+    accepted = cleanse.accepted_rows(kept, FEED_SPEC)
     file_sinks.write_by_date(accepted, f"{out_dir}/accepted", "BusinessDate")
-    file_sinks.write_text(cleanse.reject_records(staged), f"{out_dir}/rejects",
-                          ["numcols", "first_field", "line"], sep="~")
-    file_sinks.write_json(cleanse.cleansing_audit(staged, FEED_WIDTH), f"{out_dir}/audit")
+    rejects = kept.filter(F.col("stage") == cleanse.REJECT).select(
+        "numcols", "first_field", F.col("trimmed").alias("line"))
+    file_sinks.write_text(rejects, f"{out_dir}/rejects", ["numcols", "first_field", "line"], sep="~")
+    file_sinks.write_json(cleanse.cleansing_audit(kept, FEED_WIDTH), f"{out_dir}/audit")
     schema = T.StructType([T.StructField("line_id", T.LongType()), T.StructField("file_name", T.StringType())]
                           + list(FEED_SCHEMA.fields))
     back = spark.read.schema(schema).parquet(f"{out_dir}/accepted")
@@ -239,3 +243,29 @@ def insurance_integer_columns(spark: SparkSession, tables_dir: str) -> DataFrame
     """Exactly the 32-bit integer columns of the typed CSV rows, in schema order."""
     return select_by_type(typed_feed_csv(spark, tables_dir).drop("line_id"), T.IntegerType())
 
+
+
+# ---- feed monitoring -----------------------------------------------------------------------------
+
+def file_date(file_name_col: str = "file_name", pattern: str = r"(\d{8})") -> F.Column:
+    """Date written in a feed file's name as eight digits yyyyMMdd (null if none)."""
+    digits = F.regexp_extract(F.col(file_name_col), pattern, 1)
+    return F.try_to_date(F.nullif(digits, F.lit("")), "yyyyMMdd")
+
+
+def feed_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted rows per file and days of lateness: how far each row's business date lies
+    before the date in its file's name (0 = same day; negative = dated after the file;
+    null when either date is missing)."""
+    rows = accepted_feed(spark, tables_dir)
+    late = F.datediff(file_date(), F.col("BusinessDate"))
+    return rows.groupBy("file_name", late.alias("days_late")).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def issuer_daily_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each issuer's accepted rows per business date and their share of that date's rows,
+    to watch a dominant issuer. Counts are aggregated before the per-date total is taken,
+    so the window only sees one row per (date, issuer)."""
+    counts = accepted_feed(spark, tables_dir).groupBy("BusinessDate", "IssuerId").agg(F.count(F.lit(1)).alias("rows"))
+    total = F.sum("rows").over(Window.partitionBy("BusinessDate"))
+    return counts.withColumn("share", F.col("rows") / total)

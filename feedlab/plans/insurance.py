@@ -74,6 +74,16 @@ def network_report(feed: DataFrame, states: DataFrame, customers: DataFrame) ->
     return ranked.select(*REPORT_COLUMNS)
 
 
+def report_from_detail(detail: DataFrame) -> DataFrame:
+    """The network report computed from joined detail rows (state, Protocol, prof, age)."""
+    groups = detail.groupBy("state", "Protocol", "prof").agg(
+        F.count(F.lit(1)).alias("count"), F.avg("age").alias("Avgage"))
+    ranked = sequence_in_group(groups, ["Protocol"],
+                               [F.col("count").desc(), F.col("state").asc_nulls_first(),
+                                F.col("prof").asc_nulls_first()])
+    return ranked.select(*REPORT_COLUMNS)
+
+
 def joined_detail(feed: DataFrame, states: DataFrame, customers: DataFrame,
                   as_of: dt.datetime | None = None) -> DataFrame:
     """Feed rows with cleaned names, protocol, stamps, date parts, state name, age and profession:
@@ -109,12 +119,15 @@ def run_insurance_report(spark: SparkSession, tables_dir: str, out_dir: str,
     """The flagship job: write the joined detail as one Parquet file and publish the report,
     replacing both. The report goes to a JDBC table when ``jdbc_url`` is given, else to a
     catalog table stored under ``out_dir``. Returns the published report.
+
+    The report is aggregated from the written detail, reading only the four columns it needs,
+    so the feed text is parsed and joined once.
     """
     as_of = as_of or _run_stamp()
     feed = typed_feed_csv(spark, tables_dir)
     states, customers = dimensions(spark, tables_dir)
     file_sinks.write_parquet_single(joined_detail(feed, states, customers, as_of), f"{out_dir}/joined_detail")
-    report = network_report(feed, states, customers)
+    report = report_from_detail(spark.read.parquet(f"{out_dir}/joined_detail"))
     if jdbc_url:
         jdbc_sinks.overwrite_jdbc(report, jdbc_url, jdbc_table, jdbc_properties)
         return spark.read.jdbc(jdbc_url, jdbc_table, properties=jdbc_properties or {})
