@@ -45,18 +45,21 @@ def estimated_bytes(df: DataFrame) -> Column:
     return F.sum(total.cast("long"))
 
 
-def broadcast_if_small(df: DataFrame, max_bytes: int | None = None) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_bytes: int | None = None, persist: bool = True) -> DataFrame:
     """Measure ``df`` and mark it for broadcast only when it fits under ``max_bytes``.
 
     The default limit is the session's ``spark.sql.autoBroadcastJoinThreshold``; a negative
-    limit disables broadcasting. Returns ``df`` persisted (and hinted when small).
+    limit disables broadcasting. With ``persist`` the measured rows are kept for the join that
+    follows; without it (for a side re-read on every micro-batch) the join reads them again.
     """
     limit = _threshold(df) if max_bytes is None else max_bytes
     if limit < 0:
         return df
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK) if persist else df
     size = kept.agg(estimated_bytes(kept).alias("bytes")).first()["bytes"] or 0
-    return F.broadcast(kept) if size <= limit else kept
+    if size <= limit:
+        return F.broadcast(kept)
+    return kept
 
 
 def join_inner(left: DataFrame, right: DataFrame, on: str | Sequence[str] | Column) -> DataFrame:
@@ -92,7 +95,7 @@ def join_with_multiplicity(left: DataFrame, right: DataFrame, left_key: str, rig
     With ``how='left'`` an unmatched left row is kept once.
     """
     counts = right.groupBy(F.col(right_key).alias("__key")).agg(F.count(F.lit(1)).alias("__copies"))
-    joined = left.join(counts, F.col(left_key) == F.col("__key"), how)
+    joined = left.join(broadcast_if_small(counts), F.col(left_key) == F.col("__key"), how)
     copies = F.coalesce(F.col("__copies"), F.lit(1)) if how == "left" else F.col("__copies")
     expanded = joined.withColumn("__copy", F.explode(F.array_repeat(F.lit(True), copies.cast("int"))))
     return expanded.drop("__key", "__copies", "__copy")

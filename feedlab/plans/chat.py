@@ -46,10 +46,11 @@ def stopwords(lines: DataFrame) -> DataFrame:
     return lines.filter(F.length(trim_control(F.col("value"))) > 0).select(F.col("value").alias("stopword"))
 
 
-def drop_stopwords(words: DataFrame, stops: DataFrame) -> DataFrame:
+def drop_stopwords(words: DataFrame, stops: DataFrame, persist: bool = True) -> DataFrame:
     """Words equal to no stopword (exact, case-sensitive). An anti join, so a null stopword
-    cannot empty the result the way NOT IN would."""
-    distinct_stops = broadcast_if_small(stops.select(F.col("stopword").alias("chat")).distinct())
+    cannot empty the result the way NOT IN would. Pass ``persist=False`` when the stopwords
+    are re-read for every micro-batch."""
+    distinct_stops = broadcast_if_small(stops.select(F.col("stopword").alias("chat")).distinct(), persist=persist)
     return words.join(distinct_stops, "chat", "left_anti").select(*words.columns)
 
 

@@ -16,13 +16,14 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlab.functions.text import SECURED_PREFIX
 from feedlab.operators import aggregates, cleanse, filters, sets, sketches
 from feedlab.operators.columns import select_by_type
+from feedlab.operators.joins import broadcast_if_small
 from feedlab.session import checkpoint_dir, job_dir
 from feedlab.sinks import files as file_sinks
 from feedlab.sources.lines import parse_csv_lines, read_lines
@@ -264,8 +265,9 @@ def feed_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def issuer_daily_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each issuer's accepted rows per business date and their share of that date's rows,
-    to watch a dominant issuer. Counts are aggregated before the per-date total is taken,
-    so the window only sees one row per (date, issuer)."""
+    to watch a dominant issuer. Per-date totals come from a second aggregate over the counts
+    (one row per date, size-checked and broadcast back), so no single task holds a date."""
     counts = accepted_feed(spark, tables_dir).groupBy("BusinessDate", "IssuerId").agg(F.count(F.lit(1)).alias("rows"))
-    total = F.sum("rows").over(Window.partitionBy("BusinessDate"))
-    return counts.withColumn("share", F.col("rows") / total)
+    totals = broadcast_if_small(counts.groupBy("BusinessDate").agg(F.sum("rows").alias("__total")))
+    joined = counts.join(totals, counts.BusinessDate.eqNullSafe(totals.BusinessDate), "inner").drop(totals.BusinessDate)
+    return joined.select("BusinessDate", "IssuerId", "rows", (F.col("rows") / F.col("__total")).alias("share"))

@@ -126,7 +126,7 @@ def word_log_batch(stopwords: Callable[[], DataFrame], store) -> Callable[[DataF
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        store.write(drop_stopwords(batch, stopwords()), batch_id)
+        store.write(drop_stopwords(batch, stopwords(), persist=False), batch_id)
 
     return handle
 
@@ -137,7 +137,7 @@ def batch_counts(stopwords: Callable[[], DataFrame], path: str) -> Callable[[Dat
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        counts = drop_stopwords(batch, stopwords()).groupBy("chat").agg(F.count(F.lit(1)).alias("n"))
+        counts = drop_stopwords(batch, stopwords(), persist=False).groupBy("chat").agg(F.count(F.lit(1)).alias("n"))
         counts.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
     return handle
@@ -181,7 +181,7 @@ def run_batch_counts(records: DataFrame, stopwords: Callable[[], DataFrame], pat
 def keyword_counts_stream(records: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Cumulative count per non-stopword customer word, as a streaming aggregate. The
     stopwords are a static side, re-read by every micro-batch."""
-    words = drop_stopwords(stream_words(records), stopwords)
+    words = drop_stopwords(stream_words(records), stopwords, persist=False)
     return words.groupBy("chat").agg(F.count(F.lit(1)).alias("chatcount"))
 
 

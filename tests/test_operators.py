@@ -124,3 +124,11 @@ def test_evaluate_once_keeps_values(spark):
     df = spark.createDataFrame([("a,b",), ("c",)], "v string")
     out = evaluate_once(df, {"f": F.split("v", ","), "n": F.length("v")})
     assert sorted((r.v, tuple(r.f), r.n) for r in out.filter(F.size("f") > 0).collect()) == [("a,b", ("a", "b"), 3), ("c", ("c",), 1)]
+
+
+def test_large_draw_counts_pick_the_same_rows(spark):
+    df = spark.range(40).withColumnRenamed("id", "key")
+    wide = ranking.sample_with_replacement(df, 5, 7, "key", ["key"])
+    many = ranking.sample_with_replacement(df, ranking.WIDE_SAMPLE_LIMIT + 10, 7, "key", ["key"])
+    assert many.count() == ranking.WIDE_SAMPLE_LIMIT + 10
+    assert sorted(tuple(r) for r in many.filter("draw <= 5").collect()) == sorted(tuple(r) for r in wide.collect())
