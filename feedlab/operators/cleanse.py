@@ -92,6 +92,21 @@ def filter_field_count(df: DataFrame, n: int, fields: str = "fields") -> DataFra
     return df.filter(F.size(fields) == n)
 
 
+def require_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop rows whose key columns are null or blank text."""
+    cond = F.lit(True)
+    for k in keys:
+        c = F.col(k)
+        blank = F.length(trim_control(c.cast("string"))) == 0
+        cond = cond & c.isNotNull() & ~blank
+    return df.filter(cond)
+
+
+def drop_null_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
+    """Drop rows with a null in any column, or in any of ``subset``."""
+    return df.na.drop(how="any", subset=list(subset) if subset else None)
+
+
 def mark_stages(lines: DataFrame, spec: Sequence[tuple[str, str]], marker: str,
                 key_fields: Sequence[str], sep: str = ",") -> DataFrame:
     """Classify every line into one cleansing stage and type the fields of full-width lines.

@@ -194,3 +194,36 @@ def approx_amount_quantiles_by_state(spark: SparkSession, tables_dir: str) -> Da
     """Approximate quartiles and 99th percentile of amounts per state (rank error <= 0.01%)."""
     return sketches.approx_quantiles(txns(spark, tables_dir), "amount", [0.25, 0.5, 0.75, 0.99],
                                      ["p25", "p50", "p75", "p99"], group=["state"], accuracy=10_000)
+
+
+def run_sales_reports(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, int]:
+    """The transaction reports of one run, from a single parse of the transaction lines.
+
+    The parsed transactions are kept in memory while the reports read them and released
+    afterwards. Writes, replacing earlier output: ``city_totals``, ``payment_types`` and
+    ``california_cash`` (JSON), ``net_of_fee`` (text ``(txnid,txndate,net_amount)``) and
+    ``customer_amounts`` (text ``custid~amount``). Returns the rows written per report.
+    """
+    written = {}
+    with layout.cached(txns(spark, tables_dir)) as t:
+        city = t.groupBy("city").agg(F.count(F.lit(1)).alias("txns"),
+                                     F.sum("amount_exact").cast("double").alias("total_amount"),
+                                     F.max("amount_exact").cast("double").alias("max_amount"))
+        reports = {
+            "city_totals": city,
+            "payment_types": aggregates.count_by_key(t, "spentby", out="txns"),
+            "california_cash": aggregates.summary_stats(
+                filters.filter_equality(t, equal={"state": "California", "spentby": "cash"}), "amount_exact", [20, 30]),
+        }
+        for name, df in reports.items():
+            kept = df.checkpoint(eager=True)
+            file_sinks.write_json(kept, f"{out_dir}/{name}")
+            written[name] = kept.count()
+        net = with_net_amount(t).select("txnid", "txndate", F.col("net_exact").cast("double").alias("net_amount"))
+        file_sinks.write_text(net, f"{out_dir}/net_of_fee", ["txnid", "txndate", "net_amount"], sep=",", parens=True)
+        written["net_of_fee"] = spark.read.text(f"{out_dir}/net_of_fee").count()
+        cust = customer_lines(read_lines(spark, tables_dir, "party_lines")).select("custid")
+        amounts = joins.join_with_multiplicity(t.select("custid", "amount_text"), cust, "custid", "custid", "inner")
+        file_sinks.write_text(amounts, f"{out_dir}/customer_amounts", ["custid", "amount_text"], sep="~")
+        written["customer_amounts"] = spark.read.text(f"{out_dir}/customer_amounts").count()
+    return written

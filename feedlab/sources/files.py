@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlab.sources.lines import parse_csv_lines
+from feedlab.sources.lines import parse_csv_lines, spread
 
 
 def read_text_lines(spark: SparkSession, paths: str | Sequence[str], min_partitions: int | None = None) -> DataFrame:
@@ -18,17 +18,15 @@ def read_text_lines(spark: SparkSession, paths: str | Sequence[str], min_partiti
     then the line's place in its partition. That order holds when a large file is split
     across many tasks. With ``min_partitions`` the files are read in at least that many tasks.
     """
-    reader = spark.read
-    if min_partitions:
-        spark.conf.set("spark.sql.files.minPartitionNum", str(min_partitions))
-    raw = reader.text(list(paths) if not isinstance(paths, str) else paths)
-    return raw.select(
+    raw = spark.read.text(list(paths) if not isinstance(paths, str) else paths)
+    lines = raw.select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_path").alias("file_name"),
         F.struct(F.col("_metadata.file_block_start").alias("block"),
                  F.monotonically_increasing_id().alias("row")).alias("line_no"),
         F.col("value"),
     )
+    return spread(lines, min_partitions) if min_partitions else lines
 
 
 def read_csv_typed(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType,

@@ -66,3 +66,12 @@ def test_keyword_counts_stream_equals_batch(spark, data_root, scratch):
                             f"{scratch}/index", f"{scratch}/ckpt", available_now=True)
     got = as_bag(keyed.read_files_index(spark, f"{scratch}/index", "chat").collect())
     assert got == as_bag(keyword_counts(logged_words(spark, tables)).collect())
+
+
+def test_chat_keyword_pipeline(spark, data_root, scratch):
+    from feedlab.streaming.jobs import run_chat_keywords
+    tables = os.path.join(data_root, "sf0.001")
+    stage_records(spark, f"{scratch}/in", spark.read.parquet(f"{tables}/chat_msgs.parquet"), 2)
+    index = run_chat_keywords(spark, chat.file_records(spark, f"{scratch}/in", 1), lambda: stop_list(spark, tables),
+                              chat.FileWordLog(f"{scratch}/log"), f"{scratch}/index", f"{scratch}/ckpt", available_now=True)
+    assert as_bag(index.collect()) == as_bag(keyword_counts(logged_words(spark, tables)).collect())
