@@ -16,7 +16,8 @@ def build_session(master: str | None = None, app_name: str = "feedlab",
     """Create (or reuse) a session with the settings the jobs are tuned for.
 
     AQE stays on so shuffle partitions are coalesced and skewed join partitions are split at
-    run time; the UI stays off because batch jobs need no web server.
+    run time; the UI stays off because batch jobs need no web server. Settings only apply to
+    a session this call creates.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -29,6 +30,10 @@ def build_session(master: str | None = None, app_name: str = "feedlab",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # streaming keyword counts keep one state entry per distinct word; RocksDB keeps
+        # that state off the JVM heap
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

@@ -41,3 +41,13 @@ def read_files_index(spark: SparkSession, path: str, id_col: str) -> DataFrame:
     latest = versions.groupBy(id_col).agg(
         F.max_by(F.struct(*[c for c in cols if c != id_col]), F.col("version")).alias("__doc"))
     return latest.select(id_col, "__doc.*").select(*cols)
+
+
+def compact_files_index(spark: SparkSession, path: str, id_col: str, new_path: str) -> None:
+    """Write the current documents of a file-backed index as a single version at ``new_path``.
+
+    Reads of an index take the newest version of every id across all versions, so their cost
+    grows with the number of upserts; a compacted copy starts again from one version. The old
+    index is left in place for its owner to retire.
+    """
+    upsert_files(read_files_index(spark, path, id_col), new_path, id_col, version=0)

@@ -79,3 +79,13 @@ def test_text_and_csv_files_match_line_tables(spark, scratch):
     assert from_files.select("IssuerId").count() == 6
     headerless = file_sources.read_csv_headerless(spark, folder, 5)
     assert headerless.columns == ["_c0", "_c1", "_c2", "_c3", "_c4"]
+
+
+def test_keyed_index_compaction(spark, scratch):
+    path = f"{scratch}/index"
+    for v, rows in enumerate([[("a", 1), ("b", 2)], [("a", 3)], [("c", 1)]], start=1):
+        keyed.upsert_files(spark.createDataFrame(rows, "chat string, chatcount long"), path, "chat", version=v)
+    keyed.compact_files_index(spark, path, "chat", f"{scratch}/compact")
+    assert sorted(tuple(r) for r in keyed.read_files_index(spark, f"{scratch}/compact", "chat").collect()) == \
+        [("a", 3), ("b", 2), ("c", 1)]
+    assert len(glob.glob(f"{scratch}/compact/version=*")) == 1
