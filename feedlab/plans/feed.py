@@ -147,7 +147,7 @@ def run_feed_cleansing(spark: SparkSession, tables_dir: str, out_dir: str) -> Da
     """Clean all feed files into one merged typed table and write, replacing earlier output:
 
     * ``accepted/``: accepted rows, one folder per business date (Parquet);
-    * ``rejects/``: rejected lines as ``numcols~first_field~line`` text;
+    * ``rejects/``: rejected lines as ``numcols~first_field~line`` text, with the raw line;
     * ``audit/``: lines left after each stage per file and in total (JSON).
 
     The staged lines (only the columns the outputs use) are checkpointed first, so the three
@@ -157,12 +157,12 @@ def run_feed_cleansing(spark: SparkSession, tables_dir: str, out_dir: str) -> Da
     checkpoint_dir(spark)
     staged = stage_feed(feed_lines(spark, tables_dir))
     # keep only what the three outputs read: typed columns, stage, and the reject fields
-    kept = staged.select("line_id", "file_name", "stage", "numcols", "trimmed",
+    kept = staged.select("line_id", "file_name", "stage", "numcols", "text",
                          F.get(F.col("fields"), 0).alias("first_field"), *FEED_COLUMNS).checkpoint(eager=True)
     accepted = cleanse.accepted_rows(kept, FEED_SPEC)
     file_sinks.write_by_date(accepted, f"{out_dir}/accepted", "BusinessDate")
     rejects = kept.filter(F.col("stage") == cleanse.REJECT).select(
-        "numcols", "first_field", F.col("trimmed").alias("line"))
+        "numcols", "first_field", F.col("text").alias("line"))
     file_sinks.write_text(rejects, f"{out_dir}/rejects", ["numcols", "first_field", "line"], sep="~")
     file_sinks.write_json(cleanse.cleansing_audit(kept, FEED_WIDTH), f"{out_dir}/audit")
     schema = T.StructType([T.StructField("line_id", T.LongType()), T.StructField("file_name", T.StringType())]

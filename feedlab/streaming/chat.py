@@ -95,6 +95,27 @@ class FileWordLog:
         return spark.read.schema("id string, chat string, batch_id long").parquet(self.path)
 
 
+class CatalogWordLog:
+    """Word log as a catalog table partitioned by micro-batch id. Each batch is written with
+    ``INSERT OVERWRITE ... PARTITION (batch_id = N)``, so a replayed batch replaces exactly its
+    own rows and earlier batches stay."""
+
+    def __init__(self, spark: SparkSession, table: str, location: str):
+        self.table = table
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (id STRING, chat STRING, batch_id BIGINT) "
+                  f"USING parquet PARTITIONED BY (batch_id) LOCATION '{location}'")
+
+    def write(self, words: DataFrame, batch_id: int) -> None:
+        view = f"word_log_batch_{int(batch_id)}"
+        words.select("id", "chat").createOrReplaceTempView(view)
+        words.sparkSession.sql(
+            f"INSERT OVERWRITE TABLE {self.table} PARTITION (batch_id = {int(batch_id)}) SELECT id, chat FROM {view}")
+        words.sparkSession.catalog.dropTempView(view)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.table(self.table)
+
+
 class JdbcWordLog:
     """Word log in a database table with a ``batch_id`` column. A replayed batch appends only
     the rows not already stored for its id, so a partial earlier write is completed."""

@@ -21,9 +21,11 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def chat_word_log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream all chat records into a word log; returns the logged (id, chat) rows."""
+    """Stream all chat records into a word log table (a catalog table partitioned by batch);
+    returns the logged (id, chat) rows."""
     folder = job_dir(spark, "chat_word_log", fresh=True)
-    store = chat.FileWordLog(f"{folder}/word_log")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS chat_words LOCATION '{folder}/catalog'")
+    store = chat.CatalogWordLog(spark, f"chat_words.word_log_{folder.rsplit('-', 1)[-1]}", f"{folder}/word_log")
     chat.run_word_log(_records(spark, tables_dir), lambda: stop_list(spark, tables_dir), store,
                       f"{folder}/checkpoint", available_now=True)
     return store.read(spark).select("id", "chat")

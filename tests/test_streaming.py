@@ -75,3 +75,36 @@ def test_chat_keyword_pipeline(spark, data_root, scratch):
     index = run_chat_keywords(spark, chat.file_records(spark, f"{scratch}/in", 1), lambda: stop_list(spark, tables),
                               chat.FileWordLog(f"{scratch}/log"), f"{scratch}/index", f"{scratch}/ckpt", available_now=True)
     assert as_bag(index.collect()) == as_bag(keyword_counts(logged_words(spark, tables)).collect())
+
+
+def test_catalog_word_log_replay_and_restart(spark, data_root, scratch):
+    tables = os.path.join(data_root, "sf0.001")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS chat_test LOCATION '{scratch}/db'")
+    store = chat.CatalogWordLog(spark, "chat_test.word_log", f"{scratch}/wl")
+    stage_records(spark, f"{scratch}/src", spark.read.parquet(f"{tables}/chat_msgs.parquet"), 2)
+    os.makedirs(f"{scratch}/in")
+    os.rename(f"{scratch}/src/part1.parquet", f"{scratch}/in/part1.parquet")
+    stops = lambda: stop_list(spark, tables)
+    chat.run_word_log(chat.file_records(spark, f"{scratch}/in", 1), stops, store, f"{scratch}/ckpt", available_now=True)
+    first = store.read(spark).select("id", "chat").collect()
+    handler = chat.word_log_batch(stops, store)
+    replay = chat.stream_words(spark.read.parquet(f"{scratch}/in/part1.parquet"))
+    handler(replay, 0)  # replaying batch 0 changes nothing
+    assert as_bag(store.read(spark).select("id", "chat").collect()) == as_bag(first)
+    os.rename(f"{scratch}/src/part2.parquet", f"{scratch}/in/part2.parquet")
+    chat.run_word_log(chat.file_records(spark, f"{scratch}/in", 1), stops, store, f"{scratch}/ckpt", available_now=True)
+    assert as_bag(store.read(spark).select("id", "chat").collect()) == as_bag(logged_words(spark, tables).collect())
+
+
+def test_keyword_counts_survive_restart(spark, data_root, scratch):
+    tables = os.path.join(data_root, "sf0.001")
+    stage_records(spark, f"{scratch}/src", spark.read.parquet(f"{tables}/chat_msgs.parquet"), 3)
+    os.makedirs(f"{scratch}/in")
+    for i in (1, 2):
+        os.rename(f"{scratch}/src/part{i}.parquet", f"{scratch}/in/part{i}.parquet")
+    args = (stop_list(spark, tables), f"{scratch}/index", f"{scratch}/ckpt")
+    chat.run_keyword_counts(chat.file_records(spark, f"{scratch}/in", 1), *args, available_now=True)
+    os.rename(f"{scratch}/src/part3.parquet", f"{scratch}/in/part3.parquet")
+    chat.run_keyword_counts(chat.file_records(spark, f"{scratch}/in", 1), *args, available_now=True)
+    got = as_bag(keyed.read_files_index(spark, f"{scratch}/index", "chat").collect())
+    assert got == as_bag(keyword_counts(logged_words(spark, tables)).collect())
