@@ -46,6 +46,12 @@ def stopwords(lines: DataFrame) -> DataFrame:
     return lines.filter(F.length(trim_control(F.col("value"))) > 0).select(F.col("value").alias("stopword"))
 
 
+def stopwords_from_file(spark: SparkSession, path: str) -> DataFrame:
+    """Stopwords from a plain text file (or folder), one per line; read anew on every call,
+    so a stream that calls it per micro-batch picks up edits to the file."""
+    return stopwords(spark.read.text(path))
+
+
 def drop_stopwords(words: DataFrame, stops: DataFrame, persist: bool = True) -> DataFrame:
     """Words equal to no stopword (exact, case-sensitive). An anti join, so a null stopword
     cannot empty the result the way NOT IN would. Pass ``persist=False`` when the stopwords
