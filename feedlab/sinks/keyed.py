@@ -1,6 +1,6 @@
 """Keyed document indexes: the same id replaced, other ids kept.
 
-Two backends share one contract. With an Elasticsearch connector on the classpath, rows go
+Two backends behave the same way. With an Elasticsearch connector on the classpath, rows go
 to an index with the id column as document id. Without one, the index is a folder of
 Parquet versions: each upsert appends a new ``version=`` folder holding only the written
 rows, and reading takes the newest version of every id. Rewriting the same rows therefore

@@ -10,6 +10,7 @@ from feedlab.plans.party import customers_by_nulls, party_headerless, records_by
 from feedlab.sources.lines import parse_csv_lines
 from tests.conftest import line_table
 
+# Feed lines below are made up for the test, with defects placed on purpose.
 HEADER = "IssuerId,IssuerId2,BusinessDate,StateCode,SourceName,NetworkName,NetworkURL,custnum,MarketCoverage,DentalOnlyPlan"
 FEED1 = [
     HEADER,

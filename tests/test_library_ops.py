@@ -65,6 +65,7 @@ def test_union_and_tags(spark):
 
 
 def test_inferred_csv(spark, scratch):
+    # employee rows made up for the test
     with open(f"{scratch}/emp.csv", "w") as fh:
         fh.write("name,city,amt\nAna,Chennai,10\nBo,Pune,20\n")
     df = file_sources.read_csv_inferred(spark, f"{scratch}/emp.csv")

@@ -34,6 +34,7 @@ def test_lookup_literal_map(spark):
 
 
 def test_join_with_multiplicity(spark):
+    # chat words made up for the test
     words = spark.createDataFrame([("my",), ("tv",), ("is",)], "chat string")
     stops = spark.createDataFrame([("my",), ("is",), ("is",)], "stopword string")
     left = joins.join_with_multiplicity(words, stops, "chat", "stopword", "left")

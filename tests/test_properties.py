@@ -12,6 +12,7 @@ from tests.compare import as_bag
 from tests.conftest import line_table
 from tests.test_cleanse import FEED1, HEADER
 
+# Line pool made up for the test: clean, damaged, blank, header and footer lines.
 LINES = st.sampled_from(FEED1[1:] + ["", " \t", HEADER, HEADER.lower(), "footer count is 9", ",,,", "a,b", "x" * 300,
                                     "106,16,10/01/2019,ak ,SRC,N,http://e,9,Individual,No\r"])
 

@@ -50,6 +50,7 @@ def test_word_log_stream_equals_batch_and_survives_restart(spark, data_root, scr
 
 def test_word_log_replay_replaces_its_batch(spark, data_root, scratch):
     tables = os.path.join(data_root, "sf0.001")
+    # chat words made up for the test
     words = spark.createDataFrame([("1", "tv"), ("1", "the")], "id string, chat string")
     store = chat.FileWordLog(f"{scratch}/log")
     handler = chat.word_log_batch(lambda: stop_list(spark, tables), store)
