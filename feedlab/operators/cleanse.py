@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlab.functions.text import field_count, split_fields, strip_trailing_cr, trim_control
+from feedlab.functions.text import split_fields, strip_trailing_cr, trim_control
 from feedlab.operators.columns import evaluate_once
 from feedlab.sources.lines import with_file_bounds
 
@@ -112,18 +112,18 @@ def mark_stages(lines: DataFrame, spec: Sequence[tuple[str, str]], marker: str,
     """Classify every line into one cleansing stage and type the fields of full-width lines.
 
     Adds ``text`` (line minus one trailing CR), ``trimmed``, ``fields``, ``numcols``, the typed
-    columns of ``spec`` (null unless the line is full width) and ``stage``. The stage and the
-    typed columns are computed with cheap string functions rather than from the ``fields``
-    array, because filters on them are pushed below this projection and re-evaluate them.
+    columns of ``spec`` (null unless the line is full width) and ``stage``. Each line is
+    trimmed and split once, behind a generator boundary: filters on the stage or the typed
+    columns are pushed below this projection and would otherwise split the line again for
+    every predicate.
     """
     width = len(spec)
     text = lines.withColumn("text", strip_trailing_cr("value"))
     marked = with_file_bounds(text, "text")
     trimmed = trim_control(F.col("text"))
-    # Trim, count and split each line once; later filters test these values, not their definitions.
-    marked = evaluate_once(marked, {"trimmed": trimmed, "numcols": field_count(trimmed, sep)})
-    full = F.col("numcols") == width
-    marked = evaluate_once(marked, {"fields": split_fields(F.col("trimmed"), sep)})
+    marked = evaluate_once(marked, {"trimmed": trimmed, "fields": split_fields(trimmed, sep)})
+    numcols = F.size("fields")
+    full = numcols == width
     typed = {name: F.when(full, typed_field(F.col("fields"), i, kind)) for i, (name, kind) in enumerate(spec)}
     keys_ok = F.lit(True)
     for k in key_fields:
@@ -135,7 +135,7 @@ def mark_stages(lines: DataFrame, spec: Sequence[tuple[str, str]], marker: str,
         .when(~full | ~keys_ok, F.lit(REJECT))
         .otherwise(F.lit(ACCEPTED))
     )
-    return marked.select(*lines.columns, "text", "trimmed", "fields", "numcols",
+    return marked.select(*lines.columns, "text", "trimmed", "fields", numcols.alias("numcols"),
                          *[c.alias(n) for n, c in typed.items()], stage.alias("stage"))
 
 
