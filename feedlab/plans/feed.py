@@ -271,3 +271,23 @@ def issuer_daily_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     totals = broadcast_if_small(counts.groupBy("BusinessDate").agg(F.sum("rows").alias("__total")))
     joined = counts.join(totals, counts.BusinessDate.eqNullSafe(totals.BusinessDate), "inner").drop(totals.BusinessDate)
     return joined.select("BusinessDate", "IssuerId", "rows", (F.col("rows") / F.col("__total")).alias("share"))
+
+
+def reject_reason() -> F.Column:
+    """Why a staged line was rejected: wrong width, a blank key id, or a key id that is not a
+    32-bit integer (null for lines that are not rejects)."""
+    first, second = F.get(F.col("fields"), 0), F.get(F.col("fields"), 1)
+    blank = (F.length(F.trim(first)) == 0) | (F.length(F.trim(second)) == 0)
+    return (
+        F.when(F.col("stage") != cleanse.REJECT, F.lit(None).cast("string"))
+        .when(F.col("numcols") != FEED_WIDTH, F.lit("width"))
+        .when(blank, F.lit("blank_id"))
+        .otherwise(F.lit("bad_id"))
+    )
+
+
+def reject_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected feed lines per file and reason ('width', 'blank_id', 'bad_id')."""
+    staged = staged_feed(spark, tables_dir)
+    rejects = staged.filter(F.col("stage") == cleanse.REJECT)
+    return rejects.groupBy("file_name", reject_reason().alias("reason")).agg(F.count(F.lit(1)).alias("lines"))
