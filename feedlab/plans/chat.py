@@ -75,15 +75,19 @@ def stop_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def chat_messages_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every decoded message object of every chat record."""
     return parse_messages(chat_records(spark, tables_dir).select("rec_id", "value"))
 
 
 def chat_customer_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per space-separated token of every customer message."""
     words = customer_words(chat_messages_parsed(spark, tables_dir))
     return words.select("rec_id", "pos", "word_no", "id", "chat")
 
 
 def chat_stopword_left_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer words left-joined to the stopword lines: nothing is removed, and a word is
+    repeated once per equal stopword line."""
     words = chat_customer_words(spark, tables_dir).select("id", "chat")
     return stopword_left_join(words, stop_list(spark, tables_dir)).select("id", "chat")
 

@@ -172,7 +172,8 @@ def run_feed_cleansing(spark: SparkSession, tables_dir: str, out_dir: str) -> Da
 
 
 def feed_cleansing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleansing job writing into the session's job folder; returns the merged table."""
+    """All feed files cleansed into one merged typed table of accepted rows; writes the rows
+    by business date, the rejects and the per-stage audit, replacing earlier output."""
     return run_feed_cleansing(spark, tables_dir, job_dir(spark, "feed_cleansing"))
 
 

@@ -138,7 +138,8 @@ def run_insurance_report(spark: SparkSession, tables_dir: str, out_dir: str,
 
 
 def insurance_network_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flagship report job writing into the session's job folder."""
+    """Mean customer age and row count per state, protocol and profession, ranked within each
+    protocol; writes the joined detail as one Parquet file and publishes the report table."""
     return run_insurance_report(spark, tables_dir, job_dir(spark, "insurance_report"))
 
 
@@ -184,7 +185,8 @@ def append_export_table(export: DataFrame, location: str, db_location: str,
 
 
 def insurance_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The export job writing into the session's job folder."""
+    """Complete typed feed rows with cleaned names, composite issuer key and load stamps;
+    writes JSON and '~'-delimited text and appends to the external export table."""
     return run_insurance_export(spark, tables_dir, job_dir(spark, "insurance_export"))
 
 

@@ -52,20 +52,25 @@ def records_by_width(lines: DataFrame, names: list[str]) -> DataFrame:
 
 
 def party_headerless_read(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mixed file as five positional text columns, one row per non-blank line."""
     return party_headerless(read_lines(spark, tables_dir, PARTY_TABLE))
 
 
 def party_customers_by_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer rows of the mixed file by null pattern, with integer id and age."""
     return customers_by_nulls(party_headerless_read(spark, tables_dir))
 
 
 def party_states_by_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """State rows of the mixed file by null pattern."""
     return states_by_nulls(party_headerless_read(spark, tables_dir))
 
 
 def party_customers_by_width(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer rows of the mixed file by field count (exactly five), as text."""
     return records_by_width(read_lines(spark, tables_dir, PARTY_TABLE), CUSTOMER_FIELDS)
 
 
 def party_states_by_width(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """State rows of the mixed file by field count (exactly two), as text."""
     return records_by_width(read_lines(spark, tables_dir, PARTY_TABLE), STATE_FIELDS)

@@ -85,20 +85,24 @@ def txn_minus_exercise_distinct(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def city_sales_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total transaction amount per city (exact city text)."""
     out = aggregates.sum_by_key(txns(spark, tables_dir), "city", "amount_exact", out="total_amount")
     return out.withColumn("total_amount", F.col("total_amount").cast("double"))
 
 
 def city_max_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Largest transaction amount per city."""
     out = aggregates.max_by_key(txns(spark, tables_dir), "city", "amount_exact", out="max_amount")
     return out.withColumn("max_amount", F.col("max_amount").cast("double"))
 
 
 def city_txn_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of transactions per city, unpriced ones included."""
     return aggregates.count_by_key(txns(spark, tables_dir), "city", out="txns")
 
 
 def payment_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of transactions per exact payment type text."""
     return aggregates.count_by_key(txns(spark, tables_dir), "spentby", out="txns")
 
 
@@ -136,12 +140,14 @@ def customer_txn_amounts(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 
 def txn_category_upper(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions with the category trimmed and upper-cased."""
     t = txns(spark, tables_dir)
     return t.select("line_id", "txnid", "txndate", "custid", F.col("amount_text").alias("amount"),
                     normalize_upper("category").alias("category"))
 
 
 def txn_spentby_without_red(spark: SparkSession, tables_dir: str, substring: str = "red") -> DataFrame:
+    """Transactions whose payment type does not contain ``substring`` (case-sensitive)."""
     rows = filters.filter_not_contains(txns(spark, tables_dir), "spentby", substring)
     return rows.select("line_id", "txnid", "spentby")
 
@@ -153,6 +159,7 @@ def txn_no_credit_field(spark: SparkSession, tables_dir: str, value: str = "cred
 
 
 def txn_amount_above_threshold(spark: SparkSession, tables_dir: str, threshold: float = 20) -> DataFrame:
+    """Transactions whose amount is strictly above ``threshold``."""
     rows = filters.filter_threshold(txns(spark, tables_dir), "amount_exact", threshold)
     return rows.select("line_id", "txnid", "amount")
 
@@ -175,6 +182,8 @@ def profession_spend_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def city_net_spend_after_fee(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city, the total amount after the payment-type fee and the count of transactions
+    without a net amount (unknown fee or amount)."""
     net = with_net_amount(txns(spark, tables_dir))
     out = net.groupBy("city").agg(F.sum("net_exact").alias("net_total"),
                                   F.count_if(F.col("net_exact").isNull()).alias("unpriced"))
