@@ -71,7 +71,8 @@ def chat_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stop_list(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stopwords(read_lines(spark, tables_dir, STOP_TABLE))
+    """The stopword table (a small, fixed-size line table) as stopwords."""
+    return stopwords(read_lines(spark, tables_dir, STOP_TABLE, spread_rows=False))
 
 
 def chat_messages_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,14 +36,16 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     return df.repartition(target)
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table of a tables folder, spread over the session's parallelism."""
-    return spread(spark.read.parquet(table_path(tables_dir, name)))
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread_rows: bool = True) -> DataFrame:
+    """Read one Parquet table of a tables folder, spread over the session's parallelism unless
+    ``spread_rows`` is off (for small side tables, where a shuffle costs more than it saves)."""
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread(df) if spread_rows else df
 
 
-def read_lines(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def read_lines(spark: SparkSession, tables_dir: str, name: str, spread_rows: bool = True) -> DataFrame:
     """Read a line table, keeping only the line columns."""
-    return read_table(spark, tables_dir, name).select(*LINE_COLUMNS)
+    return read_table(spark, tables_dir, name, spread_rows).select(*LINE_COLUMNS)
 
 
 def with_line_text(lines: DataFrame, out: str = "value") -> DataFrame:
