@@ -58,14 +58,23 @@ def file_line_numbers(lines: DataFrame) -> DataFrame:
     return lines.groupBy("file_name").agg(F.min("line_no").alias("first_no"), F.max("line_no").alias("last_no"))
 
 
+# Up to this many distinct first line numbers are pushed into the scan as a literal filter.
+MAX_PUSHED_START_NUMBERS = 1000
+
+
 def file_bounds(lines: DataFrame, text: str = "value") -> DataFrame:
     """One row per file: its first line's text, first and last line numbers.
 
     The first line is fetched by joining the (small, size-checked) per-file numbers back to
-    the lines, which avoids a sort-based aggregate over every line of a file.
+    the lines, which avoids a sort-based aggregate over every line of a file. Files nearly
+    always start at the same line number, so the few distinct first numbers are also given
+    to the scan as a literal filter: Parquet then skips the row groups that hold no first
+    line instead of reading every line's text a second time.
     """
     numbers = broadcast_if_small(file_line_numbers(lines))
-    firsts = lines.join(numbers, "file_name").filter(F.col("line_no") == F.col("first_no"))
+    starts = [r.first_no for r in numbers.select("first_no").distinct().limit(MAX_PUSHED_START_NUMBERS + 1).collect()]
+    candidates = lines.filter(F.col("line_no").isin(starts)) if len(starts) <= MAX_PUSHED_START_NUMBERS else lines
+    firsts = candidates.join(numbers, "file_name").filter(F.col("line_no") == F.col("first_no"))
     return firsts.select("file_name", F.col(text).alias("first_line"), "first_no", "last_no")
 
 

@@ -93,3 +93,12 @@ def test_drop_steps(spark):
     kept = cleanse.drop_last_line(lines).collect()
     assert sorted((r.file_name, r.line_no) for r in kept) == [("a", 1), ("a", 2), ("a", 3), ("a", 4)]
     assert cleanse.drop_blank_lines(lines).count() == 5
+
+
+def test_files_starting_at_different_line_numbers(spark):
+    from feedlab.sources.lines import file_bounds
+    rows = [(0, "a", 3, "h1"), (1, "a", 4, "x"), (2, "a", 5, "h1"), (3, "b", 1, "h2"), (4, "b", 2, "y")]
+    lines = spark.createDataFrame(rows, "line_id long, file_name string, line_no int, value string")
+    bounds = sorted(tuple(r) for r in file_bounds(lines).collect())
+    assert bounds == [("a", "h1", 3, 5), ("b", "h2", 1, 2)]
+    assert sorted(r.line_id for r in cleanse.drop_header(lines).collect()) == [1, 4]

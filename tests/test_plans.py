@@ -49,3 +49,11 @@ def test_csv_parse_runs_once_per_line(spark, data_root):
     text = plan(rows, "extended")
     optimized = text.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
     assert optimized.count("from_csv(") == 1
+
+
+def test_first_lines_push_line_numbers_into_the_scan(spark, data_root):
+    from feedlab.sources.lines import file_bounds, read_lines
+    bounds = file_bounds(read_lines(spark, os.path.join(data_root, "sf0.001"), "feed_lines"))
+    text = plan(bounds)
+    assert re.search(r"PushedFilters: \[[^\]]*(In|EqualTo)\(line_no", text)
+    assert bounds.count() == 2
