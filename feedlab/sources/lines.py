@@ -9,6 +9,7 @@ large share of all lines.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,9 +87,24 @@ def with_file_bounds(lines: DataFrame, text: str = "value", first_line: bool = T
 
 
 def first_content_lines(lines: DataFrame, text: str = "value") -> DataFrame:
-    """(file_name, line_no) of each file's first line that is not blank after trimming."""
-    content = lines.filter(F.length(trim_control(F.col(text))) > 0)
-    return content.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    """(file_name, line_no) of each file's first line that is not blank after trimming.
+
+    Usually that is the file's first line, found through :func:`file_bounds` without reading
+    every line's text. Only files whose first line is blank are searched further, with the
+    scan restricted to those files.
+    """
+    bounds = file_bounds(lines, text).persist(StorageLevel.MEMORY_AND_DISK)
+    blank = F.length(trim_control(F.col("first_line"))) == 0
+    found = bounds.filter(~blank).select("file_name", F.col("first_no").alias("line_no"))
+    pending = [r.file_name for r in bounds.filter(blank).select("file_name").limit(MAX_PUSHED_START_NUMBERS + 1).collect()]
+    if not pending:
+        return found
+    if len(pending) <= MAX_PUSHED_START_NUMBERS:
+        rest = lines.filter(F.col("file_name").isin(pending))
+    else:
+        rest = lines.join(bounds.filter(blank).select("file_name"), "file_name", "left_semi")
+    content = rest.filter(F.length(trim_control(F.col(text))) > 0)
+    return found.unionByName(content.groupBy("file_name").agg(F.min("line_no").alias("line_no")))
 
 
 def parse_csv_lines(lines: DataFrame, schema: T.StructType, header: bool = False,
@@ -105,10 +121,10 @@ def parse_csv_lines(lines: DataFrame, schema: T.StructType, header: bool = False
     """
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     names = [f.name for f in schema.fields]
-    text = lines.withColumn("__text", strip_trailing_cr(F.col("value")))
-    text = text.filter(F.length(trim_control(F.col("__text"))) > 0)
+    base = lines.withColumn("__text", strip_trailing_cr(F.col("value")))
+    text = base.filter(F.length(trim_control(F.col("__text"))) > 0)
     if header:
-        heads = broadcast_if_small(first_content_lines(text, "__text"))
+        heads = broadcast_if_small(first_content_lines(base, "__text"))
         text = text.join(heads, ["file_name", "line_no"], "left_anti")
     opts = {"mode": "PERMISSIVE", "dateFormat": "yyyy-MM-dd", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
     opts.update(options or {})

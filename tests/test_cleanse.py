@@ -102,3 +102,10 @@ def test_files_starting_at_different_line_numbers(spark):
     bounds = sorted(tuple(r) for r in file_bounds(lines).collect())
     assert bounds == [("a", "h1", 3, 5), ("b", "h2", 1, 2)]
     assert sorted(r.line_id for r in cleanse.drop_header(lines).collect()) == [1, 4]
+
+
+def test_csv_header_is_first_non_blank_line(spark):
+    from feedlab.sources.lines import first_content_lines
+    files = {"a": ["", "  ", "H", "1"], "b": ["H", "2"], "c": ["\t", "H"]}
+    heads = sorted(tuple(r) for r in first_content_lines(line_table(spark, files)).collect())
+    assert heads == [("a", 3), ("b", 1), ("c", 2)]
