@@ -73,8 +73,11 @@ def file_bounds(lines: DataFrame, text: str = "value") -> DataFrame:
     line instead of reading every line's text a second time.
     """
     numbers = broadcast_if_small(file_line_numbers(lines))
-    starts = [r.first_no for r in numbers.select("first_no").distinct().limit(MAX_PUSHED_START_NUMBERS + 1).collect()]
-    candidates = lines.filter(F.col("line_no").isin(starts)) if len(starts) <= MAX_PUSHED_START_NUMBERS else lines
+    candidates = lines
+    if isinstance(lines.schema["line_no"].dataType, T.IntegralType):
+        starts = [r.first_no for r in numbers.select("first_no").distinct().limit(MAX_PUSHED_START_NUMBERS + 1).collect()]
+        if len(starts) <= MAX_PUSHED_START_NUMBERS:
+            candidates = lines.filter(F.col("line_no").isin(starts))
     firsts = candidates.join(numbers, "file_name").filter(F.col("line_no") == F.col("first_no"))
     return firsts.select("file_name", F.col(text).alias("first_line"), "first_no", "last_no")
 
