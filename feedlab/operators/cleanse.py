@@ -84,7 +84,8 @@ def split_line_fields(lines: DataFrame, sep: str = ",", trim: bool = False) -> D
     text = strip_trailing_cr("value")
     if trim:
         text = trim_control(text)
-    return lines.withColumn("fields", split_fields(text, sep)).withColumn("numcols", F.size("fields"))
+    split = evaluate_once(lines, {"fields": split_fields(text, sep)})
+    return split.withColumn("numcols", F.size("fields"))
 
 
 def filter_field_count(df: DataFrame, n: int, fields: str = "fields") -> DataFrame:

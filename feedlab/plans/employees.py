@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlab.functions.text import split_fields
-from feedlab.operators.columns import line_profile
+from feedlab.operators.columns import evaluate_once, line_profile
 from feedlab.operators.filters import filter_ignore_case
 from feedlab.session import job_dir
 from feedlab.sinks import files as file_sinks
@@ -32,7 +32,8 @@ def employee_json_export(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 def employee_city_lines(spark: SparkSession, tables_dir: str, city: str = "CHENNAI") -> DataFrame:
     """Lines of at least two fields whose city matches ``city`` ignoring case (no trimming)."""
-    split = read_lines(spark, tables_dir, EMP_TABLE).withColumn("__f", split_fields(F.col("value")))
+    lines = read_lines(spark, tables_dir, EMP_TABLE).select("line_id", "value")
+    split = evaluate_once(lines, {"__f": split_fields(F.col("value"))})
     rows = split.filter(F.size("__f") >= 2).select(
         "line_id", F.get(F.col("__f"), 0).alias("name"), F.get(F.col("__f"), 1).alias("city"),
         F.get(F.col("__f"), 2).try_cast("int").alias("amt"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlab.functions.text import split_fields
+from feedlab.operators.columns import evaluate_once
 from feedlab.sources.lines import parse_csv_lines, read_lines
 
 PARTY_TABLE = "party_lines"
@@ -46,7 +47,7 @@ def states_by_nulls(positional: DataFrame) -> DataFrame:
 
 def records_by_width(lines: DataFrame, names: list[str]) -> DataFrame:
     """Lines that split into exactly ``len(names)`` fields, as text columns."""
-    split = lines.withColumn("__f", split_fields(F.col("value")))
+    split = evaluate_once(lines.select("line_id", "value"), {"__f": split_fields(F.col("value"))})
     rows = split.filter(F.size("__f") == len(names))
     return rows.select("line_id", *[F.get(F.col("__f"), i).alias(n) for i, n in enumerate(names)])
 

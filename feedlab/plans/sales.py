@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from feedlab.functions.text import normalize_upper, split_fields
 from feedlab.operators import aggregates, filters, joins, layout, ranking, sets, sketches
+from feedlab.operators.columns import evaluate_once
 from feedlab.session import job_dir
 from feedlab.sinks import files as file_sinks
 from feedlab.sources.lines import read_lines
@@ -32,7 +33,7 @@ TUPLE_FIELDS = ["txnid", "txndate", "custid", "category", "city"]
 def transactions(lines: DataFrame) -> DataFrame:
     """Transactions of a txn line table: line_id, the nine text fields, ``amount_text``,
     ``amount_exact`` (decimal) and ``amount`` (double)."""
-    split = lines.select("line_id", split_fields(F.col("value")).alias("__f"))
+    split = evaluate_once(lines.select("line_id", "value"), {"__f": split_fields(F.col("value"))})
     txns = split.filter(F.size("__f") >= len(TXN_FIELDS))
     cols = {n: F.get(F.col("__f"), i) for i, n in enumerate(TXN_FIELDS)}
     out = txns.select("line_id", *[c.alias(n) for n, c in cols.items()])
@@ -43,7 +44,8 @@ def transactions(lines: DataFrame) -> DataFrame:
 
 def customer_lines(lines: DataFrame) -> DataFrame:
     """Customer records of the party file on the line path: exactly five text fields."""
-    split = lines.select(split_fields(F.col("value")).alias("__f")).filter(F.size("__f") == len(CUSTOMER_FIELDS))
+    split = evaluate_once(lines.select("value"), {"__f": split_fields(F.col("value"))})
+    split = split.filter(F.size("__f") == len(CUSTOMER_FIELDS))
     return split.select(*[F.get(F.col("__f"), i).alias(n) for i, n in enumerate(CUSTOMER_FIELDS)])
 
 
@@ -154,8 +156,9 @@ def txn_spentby_without_red(spark: SparkSession, tables_dir: str, substring: str
 
 def txn_no_credit_field(spark: SparkSession, tables_dir: str, value: str = "credit") -> DataFrame:
     """Lines of any width none of whose whole fields equals ``value``."""
-    lines = read_lines(spark, tables_dir, TXN_TABLE).select("line_id", split_fields(F.col("value")).alias("fields"))
-    return filters.filter_no_field_equals(lines, value)
+    lines = read_lines(spark, tables_dir, TXN_TABLE).select("line_id", "value")
+    split = evaluate_once(lines, {"fields": split_fields(F.col("value"))}).select("line_id", "fields")
+    return filters.filter_no_field_equals(split, value)
 
 
 def txn_amount_above_threshold(spark: SparkSession, tables_dir: str, threshold: float = 20) -> DataFrame:
