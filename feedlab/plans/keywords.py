@@ -17,7 +17,8 @@ TOP_K = 20
 
 
 def word_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, WORD_LOG_TABLE).select("id", "chat")
+    """The logged chat words (id, chat). Only aggregated, so the scan is not spread."""
+    return read_table(spark, tables_dir, WORD_LOG_TABLE, spread_rows=False).select("id", "chat")
 
 
 def word_log_jdbc(spark: SparkSession, url: str, table: str = "matchedword",
