@@ -44,9 +44,10 @@ def run_keyword_index(spark: SparkSession, words: DataFrame, index_path: str) ->
 
 
 def keyword_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keyword counts of the word log published to a fresh keyword index."""
+    """Keyword counts of the word log published to a fresh keyword index, most frequent first."""
     index = job_dir(spark, "keyword_index", fresh=True)
-    return run_keyword_index(spark, word_log(spark, tables_dir), index)
+    counts = run_keyword_index(spark, word_log(spark, tables_dir), index)
+    return counts.orderBy(F.col("chatcount").desc(), F.col("chat"))
 
 
 def top_keywords(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
