@@ -59,7 +59,7 @@ def keyword_index_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_chat_keywords(spark: SparkSession, records: DataFrame, stopwords, store, index_path: str,
                       checkpoint: str, available_now: bool = False) -> DataFrame:
-    """The chat keyword pipeline: stream records into the word log, then count the logged
+    """The chat keyword job: stream records into the word log, then count the logged
     words and upsert the counts into the keyword index. Returns the index."""
     chat.run_word_log(records, stopwords, store, checkpoint, available_now=available_now)
     return run_keyword_index(spark, store.read(spark).select("id", "chat"), index_path)

@@ -1,4 +1,4 @@
-"""Smaller library operators: SQL over views, UDFs, explode, caching, layout, pipelines."""
+"""Smaller library operators: SQL over views, UDFs, explode, caching, layout, combined jobs."""
 
 import os
 
@@ -74,7 +74,7 @@ def test_inferred_csv(spark, scratch):
     assert lines.rdd.getNumPartitions() >= 3 and lines.count() == 3
 
 
-def test_sales_reports_pipeline(spark, data_root, scratch):
+def test_sales_reports_job(spark, data_root, scratch):
     tables = os.path.join(data_root, "sf0.001")
     written = sales.run_sales_reports(spark, tables, scratch)
     assert written["city_totals"] == sales.city_sales_totals(spark, tables).count()

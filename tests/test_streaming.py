@@ -69,7 +69,7 @@ def test_keyword_counts_stream_equals_batch(spark, data_root, scratch):
     assert got == as_bag(keyword_counts(logged_words(spark, tables)).collect())
 
 
-def test_chat_keyword_pipeline(spark, data_root, scratch):
+def test_chat_keyword_job(spark, data_root, scratch):
     from feedlab.streaming.jobs import run_chat_keywords
     tables = os.path.join(data_root, "sf0.001")
     stage_records(spark, f"{scratch}/in", spark.read.parquet(f"{tables}/chat_msgs.parquet"), 2)
