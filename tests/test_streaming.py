@@ -109,3 +109,19 @@ def test_keyword_counts_survive_restart(spark, data_root, scratch):
     chat.run_keyword_counts(chat.file_records(spark, f"{scratch}/in", 1), *args, available_now=True)
     got = as_bag(keyed.read_files_index(spark, f"{scratch}/index", "chat").collect())
     assert got == as_bag(keyword_counts(logged_words(spark, tables)).collect())
+
+
+def test_processing_time_trigger_and_empty_batches(spark, data_root, scratch):
+    tables = os.path.join(data_root, "sf0.001")
+    stage_records(spark, f"{scratch}/in", spark.read.parquet(f"{tables}/chat_msgs.parquet"), 2)
+    store = chat.FileWordLog(f"{scratch}/log")
+    handler = chat.word_log_batch(lambda: stop_list(spark, tables), store)
+    handler(spark.createDataFrame([], "id string, chat string"), 99)  # an empty batch writes nothing
+    assert not os.path.exists(f"{scratch}/log/batch_id=99")
+    query = chat.start(chat.stream_words(chat.file_records(spark, f"{scratch}/in", 1)), handler,
+                       f"{scratch}/ckpt", available_now=False, interval="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert as_bag(store.read(spark).select("id", "chat").collect()) == as_bag(logged_words(spark, tables).collect())
