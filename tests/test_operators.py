@@ -133,3 +133,10 @@ def test_large_draw_counts_pick_the_same_rows(spark):
     many = ranking.sample_with_replacement(df, ranking.WIDE_SAMPLE_LIMIT + 10, 7, "key", ["key"])
     assert many.count() == ranking.WIDE_SAMPLE_LIMIT + 10
     assert sorted(tuple(r) for r in many.filter("draw <= 5").collect()) == sorted(tuple(r) for r in wide.collect())
+
+
+def test_strict_lookup_fails_on_missing_key(spark):
+    import pytest
+    df = spark.createDataFrame([(10, "credit"), (10, "voucher")], "amount int, spentby string")
+    with pytest.raises(Exception, match="no mapping for key voucher"):
+        joins.lookup_literal_map(df, "spentby", {"credit": 2, "cash": 0}, "fee", strict=True).collect()
