@@ -51,6 +51,7 @@ def broadcast_if_small(df: DataFrame, max_bytes: int | None = None, persist: boo
     The default limit is the session's ``spark.sql.autoBroadcastJoinThreshold``; a negative
     limit disables broadcasting. With ``persist`` the measured rows are kept for the join that
     follows; without it (for a side re-read on every micro-batch) the join reads them again.
+    A side found too big is released again and joined by shuffle.
     """
     limit = _threshold(df) if max_bytes is None else max_bytes
     if limit < 0:
@@ -59,7 +60,9 @@ def broadcast_if_small(df: DataFrame, max_bytes: int | None = None, persist: boo
     size = kept.agg(estimated_bytes(kept).alias("bytes")).first()["bytes"] or 0
     if size <= limit:
         return F.broadcast(kept)
-    return kept
+    if persist:
+        kept.unpersist()
+    return df
 
 
 def join_inner(left: DataFrame, right: DataFrame, on: str | Sequence[str] | Column) -> DataFrame:
