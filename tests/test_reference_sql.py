@@ -44,3 +44,25 @@ def test_job_matches_reference_sql(spark, tables, name):
     expected = as_bag(con.execute(SQL[name]).fetchall())
     assert len(got) == len(expected)
     assert got == expected
+
+
+JOIN_HEAVY = ["insurance_network_report", "insurance_second_oldest_prof", "state_customer_age_profile",
+              "customers_without_feed_rows", "txn_customer_profession", "customer_txn_amounts",
+              "profession_spend_totals", "chat_stopword_left_join", "conversation_keyword_counts",
+              "feed_drop_header", "feed_cleansing_audit", "issuer_daily_share"]
+
+
+@pytest.mark.parametrize("name", JOIN_HEAVY)
+def test_shuffle_joins_give_the_same_rows(spark, data_root, name):
+    folder = os.path.join(data_root, "sf0.001")
+    con = duckdb.connect()
+    for f in os.listdir(folder):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-len('.parquet')]} AS SELECT * FROM read_parquet('{folder}/{f}')")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = as_bag(job(name)(spark, folder).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert got == as_bag(con.execute(SQL[name]).fetchall())
