@@ -2,21 +2,25 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedlab.plans import feed, keywords, sales
 from feedlab.plans.keywords import keyword_counts, word_log
 
 
-def test_distinct_words_within_two_percent(spark, data_root):
-    tables = os.path.join(data_root, "sf0.01")
+@pytest.fixture(params=["sf0.01", "odd"])
+def tables(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
+def test_distinct_words_within_two_percent(spark, tables):
     est = keywords.approx_distinct_words(spark, tables).first().approx_words
     exact = word_log(spark, tables).filter(F.col("chat").isNotNull()).select("chat").distinct().count()
     assert abs(est - exact) <= 0.02 * exact
 
 
-def test_distinct_issuers_within_five_percent(spark, data_root):
-    tables = os.path.join(data_root, "sf0.01")
+def test_distinct_issuers_within_five_percent(spark, tables):
     est = {r.StateCode: r.approx_issuers for r in feed.approx_distinct_issuers_by_state(spark, tables).collect()}
     exact = {r.StateCode: r.n for r in feed.accepted_feed(spark, tables).groupBy("StateCode")
              .agg(F.count_distinct("IssuerId").alias("n")).collect()}
@@ -25,8 +29,7 @@ def test_distinct_issuers_within_five_percent(spark, data_root):
         assert abs(est[k] - n) <= 0.05 * n
 
 
-def test_top_keywords_within_bounds(spark, data_root):
-    tables = os.path.join(data_root, "sf0.01")
+def test_top_keywords_within_bounds(spark, tables):
     approx = {r.chat: r.approx_count for r in keywords.approx_top_keywords(spark, tables).collect()}
     exact = {r.chat: r.chatcount for r in keyword_counts(word_log(spark, tables)).collect()}
     n = sum(exact.values())
@@ -39,8 +42,7 @@ def test_top_keywords_within_bounds(spark, data_root):
             assert w in approx
 
 
-def test_quantiles_within_rank_error(spark, data_root):
-    tables = os.path.join(data_root, "sf0.01")
+def test_quantiles_within_rank_error(spark, tables):
     got = {r.state: r for r in sales.approx_amount_quantiles_by_state(spark, tables).collect()}
     amounts = {}
     for r in sales.txns(spark, tables).filter(F.col("amount").isNotNull()).select("state", "amount").collect():
