@@ -140,3 +140,12 @@ def test_strict_lookup_fails_on_missing_key(spark):
     df = spark.createDataFrame([(10, "credit"), (10, "voucher")], "amount int, spentby string")
     with pytest.raises(Exception, match="no mapping for key voucher"):
         joins.lookup_literal_map(df, "spentby", {"credit": 2, "cash": 0}, "fee", strict=True).collect()
+
+
+def test_draws_are_uniform(spark):
+    df = spark.range(10).withColumnRenamed("id", "key")
+    draws = ranking.sample_with_replacement(df, 2000, 110, "key", ["key"])
+    counts = {r.key: r["count"] for r in draws.groupBy("key").count().collect()}
+    assert len(counts) == 10
+    # each row is expected 200 times; 6 standard deviations (about 13 each) of slack
+    assert all(abs(c - 200) <= 80 for c in counts.values())
