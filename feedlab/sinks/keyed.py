@@ -35,12 +35,16 @@ def upsert_files(df: DataFrame, path: str, id_col: str, version: int | None = No
 
 
 def read_files_index(spark: SparkSession, path: str, id_col: str) -> DataFrame:
-    """Current documents of a file-backed index: the newest version of every id."""
+    """Current documents of a file-backed index: the newest version of every id.
+
+    An id occurs at most once per version, so each field can be taken from the newest
+    version on its own; with numeric fields that is a hash aggregate, combined map-side.
+    """
     versions = spark.read.parquet(path)
     cols = [c for c in versions.columns if c != "version"]
     latest = versions.groupBy(id_col).agg(
-        F.max_by(F.struct(*[c for c in cols if c != id_col]), F.col("version")).alias("__doc"))
-    return latest.select(id_col, "__doc.*").select(*cols)
+        *[F.max_by(F.col(c), F.col("version")).alias(c) for c in cols if c != id_col])
+    return latest.select(*cols)
 
 
 def compact_files_index(spark: SparkSession, path: str, id_col: str, new_path: str) -> None:
