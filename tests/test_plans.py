@@ -57,3 +57,13 @@ def test_first_lines_push_line_numbers_into_the_scan(spark, data_root):
     text = plan(bounds)
     assert re.search(r"PushedFilters: \[[^\]]*(In|EqualTo)\(line_no", text)
     assert bounds.count() == 2
+
+
+def test_reports_over_line_tables_use_hash_aggregates(spark, data_root):
+    from feedlab.plans import chat, keywords, sales
+    folder = os.path.join(data_root, "sf0.001")
+    jobs = [feed.feed_distinct_rows, feed.daily_source_volume, feed.issuer_network_profile, feed.reject_reasons,
+            feed.feed_late_rows, sales.city_sales_totals, sales.monthly_state_sales, sales.txn_minus_exercise_distinct,
+            chat.conversation_keyword_counts, chat.chat_duplicate_payloads, keywords.keyword_index_job]
+    for job in jobs:
+        assert "SortAggregate" not in plan(job(spark, folder)), job.__name__
