@@ -67,6 +67,7 @@ def stopword_left_join(words: DataFrame, stops: DataFrame) -> DataFrame:
 
 
 def chat_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The broker records of the support chats."""
     return read_table(spark, tables_dir, CHAT_TABLE)
 
 

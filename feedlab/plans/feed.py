@@ -64,6 +64,7 @@ SPLIT_DATES = [dt.date(2019, 10, 1), dt.date(2019, 10, 2)]
 
 
 def feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw feed line table."""
     return read_lines(spark, tables_dir, FEED_TABLE)
 
 
@@ -73,6 +74,7 @@ def stage_feed(lines: DataFrame) -> DataFrame:
 
 
 def staged_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every feed line with its cleansing stage and typed fields."""
     return stage_feed(feed_lines(spark, tables_dir))
 
 

@@ -50,6 +50,7 @@ def customer_lines(lines: DataFrame) -> DataFrame:
 
 
 def txns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All transactions of the transaction line table."""
     return transactions(read_lines(spark, tables_dir, TXN_TABLE))
 
 
@@ -119,6 +120,7 @@ def txn_net_of_fee(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 
 def customer_professions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(custid, prof) of every five-field customer line of the party file."""
     return customer_lines(read_lines(spark, tables_dir, "party_lines")).select("custid", "prof")
 
 

@@ -80,3 +80,10 @@ def test_sales_reports_job(spark, data_root, scratch):
     assert written["city_totals"] == sales.city_sales_totals(spark, tables).count()
     assert written["net_of_fee"] == sales.txns(spark, tables).count()
     assert written["customer_amounts"] == sales.customer_txn_amounts(spark, tables, f"{scratch}/x").count()
+
+
+def test_command_line_runs_a_job(spark, data_root, scratch):
+    from feedlab.__main__ import available_jobs, main
+    assert {"insurance_network_report", "feed_cleansing_job", "top_keywords"} <= set(available_jobs())
+    main(["run", "top_keywords", "--tables", os.path.join(data_root, "sf0.001"), "--out", f"{scratch}/top"])
+    assert spark.read.parquet(f"{scratch}/top").count() == 20
