@@ -45,7 +45,8 @@ def write_parquet_single(df: DataFrame, path: str) -> None:
 def write_by_date(df: DataFrame, path: str, date_col: str, fmt: str = "parquet") -> None:
     """Write one folder per value of a date column (``date_col=YYYY-MM-DD``).
 
-    Each task writes only the dates it holds, so a date with a large share of the rows is
-    still written by many tasks.
+    The rows are rebalanced by date first: adaptive execution splits a date holding a large
+    share of the rows over several tasks and merges small dates up to the advisory partition
+    size, so each folder gets a few well-sized files instead of one file per input task.
     """
-    df.write.mode("overwrite").partitionBy(date_col).format(fmt).save(path)
+    df.hint("rebalance", date_col).write.mode("overwrite").partitionBy(date_col).format(fmt).save(path)
