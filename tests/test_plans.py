@@ -67,3 +67,11 @@ def test_reports_over_line_tables_use_hash_aggregates(spark, data_root):
             chat.conversation_keyword_counts, chat.chat_duplicate_payloads, keywords.keyword_index_job]
     for job in jobs:
         assert "SortAggregate" not in plan(job(spark, folder)), job.__name__
+
+
+def test_report_counts_feed_rows_before_joining(spark, data_root):
+    report = insurance.insurance_report_rows(spark, os.path.join(data_root, "sf0.001"))
+    text = plan(report)
+    # a hot issuer or customer shrinks to one row per (state code, protocol, customer) per task
+    assert re.search(r"Keys \[3\]: \[StateCode#\d+, _groupingexpression#\d+, custnum#\d+\]|Keys \[3\]: \[StateCode#\d+, Protocol#\d+, custnum#\d+\]", text)
+    assert "partial_count(1)" in text
