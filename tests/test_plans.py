@@ -75,3 +75,14 @@ def test_report_counts_feed_rows_before_joining(spark, data_root):
     # a hot issuer or customer shrinks to one row per (state code, protocol, customer) per task
     assert re.search(r"Keys \[3\]: \[StateCode#\d+, _groupingexpression#\d+, custnum#\d+\]|Keys \[3\]: \[StateCode#\d+, Protocol#\d+, custnum#\d+\]", text)
     assert "partial_count(1)" in text
+
+
+def test_spread_only_redistributes_under_split_input(spark):
+    from feedlab.sources.lines import spread
+    parallelism = spark.sparkContext.defaultParallelism
+    split = spark.range(1000, numPartitions=parallelism * 2)
+    assert spread(split) is split
+    single = spark.range(1000, numPartitions=1)
+    spread_out = spread(single)
+    assert spread_out.rdd.getNumPartitions() == parallelism
+    assert sorted(r.id for r in spread_out.collect()) == list(range(1000))
