@@ -6,8 +6,8 @@ coordinate (Li and Li, "C-MinHash"). Texts that agree in all rows of a band beco
 links are confirmed on the full shingle sets.
 
 Groups of copies never meet in one task or as all pairs. Texts with equal sets are one class from
-the start. Every class is then compared with one pivot per bucket; what this joins needs no more
-comparisons. Only pairs whose components still differ are compared after that, in blocks.
+the start. Every class is then compared with a few pivots per bucket. Only pairs whose components
+still differ after that are compared with each other, in blocks.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from feedlab.llm.words import shingle_sets, slices
 
 BANDS, ROWS = 24, 4
 SIMILARITY = 80
+PIVOTS = 3
 BLOCK = 1024
 SHIFT = 0x61C88647
 LEAST_AGREEMENT = 0.6
@@ -92,6 +93,27 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, similarity: int)
     )
 
 
+def _pivot_pairs(shared: DataFrame, similarity: int) -> DataFrame:
+    """Each bucket's members paired with its pivots, unless their sets differ too much in size. A
+    pivot comes first in one of a few fixed random orders, so that buckets of the same texts mostly
+    agree on it."""
+    pivots = F.array(*[F.min_by(F.struct("class_id", "n_shingles"), F.xxhash64("class_id", F.lit(k))) for k in range(PIVOTS)])
+    return (
+        shared.join(shared.groupBy("band", "bucket").agg(pivots.alias("pivots")), ["band", "bucket"])
+        .withColumn("pivot", F.explode("pivots"))
+        .where("class_id <> pivot.class_id")
+        .where(100 * F.least("n_shingles", "pivot.n_shingles") >= similarity * F.greatest("n_shingles", "pivot.n_shingles"))
+        .select(F.least("class_id", "pivot.class_id").alias("a"), F.greatest("class_id", "pivot.class_id").alias("b"))
+        .distinct()
+    )
+
+
+def _still_open(placed: DataFrame) -> DataFrame:
+    """The members of buckets that hold more than one component."""
+    several = placed.groupBy("band", "bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    return placed.join(several.select("band", "bucket"), ["band", "bucket"], "left_semi")
+
+
 def _unjoined(rows: int, least: float):
     """Pairs of one block pair that lie in different components, share this bucket first of all
     their buckets, and agree in enough coordinates to be worth confirming."""
@@ -148,23 +170,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "class_id", "n_shingles",
         F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda k: F.xxhash64(F.substring(F.col("signature"), k * width + 1, F.lit(width))))).alias("band", "bucket"),
     )
-    pivots = buckets.groupBy("band", "bucket").agg(F.min(F.struct("class_id", "n_shingles")).alias("pivot"), F.count("*").alias("n")).where("n > 1")
-    shared = tables.stored(buckets.join(pivots, ["band", "bucket"]), "shared-buckets")
-    star = shared.where("class_id <> pivot.class_id and 100 * least(n_shingles, pivot.n_shingles) >= %d * greatest(n_shingles, pivot.n_shingles)" % similarity)
-    # a class id may stand for several texts only where an id repeats; its smallest set speaks for it
+    counts = buckets.groupBy("band", "bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = tables.stored(buckets.join(counts, ["band", "bucket"]), "shared-buckets")
+    # a class id may stand for several texts only where an id repeats; its smallest text speaks for it
     wanted = shared.select("class_id").distinct()
     texts = tables.stored(
         source.join(wanted, source["id"] == wanted["class_id"]).groupBy("class_id").agg(F.min("text").alias("text")), "candidate-texts")
-    first = tables.stored(_confirmed(star.select(F.col("pivot.class_id").alias("a"), F.col("class_id").alias("b")).distinct(), texts, words, similarity), "text-links")
-    joined = connected_components(first, "a", "b")
-    placed = shared.drop("pivot").join(joined.toDF("class_id", "component"), "class_id", "left").withColumn("component", F.coalesce("component", "class_id"))
-    open_buckets = placed.groupBy("band", "bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("band", "bucket")
-    blocks = placed.join(open_buckets, ["band", "bucket"]).join(classes.select("class_id", "signature"), "class_id").withColumn("block", F.pmod(F.xxhash64("class_id"), F.ceil(F.col("n") / BLOCK)).cast("int"))
+    links = tables.stored(_confirmed(_pivot_pairs(shared, similarity), texts, words, similarity), "text-links")
+    joined = connected_components(links, "a", "b").toDF("class_id", "component")
+    placed = _still_open(shared.join(joined, "class_id", "left").withColumn("component", F.coalesce("component", "class_id")))
+    blocks = placed.join(classes.select("class_id", "signature"), "class_id").withColumn("block", F.pmod(F.xxhash64("class_id"), F.ceil(F.col("n") / BLOCK)).cast("int"))
     units = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), (F.ceil(F.col("n") / BLOCK) - 1).cast("int")))).select(
         "band", "bucket", "class_id", "component", "n_shingles", "signature", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
     more = units.groupBy("band", "bucket", "first", "second").applyInArrow(_unjoined(rows, LEAST_AGREEMENT), "a long, b long")
     second = _confirmed(tables.stored(more.distinct(), "open-pairs"), texts, words, similarity)
-    whole = connected_components(first.unionByName(second), "a", "b")
+    whole = connected_components(links.unionByName(second), "a", "b")
     labels = classes.select("set_key", "class_id").join(whole.toDF("class_id", "component"), "class_id", "left").select("set_key", F.coalesce("component", "class_id").alias("component"))
     return (
         sketched.drop("signature").join(labels, "set_key", "left")
