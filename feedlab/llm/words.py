@@ -14,10 +14,14 @@ BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 SLICE_BYTES = 1 << 20
 
+_POWERS: dict[int, np.ndarray] = {}
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+LETTERS = np.arange(256) >= 128
+LETTERS[65:91] = LETTERS[97:123] = True
 _CODES = np.random.Generator(np.random.PCG64(7)).integers(1 << 62, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -33,9 +37,12 @@ def mix64(x: np.ndarray) -> np.ndarray:
 
 def powers(base: int, n: int) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64."""
-    out = np.full(n, base, dtype=np.uint64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
+    known = _POWERS.get(base)
+    if known is None or len(known) < n:
+        known = np.full(max(n, 2 * SLICE_BYTES), base, dtype=np.uint64)
+        known[0] = 1
+        _POWERS[base] = np.multiply.accumulate(known)
+    return _POWERS[base][:n]
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -59,32 +66,37 @@ def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Itera
         first = last
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word of all texts in order, and where each text's words begin (one more
-    entry than texts)."""
-    raw, at = text_bytes(texts)
-    n = len(raw)
-    if not n:
-        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
-    inner = ~_SPACE[raw]
-    edge = np.zeros(n + 1, dtype=bool)
-    edge[at] = True
-    begins = inner.copy()
-    begins[1:] &= ~inner[:-1] | edge[1:n]
-    ends = inner.copy()
-    ends[:-1] &= ~inner[1:] | edge[1:n]
-    starts, stops = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(_CODES[_LOWER[raw]] * powers(BASE, n), out=sums[1:])
-    hashes = mix64((sums[stops] - sums[starts]) * powers(INVERSE, n)[starts] + (stops - starts).astype(np.uint64))
-    return hashes, np.searchsorted(starts, at)
+class Words:
+    """The words of all texts in order. `at` says where each text's words begin (one more entry than
+    texts), `starts` and `stops` where each word lies in `raw`, the bytes of all texts."""
+
+    def __init__(self, texts: pa.Array, letters: np.ndarray = ~_SPACE):
+        self.raw, at = text_bytes(texts)
+        n = len(self.raw)
+        inner = letters[self.raw]
+        edge = np.zeros(n + 1, dtype=bool)
+        edge[at] = True
+        begins, ends = inner.copy(), inner.copy()
+        begins[1:] &= ~inner[:-1] | edge[1:n]
+        ends[:-1] &= ~inner[1:] | edge[1:n]
+        self.starts, self.stops = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+        self.at = np.searchsorted(self.starts, at)
+        self.sums = np.zeros(n + 1, dtype=np.uint64)
+        np.cumsum(_CODES[_LOWER[self.raw]] * powers(BASE, n), out=self.sums[1:])
+        self.scale = powers(INVERSE, n)[self.starts] if n else np.zeros(0, np.uint64)
+
+    def hashes(self, prefix: int | None = None) -> np.ndarray:
+        """A hash of every word, or of its first `prefix` bytes."""
+        stops = self.stops if prefix is None else np.minimum(self.stops, self.starts + prefix)
+        return mix64((self.sums[stops] - self.sums[self.starts]) * self.scale + (stops - self.starts).astype(np.uint64))
 
 
 def shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-word shingles of each text, as sorted hashes one text after another, and
     where each text's set begins. A text of fewer words has them all as its one shingle; a text
     without words has none."""
-    words, at = word_hashes(texts)
+    found = Words(texts)
+    words, at = found.hashes(), found.at
     counts = np.diff(at)
     total = np.maximum(counts - n + 1, (counts > 0).astype(np.int64))
     begin = np.zeros(len(counts) + 1, np.int64)
