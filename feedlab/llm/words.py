@@ -115,3 +115,27 @@ def shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     out = np.zeros(len(counts) + 1, np.int64)
     np.cumsum(np.bincount(rows[new], minlength=len(counts)), out=out[1:])
     return hashes[new], out
+
+
+def plain_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' bytes with A-Z as a-z and every run of white space as one space, and where each
+    text begins (one more entry than texts)."""
+    raw, at = text_bytes(texts)
+    low = _LOWER[raw]
+    space = _SPACE[low]
+    low[space] = 32
+    keep = np.ones(len(low) + 1, dtype=bool)
+    keep[1:-1] = ~(space[1:] & space[:-1])
+    keep[at] = True
+    return low[keep[:-1]], np.concatenate([[0], np.cumsum(keep[:-1])])[at]
+
+
+def gram_hashes(data: np.ndarray, q: int) -> np.ndarray:
+    """A hash of the q bytes from each position on, as far as there are q."""
+    n = len(data)
+    if n < q:
+        return np.zeros(0, np.uint64)
+    sums = np.zeros(n + 1, dtype=np.uint64)
+    np.cumsum(_CODES[data] * powers(BASE, n), out=sums[1:])
+    hashes = (sums[q:] - sums[:-q]) * powers(INVERSE, n)[: n - q + 1]
+    return (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
