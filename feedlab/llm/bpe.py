@@ -11,6 +11,7 @@ of the whole.
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import os
 from collections.abc import Iterator
@@ -26,7 +27,7 @@ from feedlab.llm import tables
 from feedlab.llm.words import slices, text_bytes
 
 LEAF = 512
-MAX_CACHED_WORDS = 300_000
+MAX_CACHED_WORDS = 600_000
 
 
 class LongWords:
@@ -85,6 +86,10 @@ class TextEncoder:
             raise ValueError("a tokenizer that drops white space and has no decoder is needed")
         self.special = [t["content"] for t in definition["added_tokens"]]
         self.long = LongWords(definition, leaf)
+        # capitals and final stops are split off only where the tokenizer treats them so
+        self.any_case = [s.lower().encode() for s in self.special] if self._plain("Ab") == self._plain("ab") else []
+        apart = all(self._plain("b" + c) == two + self._plain(c) for c in ".,") and not any(c in s for s in self.special for c in ".,")
+        self.stops = {c.encode(): np.array(self._plain(c), "<u4").tobytes() for c in ".,"} if apart else {}
         self.ids: dict[bytes, bytes] = {}
         self.max_cached = max_cached
         size = self.tokenizer.get_vocab_size()
@@ -100,26 +105,38 @@ class TextEncoder:
         return [i for piece, _ in pieces for i in self.long.encode(piece)]
 
     def _learn(self, words: list[bytes]) -> None:
-        texts = [w.decode("utf-8", "replace") for w in words]
+        """Adds the ids of new words. A full stop or comma after a letter is a piece of its own."""
+        stems = {w: w[:-1] for w in words if w[-1] in b".," and w[-2:-1].isalnum()} if self.stops else {}
+        new = list({stems.get(w, w) for w in words}.difference(self.ids))
+        texts = [w.decode("utf-8", "replace") for w in new]
         short = [i for i, t in enumerate(texts) if len(t) <= self.long.leaf]
         for i, e in zip(short, self.tokenizer.encode_batch_fast([texts[i] for i in short], add_special_tokens=False), strict=True):
-            self.ids[words[i]] = np.array(e.ids, "<u4").tobytes()
-        for word, text in zip(words, texts, strict=True):
+            self.ids[new[i]] = np.array(e.ids, "<u4").tobytes()
+        for word, text in zip(new, texts, strict=True):
             if len(text) > self.long.leaf:
                 self.ids[word] = np.array(self._long(text), "<u4").tobytes()
+        for word, stem in stems.items():
+            self.ids[word] = self.ids[stem] + self.stops[word[-1:]]
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers. A null text is empty."""
         raw, at = text_bytes(texts)
         data = raw.tobytes()
+        lower = data.lower()
+        if self.any_case and not any(s in lower for s in self.any_case):
+            data = lower
         words = [data[at[i] : at[i + 1]].split() for i in range(len(texts))]
-        new = list(set().union(*words).difference(self.ids))
+        found = [list(map(self.ids.get, w)) for w in words]
+        unknown = [[i for i, x in enumerate(f) if x is None] if None in f else [] for f in found]
+        new = list({w[i] for w, u in zip(words, unknown, strict=True) for i in u})
         self._learn(new)
-        found = [b"".join(map(self.ids.__getitem__, w)) for w in words]
+        for w, f, u in zip(words, found, unknown, strict=True):
+            for i in u:
+                f[i] = self.ids[w[i]]
         if len(self.ids) > self.max_cached:
-            for word in new:
+            for word in list(itertools.islice(reversed(self.ids), len(self.ids) - self.max_cached)):
                 del self.ids[word]
-        return found
+        return [b"".join(f) for f in found]
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text that the library's decode() gives for each list of ids, special tokens kept."""
