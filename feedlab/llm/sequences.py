@@ -32,8 +32,10 @@ MANIFEST = "shard int, file string, n_documents long, n_ids long"
 DOCUMENTS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_ids", pa.int64())])
 
 
-def sequence_schema(length: int) -> pa.Schema:
-    return pa.schema([("ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length))])
+def sequence_schema(length: int, largest_id: int) -> pa.Schema:
+    """Ids take two bytes where all fit, else four; masks take a bit each."""
+    kind = pa.uint16() if largest_id < 1 << 16 else pa.uint32()
+    return pa.schema([("ids", pa.list_(kind, length)), ("mask", pa.list_(pa.bool_(), length))])
 
 
 def _open(path: str) -> tuple[pafs.FileSystem, str]:
@@ -43,22 +45,22 @@ def _open(path: str) -> tuple[pafs.FileSystem, str]:
 class ShardWriter:
     """Writes one shard; holds one record batch of ids at most."""
 
-    def __init__(self, path: str, length: int = LENGTH, batch: int = BATCH):
+    def __init__(self, path: str, largest_id: int, length: int = LENGTH, batch: int = BATCH):
         store, name = _open(path)
+        self.schema = sequence_schema(length, largest_id)
         self.length, self.size, self.left, self.n_ids = length, length * batch, b"", 0
         self.stack = contextlib.ExitStack()
         self.sequences, self.documents = (
             self.stack.enter_context(pa.ipc.new_file(self.stack.enter_context(store.open_output_stream(f"{name}.{kind}")), schema))
-            for kind, schema in (("sequences", sequence_schema(length)), ("documents", DOCUMENTS))
+            for kind, schema in (("sequences", self.schema), ("documents", DOCUMENTS))
         )
 
     def _write(self, data: bytes) -> None:
         ids = np.frombuffer(data, "<u4")
-        padded = np.zeros(-(-len(ids) // self.length) * self.length, np.uint32)
+        padded = np.zeros(-(-len(ids) // self.length) * self.length, self.schema.field("ids").type.value_type.to_pandas_dtype())
         padded[: len(ids)] = ids
-        mask = (np.arange(len(padded)) < len(ids)).astype(np.uint8)
-        lists = [pa.FixedSizeListArray.from_arrays(pa.array(x), self.length) for x in (padded, mask)]
-        self.sequences.write_batch(pa.RecordBatch.from_arrays(lists, schema=sequence_schema(self.length)))
+        lists = [pa.FixedSizeListArray.from_arrays(pa.array(x), self.length) for x in (padded, np.arange(len(padded)) < len(ids))]
+        self.sequences.write_batch(pa.RecordBatch.from_arrays(lists, schema=self.schema))
 
     def add(self, doc_ids: pa.Array, ids: list[bytes]) -> None:
         counts = np.array([len(x) // 4 for x in ids], np.int64)
@@ -96,8 +98,9 @@ def write_sequences(docs: DataFrame, path: str, tokenizer_file: str, end_id: int
             for batch in slices(whole, "text"):
                 if writer is None:
                     file = f"{path}/{uuid.uuid4().hex}"
-                    writer = ShardWriter(file, length)
-                writer.add(batch.column("doc_id"), [x + end for x in text_encoder(tokenizer_file).encode(batch.column("text"))])
+                    encoder = text_encoder(tokenizer_file)
+                    writer = ShardWriter(file, max(end_id, encoder.tokenizer.get_vocab_size() - 1), length)
+                writer.add(batch.column("doc_id"), [x + end for x in encoder.encode(batch.column("text"))])
                 n += batch.num_rows
         if writer is not None:
             writer.close()
@@ -120,7 +123,7 @@ def _documents_of(file: str) -> Iterator[pa.RecordBatch]:
             counts = found.column("n_ids").to_numpy()
             parts, have = [left], len(left)
             while have < 4 * counts.sum():
-                parts.append(memoryview(sequences.get_batch(batch).column("ids").values.to_numpy()).cast("B"))
+                parts.append(sequences.get_batch(batch).column("ids").values.to_numpy().astype("<u4").tobytes())
                 have, batch = have + len(parts[-1]), batch + 1
             stream = b"".join(parts)
             ends = 4 * np.cumsum(counts)
@@ -151,9 +154,13 @@ def map_sequences(file: str) -> pa.ipc.RecordBatchFileReader:
 
 
 def sequence(shard: pa.ipc.RecordBatchFileReader, i: int, batch: int = BATCH) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and the mask of sequence i of a mapped shard, without copying them."""
+    """The ids of sequence i of a mapped shard and its mask as packed bits, first bit lowest, both
+    views of the file. Lengths are multiples of 8."""
     found = shard.get_batch(i // batch)
-    return tuple(found.column(c)[i % batch].values.to_numpy(zero_copy_only=True) for c in ("ids", "mask"))
+    ids, mask = found.column("ids"), found.column("mask")
+    length, row = ids.type.list_size, i % batch
+    bits = np.frombuffer(mask.values.buffers()[1], np.uint8)[row * length // 8 : (row + 1) * length // 8]
+    return ids.values.to_numpy(zero_copy_only=True)[row * length : (row + 1) * length], bits
 
 
 def document_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
