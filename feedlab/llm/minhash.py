@@ -56,8 +56,8 @@ def _sketch(text: str, words: int, size: int):
                 signature = signatures(hashes, at, size)
                 digests = [hashlib.blake2b(hashes[at[i] : at[i + 1]], digest_size=16).digest() if at[i] < at[i + 1] else None for i in range(batch.num_rows)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(np.diff(at)), pa.array(digests, pa.binary()), pa.array([s.tobytes() for s in signature], pa.binary())],
-                    names=["id", "n_shingles", "set_key", "signature"],
+                    [batch.column("id"), batch.column("text_hash"), pa.array(np.diff(at)), pa.array(digests, pa.binary()), pa.array([s.tobytes() for s in signature], pa.binary())],
+                    names=["id", "text_hash", "n_shingles", "set_key", "signature"],
                 )
 
     return run
@@ -143,9 +143,9 @@ def _unjoined(rows: int, least: float):
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
                     similarity: int = SIMILARITY, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """One row per row of `docs`: the id, n_shingles (size of the text's set of distinct word
-    shingles), component_id (smallest id that links lead to, itself included) and kept (whether
-    that is its own id).
+    """One row per row of `docs`: the id, text_hash (xxhash64), n_shingles (size of the text's set of
+    distinct word shingles), component_id (smallest id that links lead to, itself included) and kept
+    (whether that is its own id).
 
     Two texts are linked if 100 * |A and B| >= similarity * |A or B|. At a similarity of 0.8 the
     default bands miss a direct link with a probability of 3 in a million. Null and empty texts
@@ -153,9 +153,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Repeated rows are copies of each other; rows that share an id but not the text each follow
     their own text. Other columns of `docs` are ignored.
     """
-    source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    text = F.col(text_col).cast("string")
+    source = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
     sketched = tables.stored(
-        source.mapInArrow(_sketch("text", words, bands * rows), "id long, n_shingles long, set_key binary, signature binary"),
+        source.mapInArrow(_sketch("text", words, bands * rows), "id long, text_hash long, n_shingles long, set_key binary, signature binary"),
         "text-signatures",
     )
     usable = sketched.where("id is not null and set_key is not null")
@@ -188,11 +189,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     labels = classes.select("set_key", "class_id").join(whole.toDF("class_id", "component"), "class_id", "left").select("set_key", F.coalesce("component", "class_id").alias("component"))
     return (
         sketched.drop("signature").join(labels, "set_key", "left")
-        .select(F.col("id").alias(id_col), "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"))
+        .select(F.col("id").alias(id_col), "text_hash", "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"))
         .withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True)))
     )
 
 
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The rows of `docs` but for all of each group of near-duplicates except one, that with the
+    smallest id; repeated rows stay once. Options are those of near_duplicates."""
+    gone = near_duplicates(docs, id_col, text_col, **options).where("not kept").select(id_col, F.col("text_hash").alias("__text_hash")).distinct()
+    keys = [id_col, "__text_hash"]
+    return docs.withColumn("__text_hash", F.xxhash64(F.col(text_col).cast("string"))).join(gone, keys, "left_anti").dropDuplicates(keys).select(docs.columns)
+
+
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of `documents` that share at least 80 % of their two-word shingles."""
     return near_duplicates(tables.read(spark, tables_dir, "documents", "doc_id", "text"), words=2)
