@@ -7,7 +7,8 @@ links are confirmed on the full shingle sets.
 
 Groups of copies never meet in one task or as all pairs. Texts with equal sets are one class from
 the start. Every class is then compared with a few pivots per bucket. Only pairs whose components
-still differ after that are compared with each other, in blocks.
+still differ after that are compared with each other, in blocks, which return just the links that
+join components.
 """
 
 from __future__ import annotations
@@ -114,29 +115,54 @@ def _still_open(placed: DataFrame) -> DataFrame:
     return placed.join(several.select("band", "bucket"), ["band", "bucket"], "left_semi")
 
 
-def _unjoined(rows: int, least: float):
-    """Pairs of one block pair that lie in different components, share this bucket first of all
-    their buckets, and agree in enough coordinates to be worth confirming."""
+UNIT = ["band", "bucket", "first", "second"]
+MEMBER = "band int, bucket long, first int, second int, block int, class_id long, component long"
+
+
+def _undecided(rows: int, least: float):
+    """The members of a pair of blocks that may be linked across components: those in a pair that
+    agrees in enough coordinates and shares this bucket first of all its buckets."""
 
     def run(group: pa.Table) -> pa.Table:
-        ids, part, side = (group.column(c).to_numpy() for c in ("class_id", "component", "block"))
-        band = group.column("band")[0].as_py()
-        first, second = group.column("first")[0].as_py(), group.column("second")[0].as_py()
+        ids, part, side, sizes = (group.column(c).to_numpy() for c in ("class_id", "component", "block", "n_shingles"))
+        band, first, second = (group.column(c)[0].as_py() for c in ("band", "first", "second"))
         codes = np.frombuffer(b"".join(group.column("signature").to_pylist()), np.uint32).reshape(len(ids), -1)
-        sizes = group.column("n_shingles").to_numpy()
-        left, right = np.flatnonzero(side == first), np.flatnonzero(side == second)
-        out_a, out_b = [], []
-        for i in left:
+        right = np.flatnonzero(side == second)
+        open_ = np.zeros(len(ids), bool)
+        for i in np.flatnonzero(side == first):
             other = right[(part[right] != part[i]) & ((ids[right] > ids[i]) | (first != second))]
-            if not len(other):
-                continue
             same = codes[other] == codes[i]
             earlier = same[:, : band * rows].reshape(len(other), band, rows).all(axis=2).any(axis=1)
             near = (same.mean(axis=1) >= least) & ~earlier & (5 * np.minimum(sizes[other], sizes[i]) >= 3 * np.maximum(sizes[other], sizes[i]))
-            out_b.append(ids[other[near]])
-            out_a.append(np.full(len(out_b[-1]), ids[i]))
-        none = np.zeros(0, np.int64)
-        return pa.table({"a": np.concatenate([none, *out_a]), "b": np.concatenate([none, *out_b])})
+            open_[other[near]] = True
+            open_[i] |= near.any()
+        return group.select([field.split()[0] for field in MEMBER.split(", ")]).filter(pa.array(open_))
+
+    return run
+
+
+def _joining_links(words: int, similarity: int):
+    """Links between the components of a pair of blocks, by full shingle sets: one for each two parts
+    that they join, not all."""
+
+    def run(group: pa.Table) -> pa.Table:
+        ids, side = (group.column(c).to_numpy() for c in ("class_id", "block"))
+        first, second = group.column("first")[0].as_py(), group.column("second")[0].as_py()
+        part = np.unique(group.column("component").to_numpy(), return_inverse=True)[1]
+        sets = [shingle_sets(part.column("text"), words) for whole in group.select(["text"]).to_batches() for part in slices(whole, "text")]
+        hashes, at = np.concatenate([h for h, _ in sets]), np.concatenate([[0], np.cumsum(np.concatenate([np.diff(a) for _, a in sets]))])
+        universe, places = np.unique(hashes, return_inverse=True)
+        sizes, own, links = np.diff(at), np.zeros(len(universe), np.int64), []
+        for i in np.flatnonzero(side == first):
+            own[places[at[i] : at[i + 1]]] = 1
+            common = np.add.reduceat(own[places], at[:-1])
+            own[places[at[i] : at[i + 1]]] = 0
+            linked = (100 * common >= similarity * (sizes + sizes[i] - common)) & (side == second)
+            for j in np.flatnonzero(linked):
+                if part[i] != part[j]:
+                    links.append((ids[i], ids[j]))
+                    part[part == part[j]] = part[i]
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
     return run
 
@@ -183,8 +209,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     blocks = placed.join(classes.select("class_id", "signature"), "class_id").withColumn("block", F.pmod(F.xxhash64("class_id"), F.ceil(F.col("n") / BLOCK)).cast("int"))
     units = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), (F.ceil(F.col("n") / BLOCK) - 1).cast("int")))).select(
         "band", "bucket", "class_id", "component", "n_shingles", "signature", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
-    more = units.groupBy("band", "bucket", "first", "second").applyInArrow(_unjoined(rows, LEAST_AGREEMENT), "a long, b long")
-    second = _confirmed(tables.stored(more.distinct(), "open-pairs"), texts, words, similarity)
+    undecided = tables.stored(units.groupBy(*UNIT).applyInArrow(_undecided(rows, LEAST_AGREEMENT), MEMBER), "undecided-texts")
+    second = undecided.join(texts, "class_id").groupBy(*UNIT).applyInArrow(_joining_links(words, similarity), "a long, b long")
     whole = connected_components(links.unionByName(second), "a", "b")
     labels = classes.select("set_key", "class_id").join(whole.toDF("class_id", "component"), "class_id", "left").select("set_key", F.coalesce("component", "class_id").alias("component"))
     return (
