@@ -127,3 +127,10 @@ def composite_key(*cols: Column | str, sep: str = "") -> Column:
             joined.append(F.lit(sep))
         joined.append(part)
     return F.concat(*joined)
+
+
+def decimal_number(text: str | Column) -> Column:
+    """A decimal number written as text, white space around it allowed, as a double. Anything else
+    is null, names like ``NaN`` and type suffixes like ``12d`` included."""
+    c = F.col(text) if isinstance(text, str) else text
+    return F.when(trim_control(c).rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), trim_control(c).try_cast("double"))

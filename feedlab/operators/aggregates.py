@@ -20,7 +20,7 @@ def count_rows(df: DataFrame) -> DataFrame:
 def summary_stats(df: DataFrame, col: str | Column, thresholds: Sequence[float] = ()) -> DataFrame:
     """Sum, count, min, max and mean of a numeric column over its non-null values, plus one
     sum of values strictly above each threshold. With no values the count is 0 and the rest
-    null. ``col`` should be exact (decimal) so the sums do not depend on partitioning."""
+    null."""
     c = F.col(col) if isinstance(col, str) else col
     aggs = [
         F.sum(c).alias("total"),
@@ -37,12 +37,6 @@ def _label(t: float) -> str:
     return str(int(t)) if float(t).is_integer() else str(t).replace(".", "_")
 
 
-def conditional_sum(df: DataFrame, col: str, thresholds: Sequence[float]) -> DataFrame:
-    """One row with the sum of the values strictly above each threshold."""
-    c = F.col(col)
-    return df.agg(*[F.sum(F.when(c > F.lit(t), c)).alias(f"sum_above_{_label(t)}") for t in thresholds])
-
-
 def count_by_key(df: DataFrame, key: str | Sequence[str], out: str = "n") -> DataFrame:
     """Rows per key value (nulls form their own group)."""
     keys = [key] if isinstance(key, str) else list(key)
@@ -61,12 +55,6 @@ def max_by_key(df: DataFrame, key: str | Sequence[str], col: str, out: str = "ma
     return df.groupBy(*keys).agg(F.max(col).alias(out))
 
 
-def group_avg_count(df: DataFrame, keys: Sequence[str], col: str, avg_out: str = "avg",
-                    count_out: str = "count") -> DataFrame:
-    """Mean of a column and row count per group."""
-    return df.groupBy(*keys).agg(F.avg(col).alias(avg_out), F.count(F.lit(1)).alias(count_out))
-
-
 def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None, copies: str | None = "copies") -> DataFrame:
     """Each distinct row once (nulls equal nulls), optionally with its number of copies."""
     cols = list(cols or df.columns)

@@ -23,26 +23,6 @@ def evaluate_once(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
     return df.select("*", F.inline(packed))
 
 
-def project_columns(df: DataFrame, exprs: Sequence[Column | str]) -> DataFrame:
-    """Select, reorder and alias columns."""
-    return df.select(*exprs)
-
-
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename columns old -> new."""
-    return df.withColumnsRenamed(dict(mapping))
-
-
-def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Remove columns."""
-    return df.drop(*cols)
-
-
-def cast_columns(df: DataFrame, types: Mapping[str, str | T.DataType]) -> DataFrame:
-    """Cast columns; a value that does not convert becomes null instead of failing the job."""
-    return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
-
-
 def columns_of_type(df: DataFrame, data_type: T.DataType) -> list[str]:
     """Names of the columns whose type equals ``data_type``, in schema order."""
     return [f.name for f in df.schema.fields if f.dataType == data_type]

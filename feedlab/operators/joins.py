@@ -1,19 +1,21 @@
-"""Joins: inner, star, left outer, anti, literal-map lookups and size-checked broadcasts.
+"""Joins: repeating keys, literal-map lookups and size-checked broadcasts.
 
-A side is broadcast only after its size has been measured: ``broadcast_if_small`` materialises
-it once (persisted, so the join reuses the same rows) and broadcasts it only under a byte limit.
-Bigger sides fall back to a shuffle join, where adaptive execution splits skewed keys.
+A side is broadcast only after its size has been measured: ``broadcast_if_small`` computes it
+once into a reliable checkpoint and broadcasts that only under a byte limit. Bigger sides fall
+back to a shuffle join, where adaptive execution splits skewed keys. Nothing stays cached, so a
+later run in the same session reads its inputs anew.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedlab.session import checkpoint_dir
+
 DEFAULT_BROADCAST_BYTES = 10 * 1024 * 1024
 
 
@@ -45,48 +47,21 @@ def estimated_bytes(df: DataFrame) -> Column:
     return F.sum(total.cast("long"))
 
 
-def broadcast_if_small(df: DataFrame, max_bytes: int | None = None, persist: bool = True) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_bytes: int | None = None, keep: bool = True) -> DataFrame:
     """Measure ``df`` and mark it for broadcast only when it fits under ``max_bytes``.
 
     The default limit is the session's ``spark.sql.autoBroadcastJoinThreshold``; a negative
-    limit disables broadcasting. With ``persist`` the measured rows are kept for the join that
-    follows; without it (for a side re-read on every micro-batch) the join reads them again.
-    A side found too big is released again and joined by shuffle.
+    limit disables broadcasting. With ``keep`` the rows are computed once, into a checkpoint that
+    the measurement and the join both read; without it the join reads ``df`` itself again.
     """
     limit = _threshold(df) if max_bytes is None else max_bytes
     if limit < 0:
         return df
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK) if persist else df
-    size = kept.agg(estimated_bytes(kept).alias("bytes")).first()["bytes"] or 0
-    if size <= limit:
-        return F.broadcast(kept)
-    if persist:
-        kept.unpersist()
-    return df
-
-
-def join_inner(left: DataFrame, right: DataFrame, on: str | Sequence[str] | Column) -> DataFrame:
-    """Inner equi-join."""
-    return left.join(right, on, "inner")
-
-
-def join_left_outer(left: DataFrame, right: DataFrame, on: str | Sequence[str] | Column) -> DataFrame:
-    """Left outer join: every left row is kept once per matching right row, or once with nulls."""
-    return left.join(right, on, "left")
-
-
-def join_anti(left: DataFrame, right: DataFrame, on: str | Sequence[str] | Column) -> DataFrame:
-    """Left rows with no match on the right (NOT EXISTS). Unlike NOT IN, a null key on the
-    right never empties the result."""
-    return left.join(right, on, "left_anti")
-
-
-def join_star(fact: DataFrame, dims: Sequence[tuple[DataFrame, Column | str | Sequence[str]]]) -> DataFrame:
-    """Chain inner joins of a fact table to several dimensions in the given order."""
-    out = fact
-    for dim, cond in dims:
-        out = out.join(dim, cond, "inner")
-    return out
+    if keep:
+        checkpoint_dir(df.sparkSession)
+        df = df.checkpoint()
+    size = df.agg(estimated_bytes(df).alias("bytes")).first()["bytes"] or 0
+    return F.broadcast(df) if size <= limit else df
 
 
 def join_with_multiplicity(left: DataFrame, right: DataFrame, left_key: str, right_key: str,

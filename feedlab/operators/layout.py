@@ -9,6 +9,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlab.session import checkpoint_dir
+
 # Partition counts chosen by row count: up to 10,000 rows -> 2; below 50,000 -> 3; else 6.
 VOLUME_TIERS = [(10_000, 2), (49_999, 3)]
 VOLUME_DEFAULT = 6
@@ -35,7 +37,10 @@ def partitions_for_volume(rows: int, tiers: Sequence[tuple[int, int]] = VOLUME_T
 
 def repartition_by_volume(df: DataFrame, tiers: Sequence[tuple[int, int]] = VOLUME_TIERS,
                           default: int = VOLUME_DEFAULT) -> DataFrame:
-    """Count the rows once and lay them out in the partition count their volume calls for."""
+    """Lay the rows out in the partition count their volume calls for. They are computed once, into
+    a checkpoint that is counted and then dealt out."""
+    checkpoint_dir(df.sparkSession)
+    df = df.checkpoint()
     n = partitions_for_volume(df.count(), tiers, default)
     return df.repartition(n)
 

@@ -51,7 +51,8 @@ def sample_with_replacement(df: DataFrame, k: int, seed: int, key: str,
     Draw d picks the row with the smallest 64-bit hash of (seed, d, key), ties broken by key.
     That choice depends only on the data and the seed, never on partitioning, and each task
     sends just its own k minima to the final merge. Up to ``WIDE_SAMPLE_LIMIT`` draws are
-    computed as k minima of one ungrouped aggregate, so rows are never multiplied by k.
+    computed as k minima of one ungrouped aggregate, so rows are never multiplied by k. Without
+    rows there are no draws.
     """
     row = F.struct(*cols)
     if k <= WIDE_SAMPLE_LIMIT:
@@ -59,7 +60,8 @@ def sample_with_replacement(df: DataFrame, k: int, seed: int, key: str,
             return F.struct(F.xxhash64(F.lit(seed), F.lit(d), F.col(key)).alias("h"), F.col(key).alias("k"))
         picked = df.agg(F.array(*[F.struct(F.lit(d).alias("draw"), F.min_by(row, score(d)).alias("row"))
                                   for d in range(1, k + 1)]).alias("draws"))
-        return picked.select(F.inline("draws")).select(F.col("draw").cast("int").alias("draw"), "row.*")
+        drawn = picked.select(F.inline("draws")).filter(F.col("row").isNotNull())
+        return drawn.select(F.col("draw").cast("int").alias("draw"), "row.*")
     draws = F.sequence(F.lit(1), F.lit(k))
     exploded = df.select(*dict.fromkeys([key, *cols]), F.explode(draws).alias("draw"))
     score = F.struct(F.xxhash64(F.lit(seed), F.col("draw"), F.col(key)).alias("h"), F.col(key).alias("k"))

@@ -17,15 +17,23 @@ from feedlab.sources.lines import read_lines, read_table
 
 CHAT_TABLE = "chat_msgs"
 STOP_TABLE = "stop_lines"
-# One message object; a payload is decoded as an array of these (a lone object becomes one element).
-MESSAGE_SCHEMA = "array<struct<id:string,chattext:string,agentcustind:string>>"
+# One message object; a payload is one of these or an array of them.
+MESSAGE_SCHEMA = "struct<id:string,chattext:string,agentcustind:string>"
 CUSTOMER = "c"
 
 
 def parse_messages(records: DataFrame, keep: tuple[str, ...] = ("rec_id",)) -> DataFrame:
     """One row per decoded message object: ``keep`` columns, ``pos`` (0-based place in the
-    payload), ``id`` (as text), ``chattext`` and ``agentcustind``."""
-    decoded = records.select(*keep, F.from_json(F.col("value"), MESSAGE_SCHEMA).alias("__msgs"))
+    payload), ``id`` (as text), ``chattext`` and ``agentcustind``.
+
+    The payload is decoded as the only field of an object put around it. Left to itself the decoder
+    stops after the first JSON value; so text after that value makes the whole payload invalid."""
+    value = F.col("value")
+    around = F.concat(F.lit('{"m":'), value, F.lit("}"))
+    one = F.from_json(around, f"m {MESSAGE_SCHEMA}")["m"]
+    several = F.from_json(around, f"m array<{MESSAGE_SCHEMA}>")["m"]
+    messages = F.when(trim_control(value).startswith("["), several).otherwise(F.array(one))
+    decoded = records.select(*keep, messages.alias("__msgs"))
     exploded = decoded.select(*keep, F.posexplode(F.col("__msgs")).alias("pos", "__m"))
     return exploded.filter(F.col("__m").isNotNull()).select(
         *keep, F.col("pos").cast("int").alias("pos"),
@@ -52,11 +60,11 @@ def stopwords_from_file(spark: SparkSession, path: str) -> DataFrame:
     return stopwords(spark.read.text(path))
 
 
-def drop_stopwords(words: DataFrame, stops: DataFrame, persist: bool = True) -> DataFrame:
+def drop_stopwords(words: DataFrame, stops: DataFrame, keep: bool = True) -> DataFrame:
     """Words equal to no stopword (exact, case-sensitive). An anti join, so a null stopword
-    cannot empty the result the way NOT IN would. Pass ``persist=False`` when the stopwords
+    cannot empty the result the way NOT IN would. Pass ``keep=False`` when the stopwords
     are re-read for every micro-batch."""
-    distinct_stops = broadcast_if_small(stops.select(F.col("stopword").alias("chat")).distinct(), persist=persist)
+    distinct_stops = broadcast_if_small(stops.select(F.col("stopword").alias("chat")).distinct(), keep=keep)
     return words.join(distinct_stops, "chat", "left_anti").select(*words.columns)
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlab.functions.text import split_fields
+from feedlab.functions.text import decimal_number, split_fields
 from feedlab.operators.columns import evaluate_once, line_profile
 from feedlab.operators.filters import filter_ignore_case
-from feedlab.session import job_dir
+from feedlab.session import checkpoint_dir, job_dir
 from feedlab.sinks import files as file_sinks
 from feedlab.sources.lines import parse_csv_lines, read_lines
 
@@ -20,13 +20,14 @@ EMP_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in ["name", "c
 def employee_rows(lines: DataFrame) -> DataFrame:
     """Headed employee CSV files: line_id, name, city and amt (a number, else null)."""
     rows = parse_csv_lines(lines, EMP_SCHEMA, header=True, drop_malformed=False)
-    return rows.withColumn("amt", F.col("amt").try_cast("double"))
+    return rows.withColumn("amt", decimal_number("amt"))
 
 
 def employee_json_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Employee rows written as JSON Lines (replacing earlier output) and returned."""
-    rows = employee_rows(read_lines(spark, tables_dir, EMP_TABLE))
-    file_sinks.write_json(rows, out_dir or job_dir(spark, "employee_json"))
+    checkpoint_dir(spark)
+    rows = employee_rows(read_lines(spark, tables_dir, EMP_TABLE)).checkpoint()
+    file_sinks.write_json(rows, out_dir or job_dir(spark, "employee_json", tables_dir))
     return rows
 
 

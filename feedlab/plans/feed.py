@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlab.functions.text import SECURED_PREFIX
+from feedlab.functions.text import SECURED_PREFIX, trim_control
 from feedlab.operators import aggregates, cleanse, filters, sets, sketches
 from feedlab.operators.columns import select_by_type
 from feedlab.operators.joins import broadcast_if_small
@@ -132,8 +132,9 @@ def feed_typed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_reject_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rejected lines (wrong width or unusable ids), also written as text lines
     ``numcols~first_field~line``, replacing earlier output."""
-    rejects = cleanse.reject_records(staged_feed(spark, tables_dir))
-    out = out_dir or job_dir(spark, "feed_rejects")
+    checkpoint_dir(spark)
+    rejects = cleanse.reject_records(staged_feed(spark, tables_dir)).checkpoint()
+    out = out_dir or job_dir(spark, "feed_rejects", tables_dir)
     file_sinks.write_text(rejects, out, ["numcols", "first_field", "line"], sep="~")
     return rejects
 
@@ -158,8 +159,9 @@ def run_feed_cleansing(spark: SparkSession, tables_dir: str, out_dir: str) -> Da
     """
     checkpoint_dir(spark)
     staged = stage_feed(feed_lines(spark, tables_dir))
-    # keep only what the three outputs read: typed columns, stage, and the reject fields
-    kept = staged.select("line_id", "file_name", "stage", "numcols", "text",
+    # keep only what the three outputs read: typed columns, stage, and the text of rejects alone
+    text = F.when(F.col("stage") == cleanse.REJECT, F.col("text")).alias("text")
+    kept = staged.select("line_id", "file_name", "stage", "numcols", text,
                          F.get(F.col("fields"), 0).alias("first_field"), *FEED_COLUMNS).checkpoint(eager=True)
     accepted = cleanse.accepted_rows(kept, FEED_SPEC)
     file_sinks.write_by_date(accepted, f"{out_dir}/accepted", "BusinessDate")
@@ -176,7 +178,7 @@ def run_feed_cleansing(spark: SparkSession, tables_dir: str, out_dir: str) -> Da
 def feed_cleansing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All feed files cleansed into one merged typed table of accepted rows; writes the rows
     by business date, the rejects and the per-stage audit, replacing earlier output."""
-    return run_feed_cleansing(spark, tables_dir, job_dir(spark, "feed_cleansing"))
+    return run_feed_cleansing(spark, tables_dir, job_dir(spark, "feed_cleansing", tables_dir))
 
 
 # ---- reports over accepted rows ----------------------------------------------------------------
@@ -199,10 +201,11 @@ def feed_distinct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_reconcile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Check that per-file accepted counts add up to the merged row count."""
+    """Check that the accepted rows counted in the feed files add up to the rows of the merged table
+    that the cleansing job writes."""
+    merged = feed_cleansing_job(spark, tables_dir)
     staged = staged_feed(spark, tables_dir)
     per_file = staged.groupBy("file_name").agg(F.count_if(F.col("stage") == cleanse.ACCEPTED).alias("accepted"))
-    merged = cleanse.accepted_rows(staged, FEED_SPEC)
     return sets.reconcile_counts(per_file, merged, "file_name", "accepted")
 
 
@@ -270,7 +273,8 @@ def issuer_daily_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each issuer's accepted rows per business date and their share of that date's rows,
     to watch a dominant issuer. Per-date totals come from a second aggregate over the counts
     (one row per date, size-checked and broadcast back), so no single task holds a date."""
-    counts = accepted_feed(spark, tables_dir).groupBy("BusinessDate", "IssuerId").agg(F.count(F.lit(1)).alias("rows"))
+    checkpoint_dir(spark)
+    counts = accepted_feed(spark, tables_dir).groupBy("BusinessDate", "IssuerId").agg(F.count(F.lit(1)).alias("rows")).checkpoint()
     totals = broadcast_if_small(counts.groupBy("BusinessDate").agg(F.sum("rows").alias("__total")))
     joined = counts.join(totals, counts.BusinessDate.eqNullSafe(totals.BusinessDate), "inner").drop(totals.BusinessDate)
     return joined.select("BusinessDate", "IssuerId", "rows", (F.col("rows") / F.col("__total")).alias("share"))
@@ -280,7 +284,7 @@ def reject_reason() -> F.Column:
     """Why a staged line was rejected: wrong width, a blank key id, or a key id that is not a
     32-bit integer (null for lines that are not rejects)."""
     first, second = F.get(F.col("fields"), 0), F.get(F.col("fields"), 1)
-    blank = (F.length(F.trim(first)) == 0) | (F.length(F.trim(second)) == 0)
+    blank = (F.length(trim_control(first)) == 0) | (F.length(trim_control(second)) == 0)
     return (
         F.when(F.col("stage") != cleanse.REJECT, F.lit(None).cast("string"))
         .when(F.col("numcols") != FEED_WIDTH, F.lit("width"))

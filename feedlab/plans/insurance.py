@@ -110,37 +110,41 @@ def insurance_export(feed: DataFrame, as_of: dt.datetime | None = None) -> DataF
 
 
 def _run_stamp() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
 
 
 def run_insurance_report(spark: SparkSession, tables_dir: str, out_dir: str,
-                         jdbc_url: str | None = None, jdbc_table: str = "insureaggregated",
+                         jdbc_url: str | None = None, jdbc_table: str = "network_report",
                          jdbc_properties: dict | None = None, as_of: dt.datetime | None = None) -> DataFrame:
-    """The flagship job: write the joined detail as one Parquet file and publish the report,
+    """The flagship job: publish the report and write the joined detail as one Parquet file,
     replacing both. The report goes to a JDBC table when ``jdbc_url`` is given, else to a
     catalog table stored under ``out_dir``. Returns the published report.
 
-    The report is aggregated from the written detail, reading only the four columns it needs,
-    so the feed text is parsed and joined once.
+    The detail is first written in parallel. The report is aggregated from that, reading only the
+    four columns it needs, and the single file is made from it last, so the feed text is parsed and
+    joined once and the report never waits for one task to write every row.
     """
     as_of = as_of or _run_stamp()
     feed = typed_feed_csv(spark, tables_dir)
     states, customers = dimensions(spark, tables_dir)
-    file_sinks.write_parquet_single(joined_detail(feed, states, customers, as_of), f"{out_dir}/joined_detail")
-    report = report_from_detail(spark.read.parquet(f"{out_dir}/joined_detail"))
+    joined_detail(feed, states, customers, as_of).write.mode("overwrite").parquet(f"{out_dir}/detail_parts")
+    detail = spark.read.parquet(f"{out_dir}/detail_parts")
+    report = report_from_detail(detail)
     if jdbc_url:
         jdbc_sinks.overwrite_jdbc(report, jdbc_url, jdbc_table, jdbc_properties)
+        file_sinks.write_parquet_single(detail, f"{out_dir}/joined_detail")
         return spark.read.jdbc(jdbc_url, jdbc_table, properties=jdbc_properties or {})
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{EXPORT_DB}` LOCATION '{out_dir}/catalog'")
     name = f"`{EXPORT_DB}`.`{REPORT_TABLE}`"
     report.write.mode("overwrite").format("parquet").option("path", f"{out_dir}/report").saveAsTable(name)
+    file_sinks.write_parquet_single(detail, f"{out_dir}/joined_detail")
     return spark.table(name).select(*REPORT_COLUMNS)
 
 
 def insurance_network_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean customer age and row count per state, protocol and profession, ranked within each
     protocol; writes the joined detail as one Parquet file and publishes the report table."""
-    return run_insurance_report(spark, tables_dir, job_dir(spark, "insurance_report"))
+    return run_insurance_report(spark, tables_dir, job_dir(spark, "insurance_report", tables_dir))
 
 
 def insurance_report_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,7 +155,7 @@ def insurance_report_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def insurance_joined_detail(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Joined detail, written as exactly one Parquet file (replacing earlier output) and read back."""
-    out = out_dir or job_dir(spark, "insurance_joined_detail")
+    out = out_dir or job_dir(spark, "insurance_joined_detail", tables_dir)
     states, customers = dimensions(spark, tables_dir)
     file_sinks.write_parquet_single(joined_detail(typed_feed_csv(spark, tables_dir), states, customers, _run_stamp()), out)
     return spark.read.parquet(out).select(*DETAIL_COLUMNS)
@@ -187,7 +191,7 @@ def append_export_table(export: DataFrame, location: str, db_location: str,
 def insurance_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete typed feed rows with cleaned names, composite issuer key and load stamps;
     writes JSON and '~'-delimited text and appends to the external export table."""
-    return run_insurance_export(spark, tables_dir, job_dir(spark, "insurance_export"))
+    return run_insurance_export(spark, tables_dir, job_dir(spark, "insurance_export", tables_dir))
 
 
 def insurance_export_table_append(spark: SparkSession, tables_dir: str) -> DataFrame:

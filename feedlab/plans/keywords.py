@@ -21,7 +21,7 @@ def word_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, WORD_LOG_TABLE, spread_rows=False).select("id", "chat")
 
 
-def word_log_jdbc(spark: SparkSession, url: str, table: str = "matchedword",
+def word_log_jdbc(spark: SparkSession, url: str, table: str = "chat_words",
                   properties: dict | None = None) -> DataFrame:
     """The word log as stored by the chat stream in a database table."""
     return read_jdbc(spark, url, table, properties).select("id", "chat")

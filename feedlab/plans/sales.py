@@ -3,8 +3,7 @@ customer enrichment.
 
 A transaction is a line of at least nine comma-separated fields
 ``txnid,txndate,custid,amount,category,product,city,state,spentby`` (extras ignored). The
-amount is kept twice: exactly, as a decimal for sums that do not depend on partitioning, and
-as a double for output. Customer activity is skewed, so every per-customer step aggregates
+amount is a decimal number or null, by one rule for all reports. Customer activity is skewed, so every per-customer step aggregates
 map-side before it shuffles or joins.
 """
 
@@ -13,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlab.functions.text import normalize_upper, split_fields
+from feedlab.functions.text import decimal_number, normalize_upper, split_fields
 from feedlab.operators import aggregates, filters, joins, layout, ranking, sets, sketches
 from feedlab.operators.columns import evaluate_once
-from feedlab.session import job_dir
+from feedlab.session import checkpoint_dir, job_dir
 from feedlab.sinks import files as file_sinks
 from feedlab.sources.lines import read_lines
 
@@ -25,21 +24,20 @@ TXN_FIELDS = ["txnid", "txndate", "custid", "amount", "category", "product", "ci
 CUSTOMER_FIELDS = ["custid", "fname", "lname", "age", "prof"]
 # Fee subtracted from an amount by exact payment type; other types have no fee defined.
 PAYMENT_FEES = {"credit": 2, "cash": 0}
-# Exact decimal type used to add amounts.
-AMOUNT_DECIMAL = "decimal(30,8)"
+# Exact type in which a fee is taken off an amount that fits it.
+AMOUNT_DECIMAL = "decimal(38,10)"
 TUPLE_FIELDS = ["txnid", "txndate", "custid", "category", "city"]
 
 
 def transactions(lines: DataFrame) -> DataFrame:
-    """Transactions of a txn line table: line_id, the nine text fields, ``amount_text``,
-    ``amount_exact`` (decimal) and ``amount`` (double)."""
+    """Transactions of a txn line table: line_id, the nine text fields (the amount's as
+    ``amount_text``) and ``amount`` (double)."""
     split = evaluate_once(lines.select("line_id", "value"), {"__f": split_fields(F.col("value"))})
     txns = split.filter(F.size("__f") >= len(TXN_FIELDS))
     cols = {n: F.get(F.col("__f"), i) for i, n in enumerate(TXN_FIELDS)}
     out = txns.select("line_id", *[c.alias(n) for n, c in cols.items()])
     out = out.withColumnRenamed("amount", "amount_text")
-    exact = F.col("amount_text").try_cast(AMOUNT_DECIMAL)
-    return out.withColumns({"amount_exact": exact, "amount": F.col("amount_text").try_cast("double")})
+    return out.withColumn("amount", decimal_number("amount_text"))
 
 
 def customer_lines(lines: DataFrame) -> DataFrame:
@@ -60,9 +58,10 @@ def is_exercise_or_jump() -> F.Column:
 
 
 def with_net_amount(df: DataFrame) -> DataFrame:
-    """Add ``fee`` by payment type and ``net_exact`` = amount - fee (null if either is null)."""
+    """Add ``fee`` by payment type and ``net_amount`` = amount - fee (null if either is null)."""
     out = joins.lookup_literal_map(df, "spentby", PAYMENT_FEES, "fee")
-    return out.withColumn("net_exact", F.col("amount_exact") - F.col("fee"))
+    exact = F.when(F.col("amount").isNotNull(), F.col("amount_text").try_cast(AMOUNT_DECIMAL)) - F.col("fee")
+    return out.withColumn("net_amount", F.coalesce(exact.cast("double"), F.col("amount") - F.col("fee")))
 
 
 def exercise_jump_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,7 +74,7 @@ def california_cash_stats(spark: SparkSession, tables_dir: str, state: str = "Ca
                           spentby: str = "cash") -> DataFrame:
     """Sum, count, min, max, mean and sums above 20 and 30 of one state's cash amounts."""
     rows = filters.filter_equality(txns(spark, tables_dir), equal={"state": state, "spentby": spentby})
-    stats = aggregates.summary_stats(rows, "amount_exact", thresholds=[20, 30])
+    stats = aggregates.summary_stats(rows, "amount", thresholds=[20, 30])
     cols = ["total", "cnt", "min_amount", "max_amount", "mean_amount", "sum_above_20", "sum_above_30"]
     return stats.select(*[F.col(c).cast("double" if c != "cnt" else "long").alias(c) for c in cols])
 
@@ -89,13 +88,13 @@ def txn_minus_exercise_distinct(spark: SparkSession, tables_dir: str) -> DataFra
 
 def city_sales_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total transaction amount per city (exact city text)."""
-    out = aggregates.sum_by_key(txns(spark, tables_dir), "city", "amount_exact", out="total_amount")
+    out = aggregates.sum_by_key(txns(spark, tables_dir), "city", "amount", out="total_amount")
     return out.withColumn("total_amount", F.col("total_amount").cast("double"))
 
 
 def city_max_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Largest transaction amount per city."""
-    out = aggregates.max_by_key(txns(spark, tables_dir), "city", "amount_exact", out="max_amount")
+    out = aggregates.max_by_key(txns(spark, tables_dir), "city", "amount", out="max_amount")
     return out.withColumn("max_amount", F.col("max_amount").cast("double"))
 
 
@@ -112,9 +111,10 @@ def payment_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def txn_net_of_fee(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Amount minus the payment-type fee per transaction, also written as text lines
     ``(txnid,txndate,net_amount)``, replacing earlier output."""
+    checkpoint_dir(spark)
     net = with_net_amount(txns(spark, tables_dir))
-    rows = net.select("line_id", "txnid", "txndate", F.col("net_exact").cast("double").alias("net_amount"))
-    file_sinks.write_text(rows, out_dir or job_dir(spark, "txn_net_of_fee"),
+    rows = net.select("line_id", "txnid", "txndate", "net_amount").checkpoint()
+    file_sinks.write_text(rows, out_dir or job_dir(spark, "txn_net_of_fee", tables_dir),
                           ["txnid", "txndate", "net_amount"], sep=",", parens=True)
     return rows
 
@@ -138,8 +138,8 @@ def customer_txn_amounts(spark: SparkSession, tables_dir: str, out_dir: str | No
     t = txns(spark, tables_dir).select("custid", "amount_text")
     cust = customer_lines(read_lines(spark, tables_dir, "party_lines")).select("custid")
     rows = joins.join_with_multiplicity(t, cust, "custid", "custid", "inner")
-    rows = rows.select("custid", F.col("amount_text").alias("amount"))
-    file_sinks.write_text(rows, out_dir or job_dir(spark, "customer_txn_amounts"), ["custid", "amount"], sep="~")
+    rows = rows.select("custid", F.col("amount_text").alias("amount")).checkpoint()
+    file_sinks.write_text(rows, out_dir or job_dir(spark, "customer_txn_amounts", tables_dir), ["custid", "amount"], sep="~")
     return rows
 
 
@@ -165,7 +165,7 @@ def txn_no_credit_field(spark: SparkSession, tables_dir: str, value: str = "cred
 
 def txn_amount_above_threshold(spark: SparkSession, tables_dir: str, threshold: float = 20) -> DataFrame:
     """Transactions whose amount is strictly above ``threshold``."""
-    rows = filters.filter_threshold(txns(spark, tables_dir), "amount_exact", threshold)
+    rows = filters.filter_threshold(txns(spark, tables_dir), "amount", threshold)
     return rows.select("line_id", "txnid", "amount")
 
 
@@ -180,7 +180,7 @@ def profession_spend_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     Transactions are summed per customer id first, so a very active customer is one row in
     the join."""
     per_customer = txns(spark, tables_dir).groupBy("custid").agg(
-        F.count(F.lit(1)).alias("txns"), F.sum("amount_exact").alias("total"))
+        F.count(F.lit(1)).alias("txns"), F.sum("amount").alias("total"))
     with_prof = joins.join_broadcast_lookup(per_customer, customer_professions(spark, tables_dir), "custid", "prof")
     out = with_prof.groupBy("prof").agg(F.sum("txns").alias("txns"), F.sum("total").alias("total_amount"))
     return out.withColumn("total_amount", F.col("total_amount").cast("double"))
@@ -190,8 +190,8 @@ def city_net_spend_after_fee(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per city, the total amount after the payment-type fee and the count of transactions
     without a net amount (unknown fee or amount)."""
     net = with_net_amount(txns(spark, tables_dir))
-    out = net.groupBy("city").agg(F.sum("net_exact").alias("net_total"),
-                                  F.count_if(F.col("net_exact").isNull()).alias("unpriced"))
+    out = net.groupBy("city").agg(F.sum("net_amount").alias("net_total"),
+                                  F.count_if(F.col("net_amount").isNull()).alias("unpriced"))
     return out.withColumn("net_total", F.col("net_total").cast("double"))
 
 
@@ -200,7 +200,7 @@ def monthly_state_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = txns(spark, tables_dir)
     month = F.date_format(F.try_to_date(F.col("txndate"), "MM-dd-yyyy"), "yyyy-MM")
     out = t.groupBy("state", month.alias("month")).agg(
-        F.count(F.lit(1)).alias("txns"), F.sum("amount_exact").alias("total_amount"))
+        F.count(F.lit(1)).alias("txns"), F.sum("amount").alias("total_amount"))
     return out.withColumn("total_amount", F.col("total_amount").cast("double"))
 
 
@@ -221,19 +221,19 @@ def run_sales_reports(spark: SparkSession, tables_dir: str, out_dir: str) -> dic
     written = {}
     with layout.cached(txns(spark, tables_dir)) as t:
         city = t.groupBy("city").agg(F.count(F.lit(1)).alias("txns"),
-                                     F.sum("amount_exact").cast("double").alias("total_amount"),
-                                     F.max("amount_exact").cast("double").alias("max_amount"))
+                                     F.sum("amount").cast("double").alias("total_amount"),
+                                     F.max("amount").cast("double").alias("max_amount"))
         reports = {
             "city_totals": city,
             "payment_types": aggregates.count_by_key(t, "spentby", out="txns"),
             "california_cash": aggregates.summary_stats(
-                filters.filter_equality(t, equal={"state": "California", "spentby": "cash"}), "amount_exact", [20, 30]),
+                filters.filter_equality(t, equal={"state": "California", "spentby": "cash"}), "amount", [20, 30]),
         }
         for name, df in reports.items():
             kept = df.checkpoint(eager=True)
             file_sinks.write_json(kept, f"{out_dir}/{name}")
             written[name] = kept.count()
-        net = with_net_amount(t).select("txnid", "txndate", F.col("net_exact").cast("double").alias("net_amount"))
+        net = with_net_amount(t).select("txnid", "txndate", "net_amount")
         file_sinks.write_text(net, f"{out_dir}/net_of_fee", ["txnid", "txndate", "net_amount"], sep=",", parens=True)
         written["net_of_fee"] = spark.read.text(f"{out_dir}/net_of_fee").count()
         cust = customer_lines(read_lines(spark, tables_dir, "party_lines")).select("custid")

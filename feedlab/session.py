@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -75,9 +76,12 @@ def output_root(spark: SparkSession) -> str:
     return checkpoint_dir(spark).rstrip("/") + "/feedlab-output"
 
 
-def job_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
-    """Folder for one job's outputs. ``fresh`` gives a new folder for runs that must start empty."""
+def job_dir(spark: SparkSession, job: str, tables_dir: str | None = None, fresh: bool = False) -> str:
+    """Folder for one job's outputs over one tables folder, so that runs on other tables never
+    replace them. ``fresh`` gives a new folder for runs that must start empty."""
     base = f"{output_root(spark)}/{job}"
+    if tables_dir:
+        base += f"/{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:12]}"
     return f"{base}/run-{uuid.uuid4().hex[:12]}" if fresh else base
 
 

@@ -16,7 +16,7 @@ def ensure_external_table(spark: SparkSession, db: str, table: str, columns: Seq
     cols = ", ".join(f"`{n}` {t}" for n, t in columns)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS `{db}`.`{table}` ({cols}) USING csv "
-        f"OPTIONS (sep '{sep}') LOCATION '{location}'"
+        f"OPTIONS (sep '{sep}', ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false') LOCATION '{location}'"
     )
     return f"`{db}`.`{table}`"
 
@@ -28,8 +28,9 @@ def _storage_type(declared: str) -> str:
 
 
 def append_by_position(df: DataFrame, full_name: str, columns: Sequence[tuple[str, str]]) -> None:
-    """Cast each column to the table's type by position and append; nothing is overwritten."""
-    typed = df.select(*[F.col(c).cast(_storage_type(t)) for c, (_, t) in zip(df.columns, columns)])
+    """Cast each column to the table's type by position and append; nothing is overwritten. A
+    value that the type can't hold is stored as null and its row is kept."""
+    typed = df.select(*[F.col(c).try_cast(_storage_type(t)) for c, (_, t) in zip(df.columns, columns)])
     typed.write.insertInto(full_name, overwrite=False)
 
 

@@ -29,8 +29,8 @@ def write_json(df: DataFrame, path: str) -> None:
 
 
 def write_csv(df: DataFrame, path: str, sep: str = "~", header: bool = True) -> None:
-    """Write delimited text with a header line."""
-    df.write.mode("overwrite").csv(path, sep=sep, header=header)
+    """Write delimited text with a header line. Spaces at the edges of a value are kept."""
+    df.write.mode("overwrite").csv(path, sep=sep, header=header, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def write_parquet_single(df: DataFrame, path: str) -> None:

@@ -9,8 +9,7 @@ changes nothing, and nothing is ever deleted.
 
 from __future__ import annotations
 
-import time
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,12 +23,23 @@ def upsert_es(df: DataFrame, resource: str, id_col: str, options: dict | None =
     df.write.format(ES_FORMAT).options(**opts).mode("append").save(resource)
 
 
+def newest_version(spark: SparkSession, path: str) -> int:
+    """The newest version of a file-backed index; -1 if there is none."""
+    try:
+        return spark.read.parquet(path).agg(F.max("version")).first()[0] or 0
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return -1
+
+
 def upsert_files(df: DataFrame, path: str, id_col: str, version: int | None = None) -> int:
     """Upsert ``df`` into a file-backed keyed index at ``path``; returns the version written.
 
-    Each id must occur once in ``df``. Versions increase with wall-clock time unless given.
+    Each id must occur once in ``df``. Without a given version the next after the newest is used,
+    whatever the clock says. An empty ``df`` creates the index.
     """
-    v = int(version if version is not None else time.time_ns() // 1000)
+    v = version if version is not None else newest_version(df.sparkSession, path) + 1
     df.write.mode("append").parquet(f"{path.rstrip('/')}/version={v}")
     return v
 

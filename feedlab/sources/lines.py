@@ -9,7 +9,6 @@ large share of all lines.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +16,7 @@ from pyspark.sql import types as T
 from feedlab.functions.text import strip_trailing_cr, trim_control
 from feedlab.operators.columns import evaluate_once
 from feedlab.operators.joins import broadcast_if_small
-from feedlab.session import table_path
+from feedlab.session import checkpoint_dir, table_path
 
 LINE_COLUMNS = ["line_id", "file_name", "line_no", "value"]
 CORRUPT_COLUMN = "_corrupt_record"
@@ -96,7 +95,8 @@ def first_content_lines(lines: DataFrame, text: str = "value") -> DataFrame:
     every line's text. Only files whose first line is blank are searched further, with the
     scan restricted to those files.
     """
-    bounds = file_bounds(lines, text).persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_dir(lines.sparkSession)
+    bounds = file_bounds(lines, text).checkpoint()
     blank = F.length(trim_control(F.col("first_line"))) == 0
     found = bounds.filter(~blank).select("file_name", F.col("first_no").alias("line_no"))
     pending = [r.file_name for r in bounds.filter(blank).select("file_name").limit(MAX_PUSHED_START_NUMBERS + 1).collect()]

@@ -15,7 +15,6 @@ Sinks are written so that replaying a micro-batch changes nothing:
 from __future__ import annotations
 
 import os
-import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -120,7 +119,7 @@ class JdbcWordLog:
     """Word log in a database table with a ``batch_id`` column. A replayed batch appends only
     the rows not already stored for its id, so a partial earlier write is completed."""
 
-    def __init__(self, url: str, table: str = "matchedword", properties: dict | None = None):
+    def __init__(self, url: str, table: str = "chat_words", properties: dict | None = None):
         self.url, self.table, self.properties = url, table, properties or {}
 
     def write(self, words: DataFrame, batch_id: int) -> None:
@@ -147,7 +146,7 @@ def word_log_batch(stopwords: Callable[[], DataFrame], store) -> Callable[[DataF
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        store.write(drop_stopwords(batch, stopwords(), persist=False), batch_id)
+        store.write(drop_stopwords(batch, stopwords(), keep=False), batch_id)
 
     return handle
 
@@ -158,7 +157,7 @@ def batch_counts(stopwords: Callable[[], DataFrame], path: str) -> Callable[[Dat
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        counts = drop_stopwords(batch, stopwords(), persist=False).groupBy("chat").agg(F.count(F.lit(1)).alias("n"))
+        counts = drop_stopwords(batch, stopwords(), keep=False).groupBy("chat").agg(F.count(F.lit(1)).alias("n"))
         counts.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
     return handle
@@ -202,7 +201,7 @@ def run_batch_counts(records: DataFrame, stopwords: Callable[[], DataFrame], pat
 def keyword_counts_stream(records: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Cumulative count per non-stopword customer word, as a streaming aggregate. The
     stopwords are a static side, re-read by every micro-batch."""
-    words = drop_stopwords(stream_words(records), stopwords, persist=False)
+    words = drop_stopwords(stream_words(records), stopwords, keep=False)
     return words.groupBy("chat").agg(F.count(F.lit(1)).alias("chatcount"))
 
 
@@ -218,7 +217,7 @@ def run_keyword_counts(records: DataFrame, stopwords: DataFrame, index_path: str
         if es_resource:
             keyed.upsert_es(batch, es_resource, "chat", es_options)
         else:
-            keyed.upsert_files(batch, index_path, "chat", version=time.time_ns() // 1000)
+            keyed.upsert_files(batch, index_path, "chat")
 
     query = start(keyword_counts_stream(records, stopwords), handle, checkpoint, available_now,
                   output_mode="update")

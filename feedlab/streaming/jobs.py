@@ -34,6 +34,7 @@ def chat_word_log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chat_batch_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per micro-batch counts of non-stopword customer words: (batch_id, chat, n)."""
     folder = job_dir(spark, "chat_batch_counts", fresh=True)
+    spark.createDataFrame([], "chat string, n long").write.parquet(f"{folder}/counts/batch_id=-1")
     chat.run_batch_counts(_records(spark, tables_dir), lambda: stop_list(spark, tables_dir),
                           f"{folder}/counts", f"{folder}/checkpoint", available_now=True)
     return spark.read.schema("chat string, n long, batch_id long").parquet(f"{folder}/counts") \
@@ -43,6 +44,7 @@ def chat_batch_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keyword_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cumulative keyword counts of the chat stream, kept in a keyed index; returns the index."""
     folder = job_dir(spark, "keyword_counts_stream", fresh=True)
+    keyed.upsert_files(spark.createDataFrame([], "chat string, chatcount long"), f"{folder}/index", "chat")
     chat.run_keyword_counts(_records(spark, tables_dir), stop_list(spark, tables_dir),
                             f"{folder}/index", f"{folder}/checkpoint", available_now=True)
     return keyed.read_files_index(spark, f"{folder}/index", "chat")
