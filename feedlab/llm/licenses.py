@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from feedlab.llm import tables
 
 SIMILARITY = 0.8
+ROUNDING = 1e-9
 
 #: Usual wordings of licence notices.
 TEMPLATES = [
@@ -95,7 +96,7 @@ def find_licenses(docs: DataFrame, text_col: str = "text", templates: list[tuple
     lines = F.split(text, "\n")
     passages = F.when(F.size(lines) > 1, F.concat(F.array(text), lines)).otherwise(F.array(F.lit(None).cast("string"), text))
     scored = F.transform(
-        F.filter("__known", lambda t: (F.size(t["bigrams"]) * similarity <= F.size("__own") * (2 - similarity)) & (F.size("__own") * similarity <= F.size(t["bigrams"]) * (2 - similarity))),
+        F.filter("__known", lambda t: (F.size(t["bigrams"]) * similarity <= F.size("__own") * (2 - similarity) + ROUNDING) & (F.size("__own") * similarity <= F.size(t["bigrams"]) * (2 - similarity) + ROUNDING)),
         lambda t: F.struct((-2.0 * F.size(F.array_intersect(t["bigrams"], F.col("__own"))) / (F.size(t["bigrams"]) + F.size("__own"))).alias("distance"), t["license"].alias("license")),
     )
     longest = math.ceil(high * (2 - similarity) / similarity)
@@ -105,7 +106,7 @@ def find_licenses(docs: DataFrame, text_col: str = "text", templates: list[tuple
         .where(F.size(F.split(text, r"[^\p{L}\p{N}]+", longest + 4)) <= longest + 3)
         .withColumn("__own", bigrams(text)).where(F.size("__own") >= math.floor(low * similarity / (2 - similarity)))
         .withColumn("__known", known).withColumn("__best", F.array_min(scored))
-        .where(F.col("__best.distance") <= -similarity)
+        .where(F.col("__best.distance") <= ROUNDING - similarity)
         .select(*keep, "line", F.col("__best.license").alias("license"), (-F.col("__best.distance")).alias("dice"), text.alias("notice"))
     )
 

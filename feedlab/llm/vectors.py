@@ -92,7 +92,7 @@ def _unit(vectors: list, size: int | None) -> tuple[np.ndarray, np.ndarray]:
         if np.isfinite(norm) and norm > 0:
             usable.append(x / norm)
             places.append(i)
-    return np.array(usable).reshape(len(usable), -1), np.array(places, np.int64)
+    return np.array(usable).reshape(len(usable), len(usable[0]) if usable else size or 0), np.array(places, np.int64)
 
 
 def _links(group: pa.Table, similarity: float) -> pa.Table:
