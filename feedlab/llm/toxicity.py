@@ -7,7 +7,7 @@ Tompa). The best segments of a harmless text grow with its length as extreme val
 Altschul); taking that growth away makes texts of all lengths comparable.
 
 In toxic texts a feature counts once for each family of texts, that is, texts with the same
-smallest word hash: copies of one text are one piece of evidence, not many.
+smallest hash of a word pair: copies of one text are one piece of evidence, not many.
 """
 
 from __future__ import annotations
@@ -113,7 +113,10 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             toxic = np.repeat(batch.column("toxic").to_numpy(zero_copy_only=False) == 1, np.diff(words.at))
             full = words.hashes()
             some = np.diff(words.at) > 0
-            family = np.repeat(np.minimum.reduceat(full, words.at[:-1][some]), np.diff(words.at)[some]) if len(full) else full
+            following = np.roll(full, -1)
+            following[words.at[1:][some] - 1] = 0
+            pair_hashes = mix64(full * np.uint64(3) + following)
+            family = np.repeat(np.minimum.reduceat(pair_hashes, words.at[:-1][some]), np.diff(words.at)[some]) if len(full) else full
             features = [feature_hashes(words, p) for p in PREFIXES]
             pairs = np.unique(np.stack([np.concatenate([f[toxic] for f in features]), np.tile(family[toxic], len(features))]), axis=1)
             yield rows(pairs[0], pairs[1], np.zeros(pairs.shape[1], np.int64))
