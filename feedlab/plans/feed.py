@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -280,6 +280,35 @@ def issuer_daily_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.select("BusinessDate", "IssuerId", "rows", (F.col("rows") / F.col("__total")).alias("share"))
 
 
+def state_drift(rows: DataFrame) -> DataFrame:
+    """How an issuer's rows move between state codes from one of its business dates to the next:
+    one row per issuer and date on which any code's share differs from the issuer's date before.
+
+    ``moved_share`` is the part of the rows that would have to change code. Case and padding of a
+    code don't count; rows without a date or a code are left out. Rows are counted before any are
+    compared, so a dominant issuer is a few rows per date.
+    """
+    code = F.upper(trim_control("StateCode"))
+    counts = rows.groupBy("IssuerId", "BusinessDate", code.alias("code")).agg(F.count(F.lit(1)).alias("n"))
+    days = counts.where((F.col("code") != "") & F.col("BusinessDate").isNotNull()).groupBy("IssuerId", "BusinessDate").agg(
+        F.sum("n").alias("rows"), F.map_from_entries(F.collect_list(F.struct("code", "n"))).alias("codes"))
+    before = Window.partitionBy("IssuerId").orderBy("BusinessDate")
+    pairs = days.select("*", *[F.lag(c).over(before).alias(f"prev_{c}") for c in ("BusinessDate", "rows", "codes")]).where("prev_rows is not null")
+    now, then = F.map_keys("codes"), F.map_keys("prev_codes")
+    # shares are compared as whole numbers: each count times the other date's rows
+    moved = F.aggregate(F.array_union(now, then), F.lit(0).cast("long"), lambda total, c: total + F.abs(
+        F.coalesce(F.try_element_at("codes", c), F.lit(0)) * F.col("prev_rows") - F.coalesce(F.try_element_at("prev_codes", c), F.lit(0)) * F.col("rows")))
+    return pairs.withColumn("moved", moved).where("moved > 0").select(
+        "IssuerId", "BusinessDate", F.col("prev_BusinessDate").alias("prev_date"), "rows", "prev_rows",
+        F.size(F.array_except(now, then)).cast("long").alias("codes_gained"), F.size(F.array_except(then, now)).cast("long").alias("codes_lost"),
+        (F.col("moved") / (2.0 * F.col("rows") * F.col("prev_rows"))).alias("moved_share"))
+
+
+def issuer_state_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Issuers whose accepted feed rows move between state codes across business dates."""
+    return state_drift(accepted_feed(spark, tables_dir))
+
+
 def reject_reason() -> F.Column:
     """Why a staged line was rejected: wrong width, a blank key id, or a key id that is not a
     32-bit integer (null for lines that are not rejects)."""

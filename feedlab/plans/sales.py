@@ -210,34 +210,34 @@ def approx_amount_quantiles_by_state(spark: SparkSession, tables_dir: str) -> Da
                                      ["p25", "p50", "p75", "p99"], group=["state"], accuracy=10_000)
 
 
-def run_sales_reports(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, int]:
-    """The transaction reports of one run, from a single parse of the transaction lines.
+def _amount_figures() -> list[F.Column]:
+    """Transactions, and total, least, greatest and mean of their non-null amounts."""
+    figures = {"total_amount": F.sum, "min_amount": F.min, "max_amount": F.max, "mean_amount": F.avg}
+    return [F.count(F.lit(1)).alias("txns"), *[f("amount").alias(name) for name, f in figures.items()]]
 
-    The parsed transactions are kept in memory while the reports read them and released
-    afterwards. Writes, replacing earlier output: ``city_totals``, ``payment_types`` and
-    ``california_cash`` (JSON), ``net_of_fee`` (text ``(txnid,txndate,net_amount)``) and
-    ``customer_amounts`` (text ``custid~amount``). Returns the rows written per report.
+
+def run_sales_reports(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """The sales report from one parse of the transaction lines: one row per (report, item) with the
+    figures of ``_amount_figures``.
+
+    Reports are ``city``, ``spentby`` and ``profession`` over all transactions, and
+    ``california_cash``, a single row. Writes, replacing earlier output: ``net_of_fee`` (text
+    ``(txnid,txndate,net_amount)``) and ``customer_amounts`` (text ``custid~amount``).
     """
-    written = {}
-    with layout.cached(txns(spark, tables_dir)) as t:
-        city = t.groupBy("city").agg(F.count(F.lit(1)).alias("txns"),
-                                     F.sum("amount").cast("double").alias("total_amount"),
-                                     F.max("amount").cast("double").alias("max_amount"))
-        reports = {
-            "city_totals": city,
-            "payment_types": aggregates.count_by_key(t, "spentby", out="txns"),
-            "california_cash": aggregates.summary_stats(
-                filters.filter_equality(t, equal={"state": "California", "spentby": "cash"}), "amount", [20, 30]),
-        }
-        for name, df in reports.items():
-            kept = df.checkpoint(eager=True)
-            file_sinks.write_json(kept, f"{out_dir}/{name}")
-            written[name] = kept.count()
-        net = with_net_amount(t).select("txnid", "txndate", "net_amount")
-        file_sinks.write_text(net, f"{out_dir}/net_of_fee", ["txnid", "txndate", "net_amount"], sep=",", parens=True)
-        written["net_of_fee"] = spark.read.text(f"{out_dir}/net_of_fee").count()
-        cust = customer_lines(read_lines(spark, tables_dir, "party_lines")).select("custid")
-        amounts = joins.join_with_multiplicity(t.select("custid", "amount_text"), cust, "custid", "custid", "inner")
-        file_sinks.write_text(amounts, f"{out_dir}/customer_amounts", ["custid", "amount_text"], sep="~")
-        written["customer_amounts"] = spark.read.text(f"{out_dir}/customer_amounts").count()
-    return written
+    checkpoint_dir(spark)
+    columns = ["txnid", "txndate", "custid", "city", "state", "spentby", "amount_text", "amount"]
+    customers = customer_lines(read_lines(spark, tables_dir, "party_lines")).select("custid", "prof")
+    t = joins.join_broadcast_lookup(txns(spark, tables_dir).select(*columns), customers, "custid", "prof").checkpoint()
+    reports = [t.groupBy(F.col(c).alias("item")).agg(*_amount_figures()).withColumn("report", F.lit(name))
+               for name, c in (("city", "city"), ("spentby", "spentby"), ("profession", "prof"))]
+    cash = filters.filter_equality(t, equal={"state": "California", "spentby": "cash"})
+    reports.append(cash.agg(*_amount_figures()).withColumns({"item": F.lit(None).cast("string"), "report": F.lit("california_cash")}))
+    file_sinks.write_text(with_net_amount(t), f"{out_dir}/net_of_fee", ["txnid", "txndate", "net_amount"], sep=",", parens=True)
+    amounts = joins.join_with_multiplicity(t.select("custid", "amount_text"), customers.select("custid"), "custid", "custid", "inner")
+    file_sinks.write_text(amounts, f"{out_dir}/customer_amounts", ["custid", "amount_text"], sep="~")
+    return sets.union_all(*reports).select("report", "item", "txns", "total_amount", "min_amount", "max_amount", "mean_amount")
+
+
+def sales_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales per city, payment type and customer profession, and of cash sales in California."""
+    return run_sales_reports(spark, tables_dir, job_dir(spark, "sales_report", tables_dir))

@@ -105,7 +105,7 @@ class CatalogWordLog:
                   f"USING parquet PARTITIONED BY (batch_id) LOCATION '{location}'")
 
     def write(self, words: DataFrame, batch_id: int) -> None:
-        view = f"word_log_batch_{int(batch_id)}"
+        view = f"word_log_batch_{int(batch_id)}".replace("-", "minus_")
         words.select("id", "chat").createOrReplaceTempView(view)
         words.sparkSession.sql(
             f"INSERT OVERWRITE TABLE {self.table} PARTITION (batch_id = {int(batch_id)}) SELECT id, chat FROM {view}")

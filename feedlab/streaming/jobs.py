@@ -65,3 +65,14 @@ def run_chat_keywords(spark: SparkSession, records: DataFrame, stopwords, store,
     words and upsert the counts into the keyword index. Returns the index."""
     chat.run_word_log(records, stopwords, store, checkpoint, available_now=available_now)
     return run_keyword_index(spark, store.read(spark).select("id", "chat"), index_path)
+
+
+def chat_keyword_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole chat chain: the words of earlier runs and those of all chat records in one word
+    log, counted into a new keyword index."""
+    folder = job_dir(spark, "chat_keyword_refresh", fresh=True)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS chat_words LOCATION '{folder}/catalog'")
+    store = chat.CatalogWordLog(spark, f"chat_words.refresh_{folder.rsplit('-', 1)[-1]}", f"{folder}/word_log")
+    store.write(word_log(spark, tables_dir), batch_id=-1)
+    return run_chat_keywords(spark, _records(spark, tables_dir), lambda: stop_list(spark, tables_dir), store,
+                             f"{folder}/index", f"{folder}/checkpoint", available_now=True)

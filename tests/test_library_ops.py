@@ -76,10 +76,15 @@ def test_inferred_csv(spark, scratch):
 
 def test_sales_reports_job(spark, data_root, scratch):
     tables = os.path.join(data_root, "sf0.001")
-    written = sales.run_sales_reports(spark, tables, scratch)
-    assert written["city_totals"] == sales.city_sales_totals(spark, tables).count()
-    assert written["net_of_fee"] == sales.txns(spark, tables).count()
-    assert written["customer_amounts"] == sales.customer_txn_amounts(spark, tables, f"{scratch}/x").count()
+    report = sales.run_sales_reports(spark, tables, scratch).collect()
+    figures = lambda name, *columns: {(r.item, *[r[c] for c in columns]) for r in report if r.report == name}
+    assert figures("city", "total_amount") == {tuple(r) for r in sales.city_sales_totals(spark, tables).collect()}
+    assert figures("spentby", "txns") == {tuple(r) for r in sales.payment_type_counts(spark, tables).collect()}
+    assert {(p, t) for p, t in figures("profession", "txns")} == {(r.prof, r.txns) for r in sales.profession_spend_totals(spark, tables).collect()}
+    cash = sales.california_cash_stats(spark, tables).first()
+    assert figures("california_cash", "min_amount", "max_amount") == {(None, cash.min_amount, cash.max_amount)}
+    assert spark.read.text(f"{scratch}/net_of_fee").count() == sales.txns(spark, tables).count()
+    assert spark.read.text(f"{scratch}/customer_amounts").count() == sales.customer_txn_amounts(spark, tables, f"{scratch}/x").count()
 
 
 def test_command_line_runs_a_job(spark, data_root, scratch):
