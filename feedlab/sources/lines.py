@@ -20,6 +20,7 @@ from feedlab.session import checkpoint_dir, table_path
 
 LINE_COLUMNS = ["line_id", "file_name", "line_no", "value"]
 CORRUPT_COLUMN = "_corrupt_record"
+SPLIT_ENOUGH = 32
 
 
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -27,10 +28,10 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
 
     A scan that arrives in fewer partitions than the session's parallelism (for example one
     large file written as a single row group, which cannot be split) is redistributed round
-    robin. A scan that is already split, as any large input is, is returned unchanged and
-    pays no shuffle.
+    robin. A scan of ``SPLIT_ENOUGH`` partitions or more, as any large input has, is returned
+    unchanged whatever the cluster's size: shuffling all its text would cost more than idle cores.
     """
-    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    target = partitions or min(df.sparkSession.sparkContext.defaultParallelism, SPLIT_ENOUGH)
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)

@@ -56,6 +56,14 @@ def test_streams_without_customer_words_give_no_rows(spark, data_root, scratch):
     assert jobs.keyword_counts_stream(spark, scratch).count() == jobs.chat_batch_word_counts(spark, scratch).count() == 0
 
 
+def test_batch_counts_add_up_to_all_words(spark, data_root):
+    source = os.path.join(data_root, "sf0.001")
+    counted = Counter()
+    for r in jobs.chat_batch_word_counts(spark, source).collect():
+        counted[r.chat] += r.n
+    assert counted == Counter(r.chat for r in chat.logged_words(spark, source).collect())
+
+
 def test_whole_chat_chain_adds_new_words_to_logged_ones(spark, data_root):
     source = os.path.join(data_root, "sf0.001")
     expected = Counter(r.chat for r in spark.read.parquet(f"{source}/word_log.parquet").collect() if r.chat is not None)
