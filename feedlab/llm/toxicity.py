@@ -144,13 +144,24 @@ def _decay(scores: np.ndarray, rates: np.ndarray, cost: float) -> float:
 
 
 def _fit_curve(evidence: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
-    """Intercept and slope of a logistic curve, slightly regularised, by Newton's method."""
+    """Intercept and slope of a slightly regularised logistic curve, by Newton's method. A step is
+    halved until it lowers the loss, so the fit also settles where evidence parts the labels."""
     x = np.stack([np.ones_like(evidence), evidence], axis=1)
-    beta, ridge = np.zeros(2), np.diag([1e-3, 1e-1])
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        step = np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + ridge, x.T @ (weight * (toxic - p)) - ridge @ beta)
-        beta += np.clip(step, -2, 2)
+    beta, ridge = np.zeros(2), np.array([1e-3, 1e-1])
+
+    def loss(beta: np.ndarray) -> float:
+        z = x @ beta
+        return float((weight * (np.logaddexp(0, z) - toxic * z)).sum() + (ridge * beta**2).sum() / 2)
+
+    for _ in range(100):
+        p = 1 / (1 + np.exp(-np.clip(x @ beta, -500, 500)))
+        slope = x.T @ (weight * (toxic - p)) - ridge * beta
+        step = np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + np.diag(ridge), slope)
+        while np.abs(step).max() > 1e-9 and loss(beta + step) > loss(beta):
+            step = step / 2
+        beta = beta + step
+        if np.abs(step).max() < 1e-6:
+            break
     return float(beta[0]), max(0.0, float(beta[1]))
 
 
