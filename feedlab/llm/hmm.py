@@ -12,7 +12,7 @@ over their whole length, many texts side by side.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -146,19 +146,33 @@ def _encode(vocabulary):
     return run
 
 
-def first_model(texts: list[np.ndarray], frequencies: np.ndarray, states: int, seed: int = 0) -> Model:
-    """States that begin as groups of similar texts among a few."""
-    counts = np.stack([np.bincount(t, minlength=len(frequencies)) for t in texts]) if texts else np.zeros((1, len(frequencies)))
+def first_centres(texts: list[np.ndarray], size: int, states: int) -> np.ndarray:
+    """A column for each state: the mean shares of all symbols, as square roots, in a group of similar
+    texts."""
+    counts = np.stack([np.bincount(t, minlength=size) for t in texts]) if texts else np.zeros((1, size))
     shape = np.sqrt(counts / np.maximum(1, counts.sum(axis=1, keepdims=True)))
     centres = shape[[int(counts.sum(axis=1).argmax())]]
     while len(centres) < states:
         centres = np.vstack([centres, shape[(shape @ centres.T).max(axis=1).argmin()]])
-    draw = np.random.default_rng(seed)
     for _ in range(10):
         nearest = (shape @ centres.T).argmax(axis=1)
         centres = np.stack([shape[nearest == k].mean(axis=0) if (nearest == k).any() else centres[k] for k in range(states)])
-    grouped = np.stack([counts[nearest == k].sum(axis=0) for k in range(states)])
-    emits = grouped + PRIOR * frequencies * draw.uniform(0.9, 1.1, (states, len(frequencies)))
+    return centres.T
+
+
+def grouped_counts(centres: np.ndarray, symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """How often each symbol stands in the texts nearest to each centre."""
+    total = np.zeros(centres.shape)
+    for a, b in zip(at, at[1:], strict=False):
+        found, n = np.unique(symbols[a:b], return_counts=True)
+        total[found, (np.sqrt(n) @ centres[found]).argmax()] += n
+    return total
+
+
+def first_model(grouped: np.ndarray, frequencies: np.ndarray, seed: int = 0) -> Model:
+    """States that begin as groups of similar texts, given the symbol counts of each group."""
+    states = grouped.shape[1]
+    emits = grouped.T + PRIOR * frequencies * np.random.default_rng(seed).uniform(0.9, 1.1, (states, len(frequencies)))
     moves = np.full((states, states), 0.1 / states) + 0.9 * np.eye(states)
     return Model(np.full(states, 1 / states), moves, (emits / emits.sum(axis=1, keepdims=True)).T)
 
@@ -222,29 +236,49 @@ def _sequences(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(parts), np.uint16), np.concatenate([[0], np.cumsum([len(p) // 2 for p in parts])]).astype(np.int64)
 
 
+def _drawn(learn: DataFrame, n: int) -> list[np.ndarray]:
+    """The beginnings of `n` different texts, drawn from the whole table by a hash of the text."""
+    hashed = learn.select(F.xxhash64("symbols").alias("drawn"), F.substring("symbols", 1, 20_000).alias("symbols"))
+    chosen = [r["drawn"] for r in hashed.select("drawn").distinct().orderBy("drawn").limit(n).collect()]
+    rows = hashed.where(F.col("drawn").isin(chosen)).groupBy("drawn").agg(F.min("symbols").alias("symbols")).collect()
+    return [np.frombuffer(r["symbols"], np.uint16) for r in sorted(rows, key=lambda r: r["drawn"])]
+
+
+def _summed(learn: DataFrame, count: Callable[[np.ndarray, np.ndarray], np.ndarray], lines: int, states: int) -> np.ndarray:
+    """The sum of `count`, a table of `lines` by `states`, over all texts."""
+    names = [f"s{k}" for k in range(states)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((lines, states))
+        for batch in batches:
+            total += count(*_sequences(batch))
+        some = np.flatnonzero(total.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(some), *(pa.array(total[some, k]) for k in range(states))], names=["line", *names])
+
+    sums = learn.mapInArrow(run, "line long, " + ", ".join(f"{n} double" for n in names)).groupBy("line").agg(*[F.sum(n).alias(n) for n in names]).toPandas()
+    total = np.zeros((lines, states))
+    total[sums["line"].to_numpy(np.int64)] = sums[names].to_numpy(float)
+    return total
+
+
 def train(coded: DataFrame, vocabulary: Vocabulary, states: int = STATES, rounds: int = ROUNDS) -> Model:
-    """Baum-Welch over all texts of `coded` that are for learning."""
+    """Baum-Welch over all texts of `coded` that are for learning. The states begin as groups of all
+    these texts, by the nearest of a few centres, so the order of the table doesn't matter."""
     learn = coded.where("learn").select("symbols")
     frequencies = vocabulary.frequencies()
-    texts = [np.frombuffer(r["symbols"], np.uint16) for r in learn.where(F.octet_length("symbols") < 20_000).limit(FIRST_TEXTS).collect()]
-    model = first_model(texts, frequencies, states)
-    names = [f"s{k}" for k in range(states)]
+    size, context = len(frequencies), coded.sparkSession.sparkContext
+    centres = context.broadcast(first_centres(_drawn(learn, FIRST_TEXTS), size, states))
+    model = first_model(_summed(learn, lambda symbols, at: grouped_counts(centres.value, symbols, at), size, states), frequencies)
     for _ in range(rounds):
-        shared = coded.sparkSession.sparkContext.broadcast(model)
-
-        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((len(frequencies) + states + 1, states))
-            for batch in batches:
-                starts, moves, emits = expected_counts(shared.value, *_sequences(batch))
-                total += np.vstack([emits, moves, starts])
-            some = np.flatnonzero(total.any(axis=1))
-            yield pa.RecordBatch.from_arrays([pa.array(some), *(pa.array(total[some, k]) for k in range(states))], names=["line", *names])
-
-        sums = learn.mapInArrow(run, "line long, " + ", ".join(f"{n} double" for n in names)).groupBy("line").agg(*[F.sum(n).alias(n) for n in names]).toPandas()
-        total = np.zeros((len(frequencies) + states + 1, states))
-        total[sums["line"].to_numpy(np.int64)] = sums[names].to_numpy(float)
-        emits = total[: len(frequencies)] + PRIOR * frequencies[:, None]
-        moves, start = total[len(frequencies) : -1] + 1.0, total[-1] + 1.0
+        shared = context.broadcast(model)
+
+        def count(symbols: np.ndarray, at: np.ndarray, shared=shared) -> np.ndarray:
+            starts, moves, emits = expected_counts(shared.value, symbols, at)
+            return np.vstack([emits, moves, starts])
+
+        total = _summed(learn, count, size + states + 1, states)
+        emits = total[:size] + PRIOR * frequencies[:, None]
+        moves, start = total[size:-1] + 1.0, total[-1] + 1.0
         model = Model(start / start.sum(), moves / moves.sum(axis=1, keepdims=True), emits / emits.sum(axis=0))
     return model
 

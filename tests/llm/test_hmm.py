@@ -68,6 +68,14 @@ def test_scores_against_counted_words_and_held_out_texts(spark, monkeypatch):
         assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_order_of_the_table_changes_no_score(spark):
+    draw = random.Random(9)
+    rows = [(i, " ".join(draw.choices([f"{'abcd'[i // 500]}{k}" for k in range(60)], k=draw.randint(5, 40)))) for i in range(2000)]
+    mixed = draw.sample(rows, len(rows))
+    one, two = ({r.doc_id: r.score for r in hmm.score_texts(spark.createDataFrame(x, "doc_id long, text string"), F.col("doc_id") % 10 > 0, states=4).collect()} for x in (rows, mixed))
+    assert one == pytest.approx(two, rel=1e-6)
+
+
 def test_no_rows_and_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert hmm.score_texts(docs.limit(0), F.lit(True)).count() == 0
