@@ -37,6 +37,8 @@ SIBLINGS = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("ta
 #: Words in a class, id or role that name an advert, notice, menu, sidebar or reader comment.
 NAMES = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promoted related respond search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split())
 MAIN = frozenset(("article", "main"))
+#: Names that say what stands in or beside an element, not what it is.
+FEATURE = re.compile(r"(?<!\S)(?:has|with|without|no)[-_]\S+")
 #: Elements within which a start tag looks for an open p.
 P_SCOPE = frozenset("article main section div td th li blockquote body".split())
 
@@ -145,17 +147,53 @@ def is_chrome(node: Node) -> bool:
     attrs = node.attrs
     if "hidden" in attrs or attrs.get("aria-hidden") == "true":
         return True
-    named = " ".join(attrs.get(k, "") for k in ("class", "id", "role")).lower()
+    named = FEATURE.sub("", " ".join(attrs.get(k, "") for k in ("class", "id", "role")).lower())
     return bool(named) and not NAMES.isdisjoint(re.split(r"[^a-z]+", named))
 
 
+def furniture(root: Node) -> tuple[set[int], bool]:
+    """The elements to leave out with all they hold, and whether only declared article text counts.
+
+    What wraps the page's article stays, whatever its name. Comments and teasers are often article
+    elements too, within furniture of their own, so the page's article is the main element, or else
+    the article, with the least furniture around it. If the page has more text outside all furniture
+    than in articles within boxes named as such, those are teasers.
+    """
+    nodes = [node for node, _ in walk(root)]
+    named: dict[int, Node] = {}
+    around, shut, within = {id(None): 0}, {id(None): False}, {id(None): False}
+    for n in nodes:
+        key, up = id(n), id(n.parent)
+        if is_chrome(n):
+            named[key] = n
+        around[key] = around[up] + (key in named)
+        shut[key] = shut[up] or (n.tag in CHROME and n.tag != "form")
+        within[key] = within[up] or n.tag in MAIN
+    declared = [n for n in nodes if n.tag in MAIN and not shut[id(n)]]
+    declared = [n for n in declared if n.tag == "main"] or declared
+    least = min((around[id(n)] for n in declared), default=0)
+    if not least:
+        return set(named), bool(declared)
+    wrappers: dict[int, Node] = {}
+    for n in declared:
+        up = n.parent if around[id(n)] == least else None
+        while up is not None and id(up) not in wrappers:
+            wrappers[id(up)] = up
+            up = up.parent
+    if declared[0].tag != "main" and any(n.tag != "form" for key, n in wrappers.items() if key in named):
+        size = lambda some: sum(len(" ".join(c.split())) for n in some for c in n.children if isinstance(c, str))
+        if size(n for n in nodes if not around[id(n)]) > size(n for n in nodes if within[id(n)] and around[id(n)] == least):
+            return set(named), False
+    return named.keys() - wrappers.keys(), True
+
+
 def main_text(html: str, template: frozenset | set = frozenset()) -> str:
     """The article's text: one line per block, white space within a block as one space. With an
     article or main element only those count, else the whole body. `template` holds the hashes of
     subtrees to delete."""
     root = parse(html)
     hashes = digests(root) if template else {}
-    only_main = any(n.tag in MAIN and not _within_chrome(n) for n, _ in walk(root))
+    left_out, only_main = furniture(root)
     blocks: list[list[str]] = [[]]
     stack: list = [(root, not only_main)]
     while stack:
@@ -167,19 +205,21 @@ def main_text(html: str, template: frozenset | set = frozenset()) -> str:
                 blocks[-1].append(node)
         elif node.tag == "br":
             blocks[-1].append(" ")
-        elif not is_chrome(node) and hashes.get(id(node)) not in template:
+        elif id(node) not in left_out and hashes.get(id(node)) not in template:
             counts = counts or node.tag in MAIN
             edge = [(None, counts)] if node.tag in BLOCKS else []
             stack += [*edge, *((c, counts) for c in reversed(node.children)), *edge]
     return "\n".join(t for t in (" ".join(unescape("".join(b)).split()) for b in blocks) if t)
 
 
-def _within_chrome(node: Node) -> bool:
-    while node is not None:
-        if is_chrome(node):
-            return True
-        node = node.parent
-    return False
+def _shown(root: Node) -> set[int]:
+    """The elements that the markup itself doesn't rule out."""
+    left_out, _ = furniture(root)
+    shown = {id(None)}
+    for node, _ in walk(root):
+        if id(node.parent) in shown and id(node) not in left_out:
+            shown.add(id(node))
+    return shown
 
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,8 +228,8 @@ def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: dict[str, list] = {"host": [], "subtree": [], "page": []}
         for host, html, page in zip(*(batch.column(c).to_pylist() for c in ("host", "html", "page")), strict=True):
             root = parse(html)
-            hashes = digests(root)
-            own = {hashes[id(n)] for n, inside in walk(root) if not inside and n.children and n.tag not in ("", "html", "body") and not _within_chrome(n)}
+            hashes, shown = digests(root), _shown(root)
+            own = {hashes[id(n)] for n, inside in walk(root) if not inside and n.children and n.tag not in ("", "html", "body") and id(n) in shown}
             for column, values in (("host", [host] * len(own)), ("subtree", own), ("page", [page] * len(own))):
                 rows[column] += values
         yield pa.RecordBatch.from_arrays([pa.array(rows["host"], pa.string()), pa.array(rows["subtree"], pa.int64()), pa.array(rows["page"], pa.int64())], names=list(rows))

@@ -19,6 +19,15 @@ def test_odd_markup():
     assert main_text("<p>" + "long " * 100_000).count("long") == 100_000
 
 
+def test_wrappers_of_the_article_stay():
+    article = "<article><p>The whole story.</p></article>"
+    rest = "<div class='comments'><article>First!</article></div><aside><article>Read this too</article></aside>"
+    for wrapper in ("form id='aspnetForm'", "div class='content has-sidebar'", "div class='sidebar layout'"):
+        assert main_text(f"<body><{wrapper}>{article}{rest}</{wrapper.split()[0]}><p>Elsewhere</p></body>") == "The whole story."
+    assert main_text(f"<div class='widget'><main><p>The whole story.</p></main>{rest}</div><p>{'Elsewhere ' * 9}</p>") == "The whole story."
+    assert main_text(f"<div><p>The whole story, without an article element.</p></div>{rest}") == "The whole story, without an article element."
+
+
 def test_site_templates_go_but_shared_articles_stay(spark):
     shared = "<p>Said on every page.</p>"
     rows = [(i, f"https://User@Example.org:80/{i}", f"<div><div><p>Welcome back</p></div><p>Own text {i}</p></div>", "x") for i in range(30)]
