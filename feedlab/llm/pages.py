@@ -3,8 +3,9 @@
 Two signs mark what isn't article text. The first is the page's own markup: navigation, footers,
 forms, scripts, adverts, notices and comments are named as such. The second is the site: a subtree
 that many different pages of a host share belongs to its template. Subtrees are hashed on the
-executors and counted per host by Spark. What a page declares as its article is never deleted for
-being shared, since articles quote and repeat each other.
+executors and counted per host by Spark. Within what a page declares as its article only boxes that
+stand on a large share of the host's pages go; its paragraphs never do, since articles quote and
+repeat each other.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from feedlab.llm import tables
 
 LEAST_PAGES = 10
 LEAST_SHARE = 0.05
+ARTICLE_SHARE = 0.5
 
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -37,6 +39,8 @@ SIBLINGS = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("ta
 #: Words in a class, id or role that name an advert, notice, menu, sidebar or reader comment.
 NAMES = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promoted related respond search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split())
 MAIN = frozenset(("article", "main"))
+#: Elements that can be a site's box within an article.
+BOXES = frozenset("details div dl fieldset figure ol section table ul".split())
 #: Names that say what stands in or beside an element, not what it is.
 FEATURE = re.compile(r"(?<!\S)(?:has|with|without|no)[-_]\S+")
 #: Elements within which a start tag looks for an open p.
@@ -105,8 +109,9 @@ def parse(html: str) -> Node:
     return root
 
 
-def walk(root: Node) -> Iterator[tuple[Node, bool]]:
-    """Every element, parents first, and whether it lies in or holds declared article text."""
+def walk(root: Node) -> Iterator[tuple[Node, bool, bool]]:
+    """Every element, parents first, whether it lies in declared article text, and whether it holds
+    some from outside."""
     order, stack = [], [(root, False)]
     while stack:
         node, inside = stack.pop()
@@ -117,15 +122,15 @@ def walk(root: Node) -> Iterator[tuple[Node, bool]]:
     for node, inside in reversed(order):
         if (inside or id(node) in holds) and node.parent is not None:
             holds.add(id(node.parent))
-    return ((node, inside or id(node) in holds) for node, inside in order)
+    return ((node, inside, not inside and id(node) in holds) for node, inside in order)
 
 
 def digests(root: Node) -> dict[int, int]:
-    """A 64-bit hash of every subtree outside the declared article: tags, attributes and text, white
-    space aside."""
+    """A 64-bit hash of every subtree that doesn't hold the declared article: tags, attributes and
+    text, white space aside, and whether it lies within the article."""
     out: dict[int, int] = {}
-    for node in reversed([n for n, inside in walk(root) if not inside]):
-        parts = [node.tag, " ".join(node.markup.split()), *(str(out[id(c)]) if isinstance(c, Node) else " ".join(c.split()) for c in node.children)]
+    for node, inside in reversed([(n, inside) for n, inside, holds in walk(root) if not holds]):
+        parts = ["article" if inside else "", node.tag, " ".join(node.markup.split()), *(str(out[id(c)]) if isinstance(c, Node) else " ".join(c.split()) for c in node.children)]
         digest = hashlib.blake2b("\0".join(parts).encode("utf-8", "replace"), digest_size=8).digest()
         out[id(node)] = int.from_bytes(digest, "little", signed=True)
     return out
@@ -159,7 +164,7 @@ def furniture(root: Node) -> tuple[set[int], bool]:
     the article, with the least furniture around it. If the page has more text outside all furniture
     than in articles within boxes named as such, those are teasers.
     """
-    nodes = [node for node, _ in walk(root)]
+    nodes = [node for node, *_ in walk(root)]
     named: dict[int, Node] = {}
     around, shut, within = {id(None): 0}, {id(None): False}, {id(None): False}
     for n in nodes:
@@ -190,10 +195,16 @@ def furniture(root: Node) -> tuple[set[int], bool]:
 def main_text(html: str, template: frozenset | set = frozenset()) -> str:
     """The article's text: one line per block, white space within a block as one space. With an
     article or main element only those count, else the whole body. `template` holds the hashes of
-    subtrees to delete."""
+    subtrees to delete; a declared article that would lose all its text keeps it."""
     root = parse(html)
-    hashes = digests(root) if template else {}
     left_out, only_main = furniture(root)
+    hashes = digests(root) if template else {}
+    shared = {key for key, digest in hashes.items() if digest in template}
+    text = _text(root, left_out | shared, only_main)
+    return text if text or not (only_main and shared) else _text(root, left_out, only_main)
+
+
+def _text(root: Node, left_out: set[int], only_main: bool) -> str:
     blocks: list[list[str]] = [[]]
     stack: list = [(root, not only_main)]
     while stack:
@@ -205,7 +216,7 @@ def main_text(html: str, template: frozenset | set = frozenset()) -> str:
                 blocks[-1].append(node)
         elif node.tag == "br":
             blocks[-1].append(" ")
-        elif id(node) not in left_out and hashes.get(id(node)) not in template:
+        elif id(node) not in left_out:
             counts = counts or node.tag in MAIN
             edge = [(None, counts)] if node.tag in BLOCKS else []
             stack += [*edge, *((c, counts) for c in reversed(node.children)), *edge]
@@ -216,35 +227,41 @@ def _shown(root: Node) -> set[int]:
     """The elements that the markup itself doesn't rule out."""
     left_out, _ = furniture(root)
     shown = {id(None)}
-    for node, _ in walk(root):
+    for node, *_ in walk(root):
         if id(node.parent) in shown and id(node) not in left_out:
             shown.add(id(node))
     return shown
 
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(host, subtree, page): every subtree that the markup itself doesn't rule out, once a page."""
+    """(host, subtree, inside, page): every subtree that the markup itself doesn't rule out, once a
+    page, and whether it lies within the article; there only boxes."""
     for batch in batches:
-        rows: dict[str, list] = {"host": [], "subtree": [], "page": []}
+        rows: dict[str, list] = {"host": [], "subtree": [], "inside": [], "page": []}
         for host, html, page in zip(*(batch.column(c).to_pylist() for c in ("host", "html", "page")), strict=True):
             root = parse(html)
             hashes, shown = digests(root), _shown(root)
-            own = {hashes[id(n)] for n, inside in walk(root) if not inside and n.children and n.tag not in ("", "html", "body") and id(n) in shown}
-            for column, values in (("host", [host] * len(own)), ("subtree", own), ("page", [page] * len(own))):
-                rows[column] += values
-        yield pa.RecordBatch.from_arrays([pa.array(rows["host"], pa.string()), pa.array(rows["subtree"], pa.int64()), pa.array(rows["page"], pa.int64())], names=list(rows))
+            own = {(hashes[id(n)], inside) for n, inside, holds in walk(root)
+                   if not holds and n.children and id(n) in shown and (n.tag in BOXES if inside else n.tag not in ("", "html", "body"))}
+            for subtree, inside in own:
+                for column, value in zip(rows, (host, subtree, inside, page), strict=True):
+                    rows[column].append(value)
+        kinds = pa.string(), pa.int64(), pa.bool_(), pa.int64()
+        yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(rows.values(), kinds, strict=True)], names=list(rows))
 
 
-def site_templates(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE) -> DataFrame:
+def site_templates(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE, article_share: float = ARTICLE_SHARE) -> DataFrame:
     """(host, subtree) for every subtree on at least `least_pages` different pages of a host and
-    `least_share` of them. `pages` has host and html. Copies of one page count once."""
+    `least_share` of them, or `article_share` if it lies within the article. `pages` has host and
+    html. Copies of one page count once."""
     known = pages.where("host is not null and html is not null").withColumn("page", F.xxhash64("html"))
-    seen = known.mapInArrow(_subtrees, "host string, subtree long, page long").distinct()
+    seen = known.mapInArrow(_subtrees, "host string, subtree long, inside boolean, page long").distinct()
     seen = tables.stored(seen, "page-subtrees")
-    sizes = seen.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("n_pages"))
+    sizes = known.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("n_pages"))
+    share = F.when(F.col("inside"), article_share).otherwise(least_share)
     return (
-        seen.groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages)
-        .join(sizes, "host").where(F.col("n") >= least_share * F.col("n_pages")).select("host", "subtree")
+        seen.groupBy("host", "subtree", "inside").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages)
+        .join(sizes, "host").where(F.col("n") >= share * F.col("n_pages")).select("host", "subtree")
     )
 
 

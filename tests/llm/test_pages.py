@@ -40,3 +40,12 @@ def test_site_templates_go_but_shared_articles_stay(spark):
     assert all(texts[i] == f"Own text {i}" and texts[100 + i] == f"No {i}\nSaid on every page." and texts[200 + i] == "One page, many copies" for i in range(30))
     assert (texts[300], texts[301], texts[302]) == ("Welcome back", "", "")
     assert extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_boxes_on_most_pages_of_a_host_leave_the_article(spark):
+    box = "<div class='x1'><p>Written by people who care.</p></div>"
+    rows = [(i, f"http://a.example/{i}", f"<main><p>No {i}</p>{box}<div>Own box {i}</div>{'<div>Quoted by some</div>' if i % 3 == 0 else ''}</main>") for i in range(30)]
+    rows += [(100 + i, f"http://b.example/{i}", f"<nav>{i}</nav><article><div>One story, many addresses</div></article>") for i in range(30)]
+    texts = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(texts[i] == f"No {i}\nOwn box {i}" + "\nQuoted by some" * (i % 3 == 0) for i in range(30))
+    assert all(texts[100 + i] == "One story, many addresses" for i in range(30))
