@@ -5,6 +5,9 @@ item, all within 2k + 1 neighbouring diagonals of the text-by-item grid. Shared
 in bands of diagonals that overlap, so that any such run of diagonals lies within one band; only
 bands that reach the bound are aligned, and only within the band. Letter case and white space don't
 count.
+
+Texts often quote only part of an item. So every longer item is also searched for in parts of a fixed
+length that overlap, each with a bound and an alignment of its own.
 """
 
 from __future__ import annotations
@@ -24,16 +27,25 @@ Q = 10
 EDITS = 0.06
 BLOCK_BYTES = 8_000_000
 FILTER_BITS = 22
+#: Bytes of a part, some 17 words, and from one part's beginning to the next.
+PART, STEP = 100, 25
 
 
 @dataclass
 class Items:
     """Benchmark items with an index of their q-grams: the grams sorted, and for each the places
-    (item, position) where it stands, from `first[g]` to `first[g + 1]`."""
+    (item, position) where it stands, from `first[g]` to `first[g + 1]`. Units are what is searched
+    for: all whole items, then their parts; `parts` and `first_part` say how many an item has and
+    where they begin."""
 
     ids: list
     texts: list[np.ndarray]
+    owner: np.ndarray
+    begin: np.ndarray
+    size: np.ndarray
     edits: np.ndarray
+    parts: np.ndarray
+    first_part: np.ndarray
     grams: np.ndarray
     first: np.ndarray
     item: np.ndarray
@@ -53,10 +65,26 @@ class Items:
         grams, first = np.unique(hashes[order], return_index=True)
         maybe = np.zeros(1 << FILTER_BITS, bool)
         maybe[grams >> np.uint64(64 - FILTER_BITS)] = True
-        return cls(ids, [data[at[i] : at[i + 1]] for i in range(len(size))], np.floor(share * size).astype(np.int64), grams, np.append(first, len(order)), item[order], position[order], maybe)
+        parts = np.where(size > PART, (size - PART) // STEP + 1, 0)
+        first_part = len(size) + np.cumsum(parts) - parts
+        owner = np.concatenate([np.arange(len(size)), np.repeat(np.arange(len(size)), parts)])
+        begin = np.concatenate([np.zeros(len(size), np.int64), (np.arange(len(size), len(owner)) - np.repeat(first_part, parts)) * STEP])
+        sizes = np.concatenate([size, np.full(len(owner) - len(size), PART)])
+        edits = np.floor(share * sizes).astype(np.int64)
+        return cls(ids, [data[at[i] : at[i + 1]] for i in range(len(size))], owner, begin, sizes, edits, parts, first_part, grams, np.append(first, len(order)), item[order], position[order], maybe)
 
     def least(self) -> np.ndarray:
-        return np.array([len(t) for t in self.texts]) - Q + 1 - self.edits * Q
+        return self.size - Q + 1 - self.edits * Q
+
+    def units(self, item: np.ndarray, position: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All units that hold the q-gram at each (item, position), and the place in `item` of each."""
+        units, places = [item], [np.arange(len(item))]
+        for k in range(-(-PART // STEP)):
+            part = position // STEP - k
+            inside = np.flatnonzero((part >= 0) & (part < self.parts[item]) & (position + Q <= part * STEP + PART))
+            units.append(self.first_part[item[inside]] + part[inside])
+            places.append(inside)
+        return np.concatenate(units), np.concatenate(places)
 
 
 def align(item: np.ndarray, text: np.ndarray, low: int, high: int) -> tuple[int, int]:
@@ -80,8 +108,9 @@ def align(item: np.ndarray, text: np.ndarray, low: int, high: int) -> tuple[int,
 
 
 def _leaks(items: Items, data: np.ndarray, at: np.ndarray) -> dict[int, dict[int, tuple[int, str]]]:
-    """For each text with leaks: for each item its fewest edits and the passage."""
-    found: dict[int, dict[int, tuple[int, str]]] = {}
+    """For each text with leaks: for each item its fewest edits and the passage, of the whole item if
+    the text holds it, else of a part."""
+    found: dict[int, dict[int, tuple[bool, int, str]]] = {}
     hashes = gram_hashes(data, Q)
     place = np.flatnonzero(items.maybe[hashes >> np.uint64(64 - FILTER_BITS)])
     if not len(place) or not len(items.grams):
@@ -93,31 +122,37 @@ def _leaks(items: Items, data: np.ndarray, at: np.ndarray) -> dict[int, dict[int
     n = items.first[gram + 1] - items.first[gram]
     hit = np.repeat(np.arange(len(place)), n)
     entry = np.arange(len(hit)) - np.repeat(np.cumsum(n) - n, n) + items.first[gram[hit]]
-    item = items.item[entry]
-    width = 2 * items.edits[item] + 1
-    band = (place[hit] - at[text[hit]] - items.position[entry]) // width
-    keys = np.stack([np.tile(text[hit], 2), np.tile(item, 2), np.concatenate([band, band - 1])])
-    shift = keys[2].min(initial=0)
-    packed = (keys[0] * len(items.texts) + keys[1]) * (1 << 32) + keys[2] - shift
-    bands, counts = np.unique(packed, return_counts=True)
+    unit, chosen = items.units(items.item[entry], items.position[entry])
+    hit, entry = hit[chosen], entry[chosen]
+    width = 2 * items.edits[unit] + 1
+    band = (place[hit] - at[text[hit]] - items.position[entry] + items.begin[unit]) // width
+    pairs, pair = np.unique(text[hit] * len(items.owner) + unit, return_inverse=True)
+    both = np.concatenate([band, band - 1])
+    shift = both.min(initial=0)
+    bands, counts = np.unique(np.tile(pair, 2) * (1 << 32) + both - shift, return_counts=True)
     least = items.least()
-    for key in bands[counts >= least[(bands >> 32) % len(items.texts)]]:
-        (t, i), b = divmod(int(key >> 32), len(items.texts)), int(key & 0xFFFFFFFF) + int(shift)
-        if found.get(t, {}).get(i, (1,))[0] == 0:
+    for key in bands[counts >= least[pairs[bands >> 32] % len(items.owner)]]:
+        (t, u), b = divmod(int(pairs[key >> 32]), len(items.owner)), int(key & 0xFFFFFFFF) + int(shift)
+        i, begin, size, most = (int(x[u]) for x in (items.owner, items.begin, items.size, items.edits))
+        is_part = u >= len(items.texts)
+        best = found.get(t, {}).get(i, (True, 1 << 20, ""))[:2]
+        if best <= (is_part, 0):
             continue
-        w = 2 * int(items.edits[i]) + 1
+        w = 2 * most + 1
         own = data[at[t] : at[t + 1]]
-        edits, end = align(items.texts[i], own, b * w, (b + 2) * w)
-        if edits <= items.edits[i] and edits < found.get(t, {}).get(i, (1 << 20, ""))[0]:
-            passage = own[max(0, end - len(items.texts[i])) : end].tobytes().decode("utf-8", "replace")
-            found.setdefault(t, {})[i] = edits, passage
-    return found
+        edits, end = align(items.texts[i][begin : begin + size], own, b * w, (b + 2) * w)
+        if edits <= most and (is_part, edits) < best:
+            passage = own[max(0, end - size) : end].tobytes().decode("utf-8", "replace")
+            found.setdefault(t, {})[i] = is_part, edits, passage
+    return {t: {i: x[1:] for i, x in own.items()} for t, own in found.items()}
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_id_col: str = "item_id",
                item_text_col: str = "text", edits: float = EDITS) -> DataFrame:
     """`docs` with leaks: for every benchmark item that stands in the text, its id, the edits it
-    needs and the passage, lower-cased, with single spaces and as long as the item.
+    needs and the passage, lower-cased, with single spaces and as long as the item. Where only part
+    of a longer item stands there, edits and passage are those of its best part of PART bytes; any
+    quote of PART + STEP bytes holds a whole part.
 
     `edits` is the share of an item's bytes that may differ; the q-gram bound is positive up to 0.09.
     Items are searched for in blocks of a few megabytes, each of them in every whole text. Null and

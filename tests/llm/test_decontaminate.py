@@ -28,6 +28,17 @@ def test_passages_are_found_with_edits_case_and_white_space(spark):
     assert found[2][0].edits == 0 and found[2][0].passage == ITEM and max(found[10 + k][0].edits for k in range(20)) <= 6
 
 
+def test_a_quoted_part_of_a_long_item_is_found(spark):
+    draw = random.Random(2)
+    long = " ".join("".join(draw.choices("abcdefghij", k=6)) for _ in range(120))
+    filler = "some other words that mean nothing here " * 20
+    quotes = [long[:420], long[420:], long[301:430], edited(long[200:500], 6, 1), long[100:160], long]
+    docs = spark.createDataFrame([(i, filler + q + filler) for i, q in enumerate(quotes)], "doc_id long, text string")
+    found = {r.doc_id: r.leaks for r in find_leaks(docs, spark.createDataFrame([(7, long)], "item_id long, text string")).collect()}
+    assert {i: [p.item_id for p in x] for i, x in found.items()} == {0: [7], 1: [7], 2: [7], 3: [7], 4: [], 5: [7]}
+    assert found[5][0].passage == long and found[0][0].edits == 0 and found[0][0].passage in long
+
+
 def test_no_rows_and_no_items(spark):
     assert leaks(spark, []).count() == 0
     docs = spark.createDataFrame([(1, ITEM)], "doc_id long, text string")
