@@ -4,7 +4,8 @@ A rotation is learnt that brings the vectors' coordinates close to balanced sign
 vector's code (Gong and Lazebnik, "Iterative Quantization"). Several tables are each keyed by some
 of the bits, and vectors that share a key in any table are compared in full precision. The number of
 tables follows from how often vectors at the threshold agree in a key, measured on the model's own
-sample, so that less than one in two thousand of them is missed.
+sample, so that less than one in two thousand of them is missed. Where the most tables allowed don't
+suffice, keys get shorter until they do.
 
 Equal vectors are one class with a count. Large buckets are split into blocks that are compared in
 pairs, and a link counts only in the first table that shows it, so nothing is listed pair by pair.
@@ -67,18 +68,20 @@ def learn_codes(vectors: np.ndarray, largest: int, similarity: float = SIMILARIT
     centre, rotation = learn_rotation(vectors, seed=seed)
     width = min(size, 48, max(4, math.ceil(math.log2(max(2, largest) / BUCKET))))
     draw = np.random.default_rng(seed)
-    codes = Codes(centre, rotation, np.stack([draw.permutation(size)[:width] for _ in range(MAX_TABLES)]))
+    orders = np.stack([draw.permutation(size) for _ in range(MAX_TABLES)])
     noise = draw.standard_normal(vectors.shape)
     noise -= (noise * vectors).sum(axis=1, keepdims=True) * vectors
     noise /= np.maximum(np.linalg.norm(noise, axis=1, keepdims=True), 1e-12)
     partners = similarity * vectors + math.sqrt(1 - similarity**2) * noise
-    missed = np.ones(len(vectors), bool)
-    for first in range(0, MAX_TABLES, 8):
-        some = Codes(centre, rotation, codes.tables[first : first + 8])
-        missed &= ~(some.keys(vectors) == some.keys(partners)).any(axis=1)
-        if missed.mean() <= MISSED / 2:
-            break
-    return Codes(centre, rotation, codes.tables[: first + 8])
+    agree = ((vectors - centre) @ rotation >= 0) == ((partners - centre) @ rotation >= 0)
+    for bits in range(width, 0, -1):
+        missed = np.ones(len(vectors), bool)
+        for first in range(0, MAX_TABLES, 8):
+            for table in orders[first : first + 8, :bits]:
+                missed[missed] = ~agree[np.ix_(missed, table)].all(axis=1)
+            if missed.mean() <= MISSED / 2:
+                return Codes(centre, rotation, orders[: first + 8, :bits])
+    return Codes(centre, rotation, orders[:1, :0])
 
 
 def _unit(vectors: list, size: int | None) -> tuple[np.ndarray, np.ndarray]:

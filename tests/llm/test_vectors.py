@@ -1,6 +1,6 @@
 import numpy as np
 
-from feedlab.llm.vectors import learn_rotation, near_vectors
+from feedlab.llm.vectors import learn_codes, learn_rotation, near_vectors
 
 SCHEMA = "vec_id long, embedding array<double>, label int, keys string"
 
@@ -25,6 +25,22 @@ def test_links_match_brute_force(spark):
         assert found[i].kept == (found[i].component_id == i) and labels[found[i].component_id] == labels[i]
 
 
+def test_keys_keep_their_recall_in_the_largest_groups():
+    draw = np.random.default_rng(5)
+    common = draw.standard_normal(64)
+
+    def unit(x):
+        return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+    vectors = unit(unit(draw.standard_normal((12_000, 64))) * 0.65 + common / np.linalg.norm(common))
+    codes = learn_codes(vectors[:6000], 100_000_000)
+    some = vectors[6000:]
+    noise = draw.standard_normal(some.shape)
+    noise = unit(noise - (noise * some).sum(axis=1, keepdims=True) * some)
+    partners = 0.93 * some + np.sqrt(1 - 0.93**2) * noise
+    assert (codes.keys(some) == codes.keys(partners)).any(axis=1).mean() >= 0.998
+
+
 def test_no_rows(spark):
     assert near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
 
