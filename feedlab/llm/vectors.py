@@ -135,48 +135,59 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     kept (whether that is its own id).
 
     Vectors that are null, empty, zero or hold null or non-finite numbers are linked with nothing,
-    as are those without a label, without an id, or of another length than most. Repeated rows are
-    linked with each other. Other columns are ignored.
+    as are those without a label or without an id. Only vectors of the same length are compared.
+    Repeated rows are linked with each other. Other columns are ignored.
     """
     source = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("string").alias("label"), F.col(vector_col).cast("array<double>").alias("vector"))
     usable = source.where("id is not null and label is not null and size(vector) > 0")
-    common = usable.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    size = common["size"] if common else 1
-    largest = usable.groupBy("label").count().agg(F.max("count")).first()[0] or 1
-    share = min(1.0, SAMPLE / max(1, common["count"] if common else 1))
-    rows = usable.where(F.size("vector") == size).where(F.pmod(F.xxhash64("id"), F.lit(1_000_003)) < 1_000_003 * share).select("vector").limit(2 * SAMPLE).collect()
-    sample, _ = _unit([r["vector"] for r in rows], size)
-    codes = learn_codes(sample if len(sample) else np.eye(size), largest, similarity)
+    groups = usable.groupBy(F.size("vector").alias("length"), "label").count().groupBy("length").agg(F.sum("count").alias("n"), F.max("count").alias("largest"))
+    codes = {}
+    for length, n, largest in groups.where("largest > 1").collect():
+        if largest <= BUCKET:  # one bucket holds a whole group
+            codes[length] = Codes(np.zeros(length), np.zeros((length, 0)), np.zeros((1, 0), np.int64))
+            continue
+        share = min(1.0, SAMPLE / n)
+        rows = usable.where(F.size("vector") == length).where(F.pmod(F.xxhash64("id"), F.lit(1_000_003)) < 1_000_003 * share).select("vector").limit(2 * SAMPLE).collect()
+        sample, _ = _unit([r["vector"] for r in rows], length)
+        codes[length] = learn_codes(sample if len(sample) else np.eye(length), largest, similarity)
     shared = vectors.sparkSession.sparkContext.broadcast(codes)
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            unit, places = _unit(batch.column("vector").to_pylist(), size)
+            found = batch.column("vector").to_pylist()
+            lengths = np.array([len(v or ()) for v in found])
             out: dict[str, list] = {c: [None] * batch.num_rows for c in ("set_key", "unit", "keys")}
-            for i, x, keys in zip(places, unit, shared.value.keys(unit) if len(unit) else [], strict=True):
-                out["unit"][i], out["keys"][i] = x.tobytes(), keys
-                out["set_key"][i] = hashlib.blake2b(out["unit"][i], digest_size=16).digest()
+            for length in shared.value.keys() & set(lengths.tolist()):
+                rows = np.flatnonzero(lengths == length)
+                unit, places = _unit([found[i] for i in rows], length)
+                for i, x, keys in zip(rows[places], unit, shared.value[length].keys(unit) if len(unit) else [], strict=True):
+                    out["unit"][i], out["keys"][i] = x.tobytes(), keys
+                    out["set_key"][i] = hashlib.blake2b(out["unit"][i], digest_size=16).digest()
             made = [pa.array(out["set_key"], pa.binary()), pa.array(out["unit"], pa.binary()), pa.array(out["keys"], pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label"), *made], names=["id", "label", *out])
 
     coded = tables.stored(source.mapInArrow(code, "id long, label string, set_key binary, unit binary, keys array<long>"), "vector-codes")
     classes = tables.stored(
         coded.where("id is not null and label is not null and set_key is not null").groupBy("label", "set_key")
-        .agg(F.min("id").alias("class_id"), F.count("*").alias("n"), F.first("unit").alias("unit"), F.first("keys").alias("keys")),
+        .agg(F.min("id").alias("first_id"), F.count("*").alias("n"), F.first("unit").alias("unit"), F.first("keys").alias("keys"))
+        .withColumn("class_id", F.xxhash64("label", "set_key")).withColumn("length", F.octet_length("unit")),
         "vector-classes",
     )
-    buckets = classes.select("label", "class_id", F.posexplode("keys").alias("table", "key"))
-    sizes = buckets.groupBy("label", "table", "key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("size")).where("size > 1").drop("size")
-    placed = buckets.join(sizes, ["label", "table", "key"]).withColumn("block", F.pmod(F.xxhash64("class_id"), F.col("blocks")).cast("int"))
+    buckets = classes.select("label", "length", "class_id", F.posexplode("keys").alias("table", "key"))
+    sizes = buckets.groupBy("label", "length", "table", "key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("size")).where("size > 1").drop("size")
+    placed = buckets.join(sizes, ["label", "length", "table", "key"]).withColumn("block", F.pmod(F.xxhash64("class_id"), F.col("blocks")).cast("int"))
     pairs = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "label", "table", "key", "class_id", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
+        "label", "length", "table", "key", "class_id", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
     found = pairs.join(classes.select("label", "class_id", "n", "unit", "keys"), ["label", "class_id"])
     links = tables.stored(
-        found.groupBy("label", "table", "key", "first", "second").applyInArrow(lambda g: _links(g, similarity), "class_id long, n_links long, root long"), "vector-links")
+        found.groupBy("label", "length", "table", "key", "first", "second").applyInArrow(lambda g: _links(g, similarity), "class_id long, n_links long, root long"), "vector-links")
     counts = links.groupBy("class_id").agg(F.sum("n_links").alias("n_links"))
     parts = connected_components(links.where("class_id <> root"), "class_id", "root").toDF("class_id", "component")
-    known = classes.select("label", "set_key", "class_id", "n").join(counts, "class_id", "left").join(parts, "class_id", "left").select(
-        "label", "set_key", (F.coalesce("n_links", F.lit(0)) + F.col("n") - 1).alias("n_links"), F.coalesce("component", "class_id").alias("component"))
+    # classes have numbers of their own, since an id may stand for several vectors
+    placed = classes.select("label", "set_key", "class_id", "first_id", "n").join(parts, "class_id", "left").withColumn("component", F.coalesce("component", "class_id"))
+    lowest = placed.groupBy("component").agg(F.min("first_id").alias("lowest"))
+    known = placed.join(counts, "class_id", "left").join(lowest, "component").select(
+        "label", "set_key", (F.coalesce("n_links", F.lit(0)) + F.col("n") - 1).alias("n_links"), F.col("lowest").alias("component"))
     return (
         coded.select("id", "label", "set_key").join(known, ["label", "set_key"], "left")
         .select(F.col("id").alias(id_col), F.when(F.col("id").isNull(), 0).otherwise(F.coalesce("n_links", F.lit(0))).cast("long").alias("n_links"),

@@ -41,6 +41,15 @@ def test_keys_keep_their_recall_in_the_largest_groups():
     assert (codes.keys(some) == codes.keys(partners)).any(axis=1).mean() >= 0.998
 
 
+def test_each_length_is_compared_with_its_own(spark):
+    draw = np.random.default_rng(6)
+    rows = [(i, draw.standard_normal(32).tolist(), 0, "x") for i in range(200)]
+    rows += [(i, draw.standard_normal(size).tolist(), 0, "x") for size, ids in ((16, range(100, 200)), (8, range(300, 310))) for i in ids]
+    rows += [(1000 + k, v, 0, "x") for k, (_, v, *_) in enumerate(rows[200:])]
+    found = {r.vec_id: r for r in near_vectors(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(found[1000 + k].n_links >= 1 and found[1000 + k].component_id <= i for k, (i, *_) in enumerate(rows[200:310]))
+
+
 def test_no_rows(spark):
     assert near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
 
