@@ -143,7 +143,7 @@ def _decay(scores: np.ndarray, rates: np.ndarray, cost: float) -> float:
     return low
 
 
-def _fit_curve(evidence: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
+def fit_curve(evidence: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
     """Intercept and slope of a slightly regularised logistic curve, by Newton's method. A step is
     halved until it lowers the loss, so the fit also settles where evidence parts the labels."""
     x = np.stack([np.ones_like(evidence), evidence], axis=1)
@@ -199,7 +199,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     seen = (
         find_passages(source.where(kept_back), model, "text").groupBy(F.round("evidence", 1).alias("evidence"), "toxic").count().toPandas()
     )
-    model.intercept, model.slope = _fit_curve(*(seen[c].to_numpy(float) for c in ("evidence", "toxic", "count"))) if len(seen) else (-5.0, 1.0)
+    model.intercept, model.slope = fit_curve(*(seen[c].to_numpy(float) for c in ("evidence", "toxic", "count"))) if len(seen) else (-5.0, 1.0)
     return model
 
 

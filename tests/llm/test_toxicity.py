@@ -4,7 +4,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from feedlab.llm.toxicity import _fit_curve, find_passages, maximal_segments, train
+from feedlab.llm.toxicity import fit_curve, find_passages, maximal_segments, train
 
 
 def test_new_texts_are_told_apart(spark):
@@ -55,10 +55,10 @@ def test_segments_are_the_maximal_ones(scores):
 
 def test_curve_parts_clear_labels_whatever_their_number():
     for n in (5, 30, 2_000, 5_000_000):
-        intercept, slope = _fit_curve(np.array([0.0, 0.3, 4.0, 8.1, 10.0]), np.array([0, 0, 0, 0, 1]), np.array([9.0 * n, 0.1 * n, 1, 1, n]))
+        intercept, slope = fit_curve(np.array([0.0, 0.3, 4.0, 8.1, 10.0]), np.array([0, 0, 0, 0, 1]), np.array([9.0 * n, 0.1 * n, 1, 1, n]))
         assert intercept < 0 < intercept + slope * 10
 
 
 def test_curve_bears_wrong_labels():
-    intercept, slope = _fit_curve(np.array([0.0, 0.0, 10.0, 10.0]), np.array([0, 1, 0, 1]), np.array([3000.0, 20, 3, 300]))
+    intercept, slope = fit_curve(np.array([0.0, 0.0, 10.0, 10.0]), np.array([0, 1, 0, 1]), np.array([3000.0, 20, 3, 300]))
     assert intercept < -4 and intercept + slope * 10 > 4
