@@ -29,7 +29,6 @@ COST = 0.1
 LEAST_FAMILIES = 4
 LEAST_LOG_ODDS = 3.0
 MAX_LABELS = 500_000
-MAX_FEATURES = 500_000
 PRIOR = 0.5
 CERTAIN = 10.0
 
@@ -47,7 +46,7 @@ class ToxicityModel:
 
     def token_scores(self, words: Words) -> np.ndarray:
         """Log-odds of each word by its longest known feature; 0 where none is known and for a word
-        that only repeats the one before it."""
+        that only repeats the one before it in its text."""
         out = np.zeros(len(words.starts))
         if len(self.features):
             for prefix in reversed(PREFIXES):
@@ -56,7 +55,9 @@ class ToxicityModel:
                 known = self.features[at] == hashes
                 out[known] = self.scores[at[known]]
             whole = words.hashes()
-            out[1:][whole[1:] == whole[:-1]] = 0
+            same = whole[1:] == whole[:-1]
+            same[words.at[(words.at > 0) & (words.at < len(whole))] - 1] = False
+            out[1:][same] = 0
         return out
 
     def evidence(self, segments: list[tuple[int, int, float]], n: int) -> float:
@@ -79,7 +80,8 @@ def feature_hashes(words: Words, prefix: int | None) -> np.ndarray:
 def maximal_segments(scores: np.ndarray, cost: float = COST) -> list[tuple[int, int, float]]:
     """All maximal scoring segments (first, last, score) of one text, where every token without a
     score costs `cost`. Each is a run of tokens whose every beginning and end has a positive sum."""
-    found: list[tuple[int, int, float, float]] = []
+    #: first and last token, the sums before and after them, and the last segment with a lower sum before
+    found: list[tuple[int, int, float, float, int]] = []
     total, previous = 0.0, -1
     for i in np.flatnonzero(scores):
         total -= cost * (i - previous - 1)
@@ -87,16 +89,18 @@ def maximal_segments(scores: np.ndarray, cost: float = COST) -> list[tuple[int,
         first, before, total = int(i), total, total + float(scores[i])
         if scores[i] < 0:
             continue
-        while True:
-            j = len(found) - 1
-            while j >= 0 and found[j][2] >= before:
-                j -= 1
-            if j < 0 or found[j][3] >= total:
+        j = len(found) - 1
+        while j >= 0:
+            if found[j][2] >= before:
+                j = found[j][4]
+            elif found[j][3] < total:
+                first, _, before, _, lower = found[j]
+                del found[j:]
+                j = lower
+            else:
                 break
-            first, before = found[j][0], found[j][2]
-            del found[j:]
-        found.append((first, int(i), before, total))
-    return [(first, last, high - low) for first, last, low, high in found]
+        found.append((first, int(i), before, total, j))
+    return [(first, last, high - low) for first, last, low, high, _ in found]
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,13 +170,12 @@ def fit_curve(evidence: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> tu
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          max_labels: int = MAX_LABELS, max_features: int = MAX_FEATURES) -> ToxicityModel:
+          max_labels: int = MAX_LABELS) -> ToxicityModel:
     """Learn from the rows of `docs` that `labels` (id, toxic 0 or 1) covers.
 
     A quarter of the labelled texts is kept back from the counts and sets the probability curve.
     Of more than `max_labels` labels an even share by a hash of the id is used, which bounds what is
-    broadcast; the model keeps its `max_features` strongest features. Without toxic labels every
-    text scores about 0.
+    broadcast and how many features there can be. Without toxic labels every text scores about 0.
     """
     known = labels.select(F.col(id_col).cast("long").alias("id"), F.col("toxic").cast("int").alias("toxic")).where("id is not null and toxic in (0, 1)").groupBy("id").agg(F.max("toxic").alias("toxic"))
     share = min(1.0, max_labels / max(1, known.count()))
@@ -189,7 +192,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     log_odds = F.log((F.col("t") + PRIOR) / (toxic + PRIOR * size + 1)) - F.log((F.col("n") + PRIOR) / (other + PRIOR * size + 1))
     strong = (
         counts.where(F.col("t") >= LEAST_FAMILIES).withColumn("score", log_odds).where(F.col("score") >= LEAST_LOG_ODDS)
-        .orderBy(F.desc("score"), "feature").limit(max_features).toPandas()
+        .orderBy(F.desc("score"), "feature").toPandas()
     )
     features = strong["feature"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(features)

@@ -1,10 +1,13 @@
 import random
+import time
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from feedlab.llm.toxicity import fit_curve, find_passages, maximal_segments, train
+from feedlab.llm.toxicity import ToxicityModel, feature_hashes, find_passages, fit_curve, maximal_segments, train
+from feedlab.llm.words import Words
 
 
 def test_new_texts_are_told_apart(spark):
@@ -62,3 +65,25 @@ def test_curve_parts_clear_labels_whatever_their_number():
 def test_curve_bears_wrong_labels():
     intercept, slope = fit_curve(np.array([0.0, 0.0, 10.0, 10.0]), np.array([0, 1, 0, 1]), np.array([3000.0, 20, 3, 300]))
     assert intercept < -4 and intercept + slope * 10 > 4
+
+
+def test_twice_the_hits_take_about_twice_the_time():
+    draw = np.random.default_rng(1)
+
+    def seconds(n):
+        scores = np.where(draw.random(n) < 0.5, draw.random(n), -draw.random(n))
+        start = time.process_time()
+        for some in (scores, np.where(np.arange(n) % 9, 0.0, 0.5)):
+            maximal_segments(some)
+        return time.process_time() - start
+
+    assert min(seconds(64_000) for _ in range(3)) < 8 * min(seconds(16_000) for _ in range(3))
+
+
+def test_scores_do_not_depend_on_the_texts_before():
+    hashes = feature_hashes(Words(pa.array(["zorgle"])), None)
+    model = ToxicityModel(hashes, np.array([4.0]))
+    for texts in (["zorgle", "zorgle", "a zorgle"], ["zorgle zorgle", None, "zorgle"]):
+        words = Words(pa.array(texts))
+        scores = np.split(model.token_scores(words), words.at[1:-1])
+        assert [s.sum() for s in scores] == [4.0 * (t is not None) for t in texts]
