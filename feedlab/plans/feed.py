@@ -201,12 +201,13 @@ def feed_distinct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_reconcile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Check that the accepted rows counted in the feed files add up to the rows of the merged table
-    that the cleansing job writes."""
-    merged = feed_cleansing_job(spark, tables_dir)
-    staged = staged_feed(spark, tables_dir)
-    per_file = staged.groupBy("file_name").agg(F.count_if(F.col("stage") == cleanse.ACCEPTED).alias("accepted"))
-    return sets.reconcile_counts(per_file, merged, "file_name", "accepted")
+    """Check that the accepted rows which the cleansing job counts in each feed file add up to the rows
+    of the merged table that it writes. The check has a folder of its own, so it replaces no earlier
+    output."""
+    folder = job_dir(spark, "feed_reconcile", fresh=True)
+    merged = run_feed_cleansing(spark, tables_dir, folder)
+    audit = spark.read.schema("file_name string, accepted long").json(f"{folder}/audit")
+    return sets.reconcile_counts(audit.where("file_name is not null"), merged, "file_name", "accepted")
 
 
 def issuer_network_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -296,12 +297,13 @@ def state_drift(rows: DataFrame) -> DataFrame:
     pairs = days.select("*", *[F.lag(c).over(before).alias(f"prev_{c}") for c in ("BusinessDate", "rows", "codes")]).where("prev_rows is not null")
     now, then = F.map_keys("codes"), F.map_keys("prev_codes")
     # shares are compared as whole numbers: each count times the other date's rows
-    moved = F.aggregate(F.array_union(now, then), F.lit(0).cast("long"), lambda total, c: total + F.abs(
-        F.coalesce(F.try_element_at("codes", c), F.lit(0)) * F.col("prev_rows") - F.coalesce(F.try_element_at("prev_codes", c), F.lit(0)) * F.col("rows")))
+    wide = lambda c: F.coalesce(c, F.lit(0)).cast("decimal(19,0)")
+    moved = F.aggregate(F.array_union(now, then), F.lit(0).cast("decimal(38,0)"), lambda total, c: (total + F.abs(
+        wide(F.try_element_at("codes", c)) * wide(F.col("prev_rows")) - wide(F.try_element_at("prev_codes", c)) * wide(F.col("rows")))).cast("decimal(38,0)"))
     return pairs.withColumn("moved", moved).where("moved > 0").select(
         "IssuerId", "BusinessDate", F.col("prev_BusinessDate").alias("prev_date"), "rows", "prev_rows",
         F.size(F.array_except(now, then)).cast("long").alias("codes_gained"), F.size(F.array_except(then, now)).cast("long").alias("codes_lost"),
-        (F.col("moved") / (2.0 * F.col("rows") * F.col("prev_rows"))).alias("moved_share"))
+        (F.col("moved").cast("double") / (2.0 * F.col("rows") * F.col("prev_rows"))).alias("moved_share"))
 
 
 def issuer_state_drift(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -241,3 +241,60 @@ def run_sales_reports(spark: SparkSession, tables_dir: str, out_dir: str) -> Dat
 def sales_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales per city, payment type and customer profession, and of cash sales in California."""
     return run_sales_reports(spark, tables_dir, job_dir(spark, "sales_report", tables_dir))
+
+
+# Products of one customer that are paired up in one task.
+BASKET_PART = 500
+
+
+def bought_together(txns: DataFrame) -> DataFrame:
+    """How many customers bought both products of a pair, and how much more often than chance (lift).
+
+    Repeat purchases count once. A customer with many products is split: each part of the products is
+    paired with all of them in a task of its own.
+    """
+    bought = txns.where("custid <> '' and product <> ''").select("custid", "product").distinct()
+    sizes = bought.groupBy("custid").agg(F.ceil(F.count(F.lit(1)) / BASKET_PART).alias("parts"))
+    checkpoint_dir(txns.sparkSession)
+    bought = bought.join(sizes, "custid").checkpoint()
+    one = bought.select("custid", F.pmod(F.xxhash64("product"), F.col("parts")).alias("part"), F.col("product").alias("product_a"))
+    other = bought.select("custid", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.col("product").alias("product_b"))
+    pairs = one.join(other, ["custid", "part"]).where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("customers"))
+    buyers = bought.groupBy("product").agg(F.count(F.lit(1)).alias("buyers"))
+    everyone = sizes.count()
+    for side in ("a", "b"):
+        pairs = pairs.join(joins.broadcast_if_small(buyers.select(F.col("product").alias(f"product_{side}"), F.col("buyers").alias(side))), f"product_{side}")
+    lift = F.col("customers").cast("double") * everyone / (F.col("a").cast("double") * F.col("b"))
+    return pairs.select("product_a", "product_b", "customers", lift.alias("lift"))
+
+
+def product_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that the same customers buy, with the number of customers and the lift."""
+    return bought_together(txns(spark, tables_dir))
+
+
+def stopped_customers(txns: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Customers by state and month, and the list of those without any later transaction.
+
+    The first result has state, month, active, stopped and stopped_share, without the last month of
+    all; the second custid, state and month. A customer's state in a month is that of the month's last
+    transaction.
+    """
+    day = F.try_to_date("txndate", "MM-dd-yyyy")
+    dated = txns.where("custid <> ''").select("custid", normalize_upper("state").alias("state"), F.when(F.col("txndate").rlike(r"^\d{2}-\d{2}-\d{4}$"), day).alias("day"), "txnid").where("day is not null")
+    months = dated.groupBy("custid", F.date_format("day", "yyyy-MM").alias("month")).agg(F.max(F.struct("day", "txnid", "state"))["state"].alias("state"))
+    checkpoint_dir(txns.sparkSession)
+    months = months.checkpoint()
+    last = months.agg(F.max("month")).first()[0]
+    ends = months.groupBy("custid").agg(F.max_by("state", "month").alias("state"), F.max("month").alias("month")).where(F.col("month") < F.lit(last))
+    active = months.where(F.col("month") < F.lit(last)).groupBy("state", "month").agg(F.count(F.lit(1)).alias("active"))
+    stopped = ends.groupBy("state", "month").agg(F.count(F.lit(1)).alias("stopped"))
+    report = active.join(stopped, ["state", "month"], "left").withColumn("stopped", F.coalesce("stopped", F.lit(0).cast("long")))
+    return report.select("state", "month", "active", "stopped", (F.col("stopped") / F.col("active")).alias("stopped_share")), ends.select("custid", "state", "month")
+
+
+def customer_churn_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers whose transactions stop, per state and month; writes the list of customers to call."""
+    report, calls = stopped_customers(txns(spark, tables_dir))
+    file_sinks.write_csv(calls, job_dir(spark, "customer_call_list", tables_dir))
+    return report

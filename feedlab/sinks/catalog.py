@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 
 def ensure_external_table(spark: SparkSession, db: str, table: str, columns: Sequence[tuple[str, str]],
                           location: str, sep: str = ",", db_location: str | None = None) -> str:
-    """Create the database and a delimited external table if absent; return its full name."""
+    """Create the database and a delimited external table if absent; return its full name.
+
+    A null is written as `<null>`, which keeps it apart from an empty text, and only a line feed ends a
+    row, so a carriage return may stand within a value."""
     db_clause = f" LOCATION '{db_location}'" if db_location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`{db_clause}")
     cols = ", ".join(f"`{n}` {t}" for n, t in columns)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS `{db}`.`{table}` ({cols}) USING csv "
-        f"OPTIONS (sep '{sep}', ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false') LOCATION '{location}'"
+        f"OPTIONS (sep '{sep}', nullValue '<null>', lineSep '\\n', ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false') LOCATION '{location}'"
     )
     return f"`{db}`.`{table}`"
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -31,7 +31,7 @@ RECORD_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
     T.StructField("kafka_partition", T.IntegerType()),
     T.StructField("kafka_offset", T.LongType()),
-    T.StructField("kafka_ts", T.TimestampType()),
+    T.StructField("kafka_ts", T.TimestampNTZType()),
     T.StructField("msg_key", T.StringType()),
     T.StructField("value", T.StringType()),
 ])
@@ -198,9 +198,63 @@ def run_batch_counts(records: DataFrame, stopwords: Callable[[], DataFrame], pat
         None if available_now else timeout_seconds)
 
 
+TOP_PER_HOUR = 20
+
+
+def hourly_words(records: DataFrame) -> DataFrame:
+    """Customer words (hour, chat) of a record stream; the hour is that of the record's broker time as
+    stored, written ``yyyy-MM-dd HH``."""
+    stamped = records.withColumn("hour", F.date_format("kafka_ts", "yyyy-MM-dd HH"))
+    return customer_words(parse_messages(stamped, keep=("hour",)), keep=("hour",)).select("hour", "chat")
+
+
+class HourlyKeywords:
+    """The most frequent words of every hour, kept from a stream without an end to lateness.
+
+    Each micro-batch stores its counts by hour under its batch id and then ranks the hours that it
+    touched anew, over all batches. A replayed batch replaces its own counts, so nothing is counted
+    twice, and no state grows with the stream: an hour's counts are read again only when a record of
+    that hour arrives.
+    """
+
+    COUNTS = "chat string, n long, batch_id long, hour string"
+    TOP = "rank int, chat string, chatcount long, hour string"
+
+    def __init__(self, path: str, k: int = TOP_PER_HOUR):
+        self.path, self.k = path.rstrip("/"), k
+
+    def add(self, words: DataFrame, batch_id: int) -> None:
+        spark = words.sparkSession
+        own = f"{self.path}/counts/batch_id={int(batch_id)}"
+        counted = words.groupBy("hour", "chat").agg(F.count(F.lit(1)).alias("n"))
+        counted.write.mode("overwrite").partitionBy("hour").parquet(own)
+        hours = [r.hour for r in spark.read.schema("chat string, n long, hour string").parquet(own).select("hour").distinct().collect()]
+        if not hours:
+            return
+        counts = spark.read.schema(self.COUNTS).parquet(f"{self.path}/counts").where(F.col("hour").isin(hours))
+        totals = counts.groupBy("hour", "chat").agg(F.sum("n").alias("chatcount"))
+        order = Window.partitionBy("hour").orderBy(F.desc("chatcount"), "chat")
+        top = totals.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= self.k)
+        top.select("rank", "chat", "chatcount", "hour").write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy("hour").parquet(f"{self.path}/top")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(self.TOP).parquet(f"{self.path}/top").select("hour", "rank", "chat", "chatcount")
+
+
+def run_hourly_keywords(records: DataFrame, stopwords: Callable[[], DataFrame], store: HourlyKeywords, checkpoint: str,
+                        available_now: bool = False, timeout_seconds: float | None = WAIT_SECONDS) -> None:
+    """Stream records and keep the most frequent non-stopword customer words of every hour."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        store.add(drop_stopwords(batch, stopwords(), keep=False), batch_id)
+
+    run(start(hourly_words(records), handle, checkpoint, available_now), None if available_now else timeout_seconds)
+
+
 def keyword_counts_stream(records: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Cumulative count per non-stopword customer word, as a streaming aggregate. The
-    stopwords are a static side, re-read by every micro-batch."""
+    stopwords are fixed when the stream starts: words already counted could not be taken back."""
     words = drop_stopwords(stream_words(records), stopwords, keep=False)
     return words.groupBy("chat").agg(F.count(F.lit(1)).alias("chatcount"))
 

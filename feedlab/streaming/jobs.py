@@ -41,6 +41,17 @@ def chat_batch_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("batch_id", "chat", "n")
 
 
+def chat_hourly_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty most frequent customer keywords of every hour of the chat stream, late records
+    included."""
+    folder = job_dir(spark, "chat_hourly_keywords", fresh=True)
+    spark.createDataFrame([], chat.HourlyKeywords.TOP).write.parquet(f"{folder}/store/top")
+    store = chat.HourlyKeywords(f"{folder}/store")
+    chat.run_hourly_keywords(_records(spark, tables_dir), lambda: stop_list(spark, tables_dir), store,
+                             f"{folder}/checkpoint", available_now=True)
+    return store.read(spark)
+
+
 def keyword_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cumulative keyword counts of the chat stream, kept in a keyed index; returns the index."""
     folder = job_dir(spark, "keyword_counts_stream", fresh=True)
