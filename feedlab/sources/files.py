@@ -17,8 +17,9 @@ def read_text_lines(spark: SparkSession, paths: str | Sequence[str], min_partiti
     ``line_no`` orders the lines of a file: the start offset of the file block holding a line,
     then the line's place in its partition. That order holds when a large file is split
     across many tasks. With ``min_partitions`` the files are read in at least that many tasks.
+    Only a line feed ends a line; a carriage return before it stays in the value.
     """
-    raw = spark.read.text(list(paths) if not isinstance(paths, str) else paths)
+    raw = spark.read.text(list(paths) if not isinstance(paths, str) else paths, lineSep="\n")
     lines = raw.select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_path").alias("file_name"),

@@ -113,7 +113,7 @@ def first_content_lines(lines: DataFrame, text: str = "value") -> DataFrame:
 
 def parse_csv_lines(lines: DataFrame, schema: T.StructType, header: bool = False,
                     drop_malformed: bool = False, options: dict | None = None,
-                    keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
+                    keep: tuple[str, ...] = ("line_id",), mark_malformed: str | None = None) -> DataFrame:
     """Parse each line as one CSV record with Spark's CSV parser, the way ``spark.read.csv``
     reads a file line by line.
 
@@ -121,6 +121,7 @@ def parse_csv_lines(lines: DataFrame, schema: T.StructType, header: bool = False
     are skipped; with ``header`` each file's first non-blank line is skipped. With
     ``drop_malformed`` a record whose field count differs from the schema or whose field
     fails its type is dropped; otherwise missing fields are null and extra fields ignored.
+    With ``mark_malformed`` such records stay and that column tells which they are.
     Columns in ``keep`` are carried over from the line table.
     """
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -132,8 +133,9 @@ def parse_csv_lines(lines: DataFrame, schema: T.StructType, header: bool = False
         text = text.join(heads, ["file_name", "line_no"], "left_anti")
     opts = {"mode": "PERMISSIVE", "dateFormat": "yyyy-MM-dd", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
     opts.update(options or {})
-    parse_ddl = ddl + (f", `{CORRUPT_COLUMN}` string" if drop_malformed else "")
+    parse_ddl = ddl + (f", `{CORRUPT_COLUMN}` string" if drop_malformed or mark_malformed else "")
     parsed = evaluate_once(text.select(*keep, "__text"), {"__rec": F.from_csv(F.col("__text"), parse_ddl, opts)})
     if drop_malformed:
         parsed = parsed.filter(F.col(f"__rec.{CORRUPT_COLUMN}").isNull())
-    return parsed.select(*keep, *[F.col(f"__rec.`{n}`").alias(n) for n in names])
+    marks = [F.col(f"__rec.{CORRUPT_COLUMN}").isNotNull().alias(mark_malformed)] if mark_malformed else []
+    return parsed.select(*keep, *marks, *[F.col(f"__rec.`{n}`").alias(n) for n in names])

@@ -6,12 +6,13 @@ import os
 import duckdb
 import pytest
 
-from feedlab.plans import chat, employees, exams, feed, insurance, keywords, party, sales
+from feedlab.plans import chat, customers, employees, exams, feed, feed_files, insurance, keywords, networks, party, sales
 from feedlab.plans.sql import reference_sql
 from feedlab.streaming import jobs as stream_jobs
 from tests.compare import as_bag
 
-MODULES = [feed, insurance, party, sales, chat, keywords, employees, exams, stream_jobs]
+MODULES = [feed, insurance, party, sales, chat, keywords, employees, exams, stream_jobs,
+           customers, feed_files, networks]
 SQL = reference_sql()
 
 
