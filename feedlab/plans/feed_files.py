@@ -47,7 +47,8 @@ def load_feed_files(spark: SparkSession, folder: str, store: str) -> DataFrame:
     past = ledger.agg(F.max("run"), F.max("load_no"), F.max("merged_rows")).first() if ledger is not None else (None, 0, 0)
     run = 0 if past[0] is None else past[0] + 1
     known = {r.file_name for r in ledger.select("file_name").collect()} if ledger is not None else set()
-    paths = {p: re.search(NAME, unquote(p))[1] for p in spark.read.option("recursiveFileLookup", "true").text(folder).inputFiles()}
+    found = map(unquote, spark.read.option("recursiveFileLookup", "true").text(folder).inputFiles())
+    paths = {p: re.search(NAME, p)[1] for p in found}
     names = sorted(set(paths.values()) - known)
     if names:
         order = spark.createDataFrame([(n, i) for i, n in enumerate(names, past[1] + 1)], "file_name string, load_no int")

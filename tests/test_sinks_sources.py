@@ -89,3 +89,19 @@ def test_keyed_index_compaction(spark, scratch):
     assert sorted(tuple(r) for r in keyed.read_files_index(spark, f"{scratch}/compact", "chat").collect()) == \
         [("a", 3), ("b", 2), ("c", 1)]
     assert len(glob.glob(f"{scratch}/compact/version=*")) == 1
+
+
+def test_external_table_keeps_empty_texts_and_carriage_returns(spark, scratch):
+    rows = [("", "a\rb"), (None, ' "x", y '), ("null", "")]
+    name = catalog.append_external_table(spark.createDataFrame(rows, "a string, b string"), "kept_texts", "t", [("a", "string"), ("b", "string")],
+                                         f"{scratch}/table", db_location=f"{scratch}/db")
+    assert sorted(map(repr, map(tuple, spark.table(name).collect()))) == sorted(map(repr, rows))
+
+
+def test_keyed_index_reads_no_version_before_the_last_whole_one(spark, scratch):
+    for v in range(keyed.WHOLE_EVERY + 3):
+        keyed.upsert_files(spark.createDataFrame([("same", v), (f"id{v}", v)], "id string, n int"), f"{scratch}/index", "id")
+    found = {r.id: r.n for r in keyed.read_files_index(spark, f"{scratch}/index", "id").collect()}
+    assert found == {"same": v, **{f"id{i}": i for i in range(v + 1)}}
+    read = keyed._since_whole(spark, f"{scratch}/index", v)
+    assert {r.version for r in read.select("version").distinct().collect()} == set(range(keyed.WHOLE_EVERY, v + 1))
