@@ -1,9 +1,9 @@
 """Main text of web pages: site templates go, the article stays.
 
-Two signs mark what isn't article text. The first is the page's own markup: navigation, footers,
-forms, scripts, adverts, notices and comments are named as such. The second is the site: a subtree
-that many different pages of a host share belongs to its template. Subtrees are hashed on the
-executors and counted per host by Spark. Within what a page declares as its article only boxes that
+Two signs mark what isn't article text. The first is the site: a subtree that many different pages of
+a host share belongs to its template. All subtrees are hashed on the executors and counted per host by
+Spark. The second is the page's own markup: navigation, footers, forms, scripts, adverts, notices and
+comments are named as such, also where they differ from page to page. Within what a page declares as its article only boxes that
 stand on a large share of the host's pages go; its paragraphs never do, since articles quote and
 repeat each other.
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -38,6 +39,13 @@ CLOSES_P = BLOCKS - {"body", "html", "caption", "tbody", "td", "tfoot", "th", "t
 SIBLINGS = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"), "th": ("tr", "table"), "option": ("select",)}
 #: Words in a class, id or role that name an advert, notice, menu, sidebar or reader comment.
 NAMES = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promoted related respond search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split())
+#: Words that may stand beside them in such a name: kinds and places of elements.
+FORMS = frozenset("area bar block bottom box buttons container content footer form group header inner item items left link links list main outer panel post posts right section slot text top unit wrap wrapper".split())
+#: Names of reader comments; the only ones that count as the id of a section, since other ids there repeat its heading.
+REPLIES = frozenset("comment comments disqus respond".split())
+#: Elements that a name can rule out within an article.
+NAMED = frozenset("details div fieldset ol section ul".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 MAIN = frozenset(("article", "main"))
 #: Elements that can be a site's box within an article.
 BOXES = frozenset("details div dl fieldset figure ol section table ul".split())
@@ -68,20 +76,23 @@ class Node:
         return {k.lower(): unescape(a or b or c) for k, a, b, c in ATTRIBUTE.findall(self.markup)}
 
 
-def _closed(at: Node, tag: str, stops: tuple | frozenset) -> Node:
-    """Where a tree goes on after the end of the innermost open `tag` below `stops`."""
-    node = at
-    while node.parent is not None and node.tag not in stops:
-        if node.tag == tag:
-            return node.parent
-        node = node.parent
-    return at
-
-
 def parse(html: str) -> Node:
     """A tree from any markup; what is left open ends with its parent."""
     root = at = Node("")
     done = 0
+    opened: Counter[str] = Counter()
+
+    def closed(tag: str, stops: tuple | frozenset = ()) -> Node:
+        """Where the tree goes on after the end of the innermost open `tag` below `stops`."""
+        node, passed = at, []
+        while opened[tag] and node.parent is not None and node.tag not in stops:
+            passed.append(node.tag)
+            if node.tag == tag:
+                opened.subtract(passed)
+                return node.parent
+            node = node.parent
+        return at
+
     while found := TAG.search(html, done):
         if found.start() > done:
             at.children.append(html[done : found.start()])
@@ -91,12 +102,12 @@ def parse(html: str) -> Node:
             continue
         tag = tag.lower()
         if end:
-            at = _closed(at, tag, ())
+            at = closed(tag)
             continue
         if tag in CLOSES_P:
-            at = _closed(at, "p", P_SCOPE)
+            at = closed("p", P_SCOPE)
         if tag in SIBLINGS:
-            at = _closed(at, tag, SIBLINGS[tag])
+            at = closed(tag, SIBLINGS[tag])
         node = Node(tag, markup, parent=at)
         at.children.append(node)
         if tag in RAW:
@@ -105,6 +116,7 @@ def parse(html: str) -> Node:
             done = stop.start() if stop else len(html)
         if tag not in VOID:
             at = node
+            opened[tag] += 1
     at.children.append(html[done:])
     return root
 
@@ -136,8 +148,16 @@ def digests(root: Node) -> dict[int, int]:
     return out
 
 
-def is_chrome(node: Node) -> bool:
-    """Whether the markup itself says that the element isn't article text."""
+def _names_chrome(name: str) -> bool:
+    """Whether a class, id or role says advert, menu and so on, and nothing else: `related-posts` does,
+    `related-work` doesn't."""
+    parts = set(re.findall("[a-z]+", name))
+    return not NAMES.isdisjoint(parts) and parts <= NAMES | FORMS
+
+
+def is_chrome(node: Node, inside: bool = False) -> bool:
+    """Whether the markup itself says that the element isn't article text. `inside` a declared article
+    only boxes can be named so, not its headings, paragraphs and tables."""
     if node.tag in CHROME:
         return True
     if node.tag in ("html", "body", *MAIN):
@@ -152,8 +172,13 @@ def is_chrome(node: Node) -> bool:
     attrs = node.attrs
     if "hidden" in attrs or attrs.get("aria-hidden") == "true":
         return True
-    named = FEATURE.sub("", " ".join(attrs.get(k, "") for k in ("class", "id", "role")).lower())
-    return bool(named) and not NAMES.isdisjoint(re.split(r"[^a-z]+", named))
+    if node.tag in HEADINGS or (inside and node.tag not in NAMED):
+        return False
+    label = attrs.get("id", "").lower()
+    names = FEATURE.sub("", f"{attrs.get('class', '')} {attrs.get('role', '')}".lower()).split()
+    if node.tag != "section" or label in REPLIES:
+        names.append(FEATURE.sub("", label))
+    return any(map(_names_chrome, names))
 
 
 def furniture(root: Node) -> tuple[set[int], bool]:
@@ -169,7 +194,7 @@ def furniture(root: Node) -> tuple[set[int], bool]:
     around, shut, within = {id(None): 0}, {id(None): False}, {id(None): False}
     for n in nodes:
         key, up = id(n), id(n.parent)
-        if is_chrome(n):
+        if is_chrome(n, within[up]):
             named[key] = n
         around[key] = around[up] + (key in named)
         shut[key] = shut[up] or (n.tag in CHROME and n.tag != "form")
@@ -223,26 +248,16 @@ def _text(root: Node, left_out: set[int], only_main: bool) -> str:
     return "\n".join(t for t in (" ".join(unescape("".join(b)).split()) for b in blocks) if t)
 
 
-def _shown(root: Node) -> set[int]:
-    """The elements that the markup itself doesn't rule out."""
-    left_out, _ = furniture(root)
-    shown = {id(None)}
-    for node, *_ in walk(root):
-        if id(node.parent) in shown and id(node) not in left_out:
-            shown.add(id(node))
-    return shown
-
-
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(host, subtree, inside, page): every subtree that the markup itself doesn't rule out, once a
-    page, and whether it lies within the article; there only boxes."""
+    """(host, subtree, inside, page): every subtree, once a page, and whether it lies within the
+    article; there only boxes."""
     for batch in batches:
         rows: dict[str, list] = {"host": [], "subtree": [], "inside": [], "page": []}
         for host, html, page in zip(*(batch.column(c).to_pylist() for c in ("host", "html", "page")), strict=True):
             root = parse(html)
-            hashes, shown = digests(root), _shown(root)
+            hashes = digests(root)
             own = {(hashes[id(n)], inside) for n, inside, holds in walk(root)
-                   if not holds and n.children and id(n) in shown and (n.tag in BOXES if inside else n.tag not in ("", "html", "body"))}
+                   if not holds and n.children and (n.tag in BOXES if inside else n.tag not in ("", "html", "body"))}
             for subtree, inside in own:
                 for column, value in zip(rows, (host, subtree, inside, page), strict=True):
                     rows[column].append(value)

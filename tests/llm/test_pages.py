@@ -1,4 +1,8 @@
-from feedlab.llm.pages import extract_text, main_text
+import random
+import time
+from collections import defaultdict
+
+from feedlab.llm.pages import LEAST_PAGES, LEAST_SHARE, extract_text, main_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p><article>";</script></head>
 <body><header>Site</header><nav><ul><li>Menu</ul></nav><!-- <p>gone</p> --><div class="cookie-notice">Cookies!</div>
@@ -49,3 +53,37 @@ def test_boxes_on_most_pages_of_a_host_leave_the_article(spark):
     texts = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert all(texts[i] == f"No {i}\nOwn box {i}" + "\nQuoted by some" * (i % 3 == 0) for i in range(30))
     assert all(texts[100 + i] == "One story, many addresses" for i in range(30))
+
+
+def test_ids_and_names_of_an_article_stay():
+    parts = ["<h2 id='search'>Search</h2>", "<h2 class='notice' id='notice-period'>Notice</h2>", "<section id='related-work'><h2>Related work</h2><p>Much.</p></section>",
+             "<section id='search'><p>How to search.</p></section>", "<p class='ad notice'>A notice.</p>", "<table id='menu'><tr><td>Soup</table>", "<div id='social-contract'>Rousseau</div>"]
+    boxes = ["<div class='ad'>Buy</div>", "<div class='share-buttons'>Share</div>", "<ul id='related-posts'><li>More</ul>", "<section id='comments'>First!</section>", "<section class='newsletter signup'>Mail</section>"]
+    want = "Search\nNotice\nRelated work\nMuch.\nHow to search.\nA notice.\nSoup\nRousseau"
+    assert main_text(f"<article>{''.join(parts)}{''.join(boxes)}</article>") == want
+    assert main_text(f"<body>{''.join(boxes)}<div>{parts[0]}{parts[2]}</div></body>") == "Search\nRelated work\nMuch."
+
+
+def test_shared_boxes_go_by_count_alone(spark):
+    draw = random.Random(9)
+    pages = [[draw.choice([f"own {i}-{k}", f"box {draw.randint(0, 8)}", f"rare {draw.randint(0, 90)}"]) for k in range(5)] for i in range(120)]
+    pages += [pages[0]] * 30
+    rows = [(i, f"http://a.example/{i}", "".join(f"<div><span><p>{t}</p></span></div>" for t in page)) for i, page in enumerate(pages)]
+    on = defaultdict(set)
+    for page in pages:
+        for text in page:
+            on[text].add(tuple(page))
+    distinct = len(set(map(tuple, pages)))
+    shared = {t for t, where in on.items() if len(where) >= max(LEAST_PAGES, LEAST_SHARE * distinct)}
+    assert 5 < len(shared) < 12
+    found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: "\n".join(t for t in page if t not in shared) for i, page in enumerate(pages)}
+
+
+def test_twice_the_tags_take_about_twice_the_time():
+    def seconds(n):
+        start = time.process_time()
+        main_text("<b>" * n + "x</i>" * n)
+        return time.process_time() - start
+
+    assert min(seconds(16_000) for _ in range(3)) < 8 * min(seconds(4_000) for _ in range(3))
