@@ -14,6 +14,7 @@ join components.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,9 +29,9 @@ from feedlab.llm.words import shingle_sets, slices
 BANDS, ROWS = 24, 4
 SIMILARITY = 80
 PIVOTS = 3
-BLOCK = 1024
 SHIFT = 0x61C88647
-LEAST_AGREEMENT = 0.6
+#: Members of a bucket, and shingles of all of them, that are compared in one task.
+BLOCK, BLOCK_SHINGLES = 1024, 2_000_000
 
 
 def signatures(hashes: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
@@ -119,7 +120,14 @@ UNIT = ["band", "bucket", "first", "second"]
 MEMBER = "band int, bucket long, first int, second int, block int, class_id long, component long"
 
 
-def _undecided(rows: int, least: float):
+def least_agreement(similarity: int, size: int) -> float:
+    """The share of equal coordinates that a linked pair falls below once in millions of pairs: five
+    standard deviations under its expected value."""
+    share = similarity / 100
+    return share - 5 * math.sqrt(share * (1 - share) / size)
+
+
+def _undecided(rows: int, similarity: int):
     """The members of a pair of blocks that may be linked across components: those in a pair that
     agrees in enough coordinates and shares this bucket first of all its buckets."""
 
@@ -127,13 +135,13 @@ def _undecided(rows: int, least: float):
         ids, part, side, sizes = (group.column(c).to_numpy() for c in ("class_id", "component", "block", "n_shingles"))
         band, first, second = (group.column(c)[0].as_py() for c in ("band", "first", "second"))
         codes = np.frombuffer(b"".join(group.column("signature").to_pylist()), np.uint32).reshape(len(ids), -1)
-        right = np.flatnonzero(side == second)
+        right, least = np.flatnonzero(side == second), least_agreement(similarity, codes.shape[1])
         open_ = np.zeros(len(ids), bool)
         for i in np.flatnonzero(side == first):
             other = right[(part[right] != part[i]) & ((ids[right] > ids[i]) | (first != second))]
             same = codes[other] == codes[i]
             earlier = same[:, : band * rows].reshape(len(other), band, rows).all(axis=2).any(axis=1)
-            near = (same.mean(axis=1) >= least) & ~earlier & (5 * np.minimum(sizes[other], sizes[i]) >= 3 * np.maximum(sizes[other], sizes[i]))
+            near = (same.mean(axis=1) >= least) & ~earlier & (100 * np.minimum(sizes[other], sizes[i]) >= similarity * np.maximum(sizes[other], sizes[i]))
             open_[other[near]] = True
             open_[i] |= near.any()
         return group.select([field.split()[0] for field in MEMBER.split(", ")]).filter(pa.array(open_))
@@ -186,33 +194,30 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "text-signatures",
     )
     usable = sketched.where("id is not null and set_key is not null")
-    members = usable.groupBy("set_key").agg(F.min("id").alias("class_id"))
-    classes = tables.stored(
-        members.join(usable.withColumnRenamed("id", "class_id"), ["set_key", "class_id"])
-        .dropDuplicates(["set_key"]).select("class_id", "set_key", "n_shingles", "signature"),
-        "text-classes",
-    )
+    # a class is numbered by itself, since rows may share an id but not the text
+    members = usable.groupBy("set_key").agg(F.min(F.struct("id", "text_hash")).alias("speaker"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
+    classes = tables.stored(members.select(F.monotonically_increasing_id().alias("class_id"), "*"), "text-classes")
     width = 4 * rows
     buckets = classes.select(
         "class_id", "n_shingles",
         F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda k: F.xxhash64(F.substring(F.col("signature"), k * width + 1, F.lit(width))))).alias("band", "bucket"),
     )
-    counts = buckets.groupBy("band", "bucket").agg(F.count("*").alias("n")).where("n > 1")
-    shared = tables.stored(buckets.join(counts, ["band", "bucket"]), "shared-buckets")
-    # a class id may stand for several texts only where an id repeats; its smallest text speaks for it
-    wanted = shared.select("class_id").distinct()
-    texts = tables.stored(
-        source.join(wanted, source["id"] == wanted["class_id"]).groupBy("class_id").agg(F.min("text").alias("text")), "candidate-texts")
+    counts = buckets.groupBy("band", "bucket").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("mass")).where("n > 1")
+    parts = F.ceil(F.greatest(F.col("n") / BLOCK, F.col("mass") / BLOCK_SHINGLES)).cast("int")
+    shared = tables.stored(buckets.join(counts.select("band", "bucket", parts.alias("parts")), ["band", "bucket"]), "shared-buckets")
+    wanted = classes.join(shared.select("class_id").distinct(), "class_id").select("class_id", F.col("speaker.id").alias("id"), F.col("speaker.text_hash").alias("text_hash"))
+    texts = tables.stored(source.join(wanted, ["id", "text_hash"]).select("class_id", "text").dropDuplicates(["class_id"]), "candidate-texts")
     links = tables.stored(_confirmed(_pivot_pairs(shared, similarity), texts, words, similarity), "text-links")
     joined = connected_components(links, "a", "b").toDF("class_id", "component")
     placed = _still_open(shared.join(joined, "class_id", "left").withColumn("component", F.coalesce("component", "class_id")))
-    blocks = placed.join(classes.select("class_id", "signature"), "class_id").withColumn("block", F.pmod(F.xxhash64("class_id"), F.ceil(F.col("n") / BLOCK)).cast("int"))
-    units = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), (F.ceil(F.col("n") / BLOCK) - 1).cast("int")))).select(
+    blocks = placed.join(classes.select("class_id", "signature"), "class_id").withColumn("block", F.pmod(F.xxhash64("class_id"), F.col("parts")).cast("int"))
+    units = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
         "band", "bucket", "class_id", "component", "n_shingles", "signature", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
-    undecided = tables.stored(units.groupBy(*UNIT).applyInArrow(_undecided(rows, LEAST_AGREEMENT), MEMBER), "undecided-texts")
+    undecided = tables.stored(units.groupBy(*UNIT).applyInArrow(_undecided(rows, similarity), MEMBER), "undecided-texts")
     second = undecided.join(texts, "class_id").groupBy(*UNIT).applyInArrow(_joining_links(words, similarity), "a long, b long")
     whole = connected_components(links.unionByName(second), "a", "b")
-    labels = classes.select("set_key", "class_id").join(whole.toDF("class_id", "component"), "class_id", "left").select("set_key", F.coalesce("component", "class_id").alias("component"))
+    placed = classes.join(whole.toDF("class_id", "component"), "class_id", "left").select("set_key", "speaker.id", F.coalesce("component", "class_id").alias("component"))
+    labels = placed.join(placed.groupBy("component").agg(F.min("id").alias("least")), "component").select("set_key", F.col("least").alias("component"))
     return (
         sketched.drop("signature").join(labels, "set_key", "left")
         .select(F.col("id").alias(id_col), "text_hash", "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"))

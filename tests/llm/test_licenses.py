@@ -32,3 +32,32 @@ def test_bounds_lose_no_match(spark):
             expected[i] = round(dice, 9)
     found = find_licenses(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
     assert {r.doc_id: round(r.dice, 9) for r in found} == expected and len(telling_words(TEMPLATES, 0.8)) < len(TEMPLATES)
+
+
+def test_notices_within_and_across_lines(spark):
+    mit = """Copyright (c) 2020 A. Person
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+    gpl = " * Some program.\n *\n * This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n * the Free Software Foundation, either version 3 of the License, or\n * (at your option) any later version.\n *\n * It comes without warranty."
+    rows = [
+        (1, mit), (2, gpl), (3, "Copyright (c) 2020 A. Person. All rights reserved."), (4, "All rights reserved. " * 14), (5, "A story.\n" + "All rights reserved. " * 400),
+        (6, "We wrote this for you. This work is licensed under a Creative Commons Attribution 4.0 International License. Write to us."),
+        (7, "Words before.\nReleased under\nthe MIT License. More\nwords."),
+    ]
+    found = find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.line, r.license) for r in found) == [
+        (1, 0, "MIT"), (2, 0, "GPL-3.0"), (3, 1, "Proprietary"), (4, 1, "Proprietary"), (5, 2, "Proprietary"), (6, 1, "CC-BY-4.0"), (7, 2, "MIT")]
+
+
+def test_ties_go_to_the_first_name(spark):
+    templates = [("b", "one two three"), ("a", "three four one two"), ("c", "one two three")]
+    found = find_licenses(spark.createDataFrame([(1, "one two three")], "doc_id long, text string"), templates=[*templates, ("a", "One, two, three!")])
+    assert [(r.license, r.dice) for r in found.collect()] == [("a", 1.0)]

@@ -1,5 +1,6 @@
 import random
 
+from feedlab.llm import minhash
 from feedlab.llm.components import connected_components
 from feedlab.llm.minhash import near_duplicates, without_near_duplicates
 
@@ -59,3 +60,19 @@ def test_components_of_paths_and_loops(spark):
     edges = [(i, i + 1) for i in range(30)] + [(50, 50), (61, 60), (60, 61), (None, 3)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long"), "a", "b").collect()
     assert {r.node: r.component for r in found} == {**dict.fromkeys(range(31), 0), 50: 50, 60: 60, 61: 60}
+
+
+def test_rows_that_share_an_id_keep_their_links(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(60)) for name in "abc"]
+    rows = [(1, texts[0]), (1, texts[1]), (1, texts[2]), (2, texts[0] + " more"), (3, texts[1] + " more"), (4, texts[2] + " more"), (5, texts[1] + " most")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=2)
+    assert sorted((r.doc_id, r.component_id, r.kept) for r in found.collect()) == [(1, 1, True)] * 3 + [(i, 1, False) for i in (2, 3, 4, 5)]
+
+
+def test_less_similar_texts_in_large_buckets(spark, monkeypatch):
+    """Every text shares half its shingles with the one before and after, far from any pivot."""
+    monkeypatch.setattr(minhash, "BLOCK", 8)
+    words = [f"w{i}" for i in range(3000)]
+    rows = [(i, " ".join(words[i * 50 : i * 50 + 200])) for i in range(40)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=1, similarity=50, bands=96, rows=1)
+    assert {r.component_id for r in found.collect()} == {0}
