@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from feedlab.llm import tables
 from feedlab.llm.words import slices, text_bytes
 
-LEAF = 512
+LEAF = 16
 MAX_CACHED_WORDS = 600_000
 
 

@@ -70,7 +70,7 @@ class Items:
         owner = np.concatenate([np.arange(len(size)), np.repeat(np.arange(len(size)), parts)])
         begin = np.concatenate([np.zeros(len(size), np.int64), (np.arange(len(size), len(owner)) - np.repeat(first_part, parts)) * STEP])
         sizes = np.concatenate([size, np.full(len(owner) - len(size), PART)])
-        edits = np.floor(share * sizes).astype(np.int64)
+        edits = np.minimum(np.floor(share * sizes), np.maximum(0, sizes // Q - 1)).astype(np.int64)
         return cls(ids, [data[at[i] : at[i + 1]] for i in range(len(size))], owner, begin, sizes, edits, parts, first_part, grams, np.append(first, len(order)), item[order], position[order], maybe)
 
     def least(self) -> np.ndarray:
@@ -154,8 +154,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", it
     of a longer item stands there, edits and passage are those of its best part of PART bytes; any
     quote of PART + STEP bytes holds a whole part.
 
-    `edits` is the share of an item's bytes that may differ; the q-gram bound is positive up to 0.09.
-    Items are searched for in blocks of a few megabytes, each of them in every whole text. Null and
+    `edits` is the share of an item's bytes that may differ, but never so many that no q-gram need be
+    left: items under 20 bytes must stand there exactly. Items are searched for in blocks of a few
+    megabytes, one after another, each of them in every whole text. Null and
     empty texts have no leaks, nor can items under 10 bytes or with a null id leak. Repeated rows
     stay. A column of `docs` named leaks is replaced.
     """
@@ -180,6 +181,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", it
                     yield pa.RecordBatch.from_arrays([*columns, pa.array(leaks, kind)], names=schema.names)
 
         source = source.mapInArrow(run, schema)
+        if block < blocks - 1:
+            source = tables.stored(source, "leaks-so-far")
+            shared.destroy()
     return source
 
 

@@ -3,6 +3,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -71,3 +72,14 @@ def test_sequences_hold_all_documents_in_order(spark, library, scratch):
 def test_no_documents_give_no_sequences(spark, scratch):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert read_sequences(write_sequences(empty, f"{scratch}/none", word_tokenizer(), end_id=2)).count() == 0
+
+
+def test_halves_are_joined_in_texts_of_the_tables(library, data_root, monkeypatch):
+    table = pq.read_table(f"{data_root}/sf0.01/documents.parquet", columns=["text"])
+    texts = table["text"].combine_chunks()
+    encoder, joins = TextEncoder(word_tokenizer()), []
+    join = encoder.long._join
+    monkeypatch.setattr(encoder.long, "_join", lambda *a: joins.append(a) or join(*a))
+    ids = encoder.encode(texts)
+    assert len(joins) > 100
+    assert [np.frombuffer(i, "<u4").tolist() for i in ids] == [library.encode(t or "", add_special_tokens=False).ids for t in texts.to_pylist()]

@@ -1,5 +1,6 @@
 import random
 
+from feedlab.llm import decontaminate
 from feedlab.llm.decontaminate import find_leaks
 
 ITEM = "the quick brown fox jumps over the lazy dog while seven wizards quietly box with jugs of liquor and sing"
@@ -43,3 +44,18 @@ def test_no_rows_and_no_items(spark):
     assert leaks(spark, []).count() == 0
     docs = spark.createDataFrame([(1, ITEM)], "doc_id long, text string")
     assert find_leaks(docs, spark.createDataFrame([], "item_id long, text string")).first().leaks == []
+
+
+def test_short_items_and_blocks_against_plain_search(spark, monkeypatch):
+    """Items without edits are what plain search finds, whatever the number of blocks."""
+    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", 400)
+    draw = random.Random(7)
+    items = [(i, "".join(draw.choices("abcde ", k=draw.randint(10, 60))).strip() or "x") for i in range(40)]
+    texts = ["".join(draw.choice(["zz ", draw.choice(items)[1] + " ", "".join(draw.choices("abcde", k=9))]) for _ in range(12)) for _ in range(60)]
+    texts += [texts[0], texts[0], "word " * 200_000 + items[3][1]]
+    found = find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"), edits=0.0)
+    plain = lambda t: " ".join(t.split(" ")) if "  " not in t else plain(t.replace("  ", " "))
+    expected = {i: {k for k, item in items if len(plain(item)) >= 10 and plain(item) in plain(t)} for i, t in enumerate(texts)}
+    assert {r.doc_id: {p.item_id for p in r.leaks} for r in found.collect()} == expected
+    one = find_leaks(spark.createDataFrame([(1, "xx abcdefgh-jklmnopqr yy"), (2, "xx abcdefghijklmnopqr yy")], "doc_id long, text string"), spark.createDataFrame([(1, "abcdefghijklmnopqr")], "item_id long, text string"))
+    assert {r.doc_id: len(r.leaks) for r in one.collect()} == {1: 0, 2: 1}

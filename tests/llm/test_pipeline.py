@@ -20,3 +20,16 @@ def test_each_stage_takes_out_its_own_and_keeps_the_rest(spark, scratch):
     found = {r.doc_id: r for r in corpus_pipeline.run(spark, scratch).collect()}
     assert set(found) == {i for i in range(300) if i % 6} | {1002, 1003}
     assert found[1002].ids == [] and len(found[1].ids) > 60
+
+
+def test_odd_documents_and_columns_pass(spark, scratch):
+    rows = [(i, t, 5, 0.9, "x") for i, t in enumerate([None, "", "long " * 200_000, "one text of its own", "one text of its own"])]
+    docs = spark.createDataFrame([*rows, rows[3]], "doc_id long, text string, leaks int, toxicity double, evidence string")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    for some, ids in ((docs, [0, 1, 2, 3]), (docs.limit(0), [])):
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            some = stage(spark, some, scratch)
+            assert some.columns == docs.columns
+        assert sorted((r.doc_id, r.leaks, r.toxicity, r.evidence) for r in some.collect()) == [(i, 5, 0.9, "x") for i in ids]
+        assert corpus_pipeline.STAGES[-1][1](spark, some, scratch).count() == len(ids)
