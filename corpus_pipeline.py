@@ -11,26 +11,33 @@ from feedlab.llm.minhash import without_near_duplicates
 from feedlab.llm.toxicity import find_passages, train_on_tables
 
 
+def whole(docs: DataFrame) -> DataFrame:
+    """Every document as one column beside its text, so that no column of its own is replaced."""
+    return docs.select(F.struct(*docs.columns).alias("document"), "text")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents less likely toxic than not, by a model of the labelled ones among them."""
+    """Documents less likely toxic than not, by a model of the labelled ones among them. Null and empty
+    texts stay."""
     model = train_on_tables(spark, tables_dir, docs)
-    scored = find_passages(docs.withColumn("__scanned", F.col("text")), model, "__scanned")
-    return scored.where("toxicity < 0.5").select(docs.columns)
+    return find_passages(whole(docs), model).where("toxicity < 0.5").select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group that shares at least 80 % of its five-word shingles."""
+    """One document of each group that shares at least 80 % of its five-word shingles: that with
+    the smallest id. Repeated rows stay once; null and empty texts are no copies of each other."""
     return without_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that hold no passage of the benchmark."""
-    found = find_leaks(docs, tables.read(spark, tables_dir, "benchmark", "item_id", "text"))
-    return found.where(F.size("leaks") == 0).select(docs.columns)
+    """Documents that hold no passage of the benchmark, null and empty texts among them."""
+    found = find_leaks(whole(docs), tables.read(spark, tables_dir, "benchmark", "item_id", "text"))
+    return found.where(F.size("leaks") == 0).select("document.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents' token ids, and the text that they decode to, in place of the text."""
+    """The documents' token ids, and the text that they decode to, in place of the text. Null and empty
+    texts have no ids."""
     return encode_texts(docs, word_tokenizer())
 
 
