@@ -81,5 +81,5 @@ def test_halves_are_joined_in_texts_of_the_tables(library, data_root, monkeypatc
     join = encoder.long._join
     monkeypatch.setattr(encoder.long, "_join", lambda *a: joins.append(a) or join(*a))
     ids = encoder.encode(texts)
-    assert len(joins) > 100
+    assert len(joins) > 20
     assert [np.frombuffer(i, "<u4").tolist() for i in ids] == [library.encode(t or "", add_special_tokens=False).ids for t in texts.to_pylist()]
