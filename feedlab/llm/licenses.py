@@ -87,8 +87,8 @@ def find_licenses(docs: DataFrame, text_col: str = "text", templates: list[tuple
     from 1; 0 for the text as a whole), license (the most similar template's; the first by name of
     several), dice and notice (the passage).
 
-    A sentence counts only where no line or text that is a notice holds it, once however often it
-    stands in the text. Texts without a notice, null and empty ones among them, give no rows; repeated
+    A sentence counts only where no line or text that is a notice holds it or stands in it, once however
+    often it stands in the text. Texts without a notice, null and empty ones among them, give no rows; repeated
     rows give theirs each. A text of one line counts as that line. Columns of `docs` with these names
     are replaced.
     """
@@ -122,7 +122,7 @@ def find_licenses(docs: DataFrame, text_col: str = "text", templates: list[tuple
     return (
         docs.select(*keep, F.col(text_col).cast("string").alias("__text")).where(may_match(text)).withColumn("__known", known)
         .withColumn("__found", notices(F.concat(whole, F.transform(lines, lambda part, i: passage(i + 1, part)))))
-        .withColumn("__more", F.filter(notices(F.transform(sentences, lambda part: passage(F.lit(None), part))), lambda p: ~F.exists("__found", lambda q: F.contains(q["text"], p["text"]))))
+        .withColumn("__more", F.filter(notices(F.transform(sentences, lambda part: passage(F.lit(None), part))), lambda p: ~F.exists("__found", lambda q: F.contains(q["text"], p["text"]) | F.contains(p["text"], q["text"]))))
         .select(*keep, "__text", F.explode(F.concat("__found", "__more")).alias("__p"))
         .select(*keep, F.coalesce("__p.line", begins(F.col("__p.text"))).alias("line"), F.col("__p.best.license").alias("license"),
                 (-F.col("__p.best.distance")).alias("dice"), F.col("__p.text").alias("notice"))

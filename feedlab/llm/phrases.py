@@ -34,8 +34,8 @@ SPARE = 4
 #: Logarithm of the bits that tell the second pass which phrases to count.
 KEPT_BITS = 28
 #: Hashes gathered before they are summed up, and text read at once.
-BUFFER = 1 << 22
-READ_BYTES = 4 << 20
+BUFFER = 1 << 21
+READ_BYTES = 2 << 20
 
 _BREAKS = np.zeros(256, dtype=bool)
 _BREAKS[[ord(c) for c in ".,;:!?\n\v\f\r"]] = True
@@ -249,9 +249,9 @@ def mine_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "text"
     """The `top` collocations of every language: lang, rank, phrase, a, l, r, n, score.
 
     A phrase of at least two words that occurs a times is cut where a / (l + r) is least, l and r
-    being the counts of the two parts; that share, in millionths of its greatest value, is the score. Ties go to the
-    earliest cut. Phrases that stand within one longer phrase in at least 80 % of cases are left out.
-    n is the number of all words of the language. An empty table gives no rows.
+    being the counts of the two parts; that share, in millionths of its greatest value, is the score.
+    Ties go to the earliest cut. Phrases that stand within one longer phrase in at least 80 % of cases
+    are left out. n is the number of all words of the language. An empty table gives no rows.
     """
     found = phrase_counts(docs, lang_col, text_col, longest, least)
     counts = found.where(F.col("phrase").isNotNull())
