@@ -2,13 +2,15 @@
 
 A rotation is learnt that brings the vectors' coordinates close to balanced signs; the signs are a
 vector's code (Gong and Lazebnik, "Iterative Quantization"). Several tables are each keyed by some
-of the bits, and vectors that share a key in any table are compared in full precision. The number of
-tables follows from how often vectors at the threshold agree in a key, measured on the model's own
-sample, so that less than one in two thousand of them is missed. Where the most tables allowed don't
-suffice, keys get shorter until they do.
-
-Equal vectors are one class with a count. Large buckets are split into blocks that are compared in
-pairs, and a link counts only in the first table that shows it, so nothing is listed pair by pair.
+of the bits. Vectors that share a key in any table and whose codes differ in few bits are candidates,
+and only those are compared in full precision. The number of tables and of bits follow from how codes
+at the threshold differ, measured on the model's own sample, so that less than one pair in two
+thousand is missed. Where the most tables allowed don't suffice, keys get shorter until they do.
+
+Tables hold ids and packed codes; a vector itself is sent only for tables that show it a candidate
+which no table before did. Equal vectors are one class with a count. Large buckets are split into
+blocks that are compared in pairs, and a link counts only in the first table that shows it, so
+nothing is listed pair by pair.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +31,7 @@ from feedlab.operators.components import connected_components
 
 SIMILARITY = 0.93
 SAMPLE = 20_000
+SAMPLE_BYTES = 128 << 20
 BUCKET = 64
 BLOCK = 1024
 MISSED = 0.0005
@@ -36,16 +40,23 @@ MAX_TABLES = 512
 
 @dataclass
 class Codes:
-    """Centre and rotation of the vectors, and for each table the bits of its key."""
+    """Centre and rotation of the vectors, for each table the bits of its key, and in how many bits the
+    codes of linked vectors may differ."""
 
     centre: np.ndarray
     rotation: np.ndarray
     tables: np.ndarray
+    radius: int = 0
+
+    def bits(self, vectors: np.ndarray) -> np.ndarray:
+        """The codes of unit vectors, one column for each bit."""
+        return (vectors - self.centre) @ self.rotation >= 0
 
-    def keys(self, vectors: np.ndarray) -> np.ndarray:
-        """One row of table keys for each unit vector."""
-        bits = (vectors - self.centre) @ self.rotation >= 0
-        return (bits[:, self.tables] << np.arange(self.tables.shape[1], dtype=np.int64)).sum(axis=2)
+    def keys(self, bits: np.ndarray) -> np.ndarray:
+        """One row of table keys for each code."""
+        places = np.zeros((bits.shape[1], len(self.tables)))  # keys have at most 48 bits, exact in a double
+        places[self.tables, np.arange(len(self.tables))[:, None]] = 2.0 ** np.arange(self.tables.shape[1])
+        return (bits.astype(np.float64) @ places).astype(np.int64)
 
 
 def learn_rotation(vectors: np.ndarray, steps: int = 50, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
@@ -74,48 +85,66 @@ def learn_codes(vectors: np.ndarray, largest: int, similarity: float = SIMILARIT
     noise /= np.maximum(np.linalg.norm(noise, axis=1, keepdims=True), 1e-12)
     partners = similarity * vectors + math.sqrt(1 - similarity**2) * noise
     agree = ((vectors - centre) @ rotation >= 0) == ((partners - centre) @ rotation >= 0)
+    radius = int((~agree).sum(axis=1).max())
     for bits in range(width, 0, -1):
         missed = np.ones(len(vectors), bool)
         for first in range(0, MAX_TABLES, 8):
             for table in orders[first : first + 8, :bits]:
                 missed[missed] = ~agree[np.ix_(missed, table)].all(axis=1)
             if missed.mean() <= MISSED / 2:
-                return Codes(centre, rotation, orders[: first + 8, :bits])
-    return Codes(centre, rotation, orders[:1, :0])
+                return Codes(centre, rotation, orders[: first + 8, :bits], radius)
+    return Codes(centre, rotation, orders[:1, :0], radius)
 
 
-def _unit(vectors: list, size: int | None) -> tuple[np.ndarray, np.ndarray]:
-    """The usable vectors at unit length and their places."""
-    usable, places = [], []
-    for i, v in enumerate(vectors):
-        if v is None or not len(v) or (size and len(v) != size):
-            continue
-        x = np.array(v, dtype=np.float64)
-        norm = np.linalg.norm(x)
-        if np.isfinite(norm) and norm > 0:
-            usable.append(x / norm)
-            places.append(i)
-    return np.array(usable).reshape(len(usable), len(usable[0]) if usable else size or 0), np.array(places, np.int64)
+def _unit(vectors: pa.ListArray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The usable ones of vectors of one length, at unit length, and their places."""
+    x = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), length)
+    scale = np.abs(x).max(axis=1, initial=0)
+    places = np.flatnonzero(np.isfinite(scale) & (scale > 0))
+    x = x[places] / scale[places, None]
+    return x / np.linalg.norm(x, axis=1, keepdims=True) + 0.0, places
+
+
+def _bits(codes: pa.Array, size: int) -> np.ndarray:
+    packed = np.frombuffer(b"".join(codes.to_pylist()), np.uint8).reshape(len(codes), -1)
+    return np.unpackbits(packed, axis=1)[:, :size]
 
 
-def _links(group: pa.Table, similarity: float) -> pa.Table:
+def _new_pairs(group: pa.Table, codes: Codes, bits: np.ndarray, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both ends of the pairs marked in `near` that lie in different blocks, where two are compared, and
+    that share no key in an earlier table."""
+    block = group.column("block").to_numpy()
+    table, first, second = (group.column(c)[0].as_py() for c in ("table", "first", "second"))
+    np.fill_diagonal(near, False)
+    if first != second:
+        near &= block[:, None] != block
+    a, b = np.nonzero(near)
+    if not table or not len(a):
+        return a, b
+    keys = codes.keys(bits)[:, :table]
+    new = np.ones(len(a), bool)
+    step = (1 << 22) // table
+    for i in range(0, len(a), step):
+        part = slice(i, i + step)
+        new[part] = (keys[a[part]] != keys[b[part]]).all(axis=1)
+    return a[new], b[new]
+
+
+def _candidates(group: pa.Table, codes: Codes) -> pa.Table:
+    """The members of a pair of blocks whose codes are close to another's for the first time."""
+    size = codes.rotation.shape[1]
+    bits = _bits(group.column("code"), size)
+    signs = np.where(bits, np.float32(1), np.float32(-1))
+    some, _ = _new_pairs(group, codes, bits, signs @ signs.T >= size - 2 * codes.radius)
+    return group.take(pa.array(np.unique(some)))
+
+
+def _links(group: pa.Table, codes: Codes, similarity: float) -> pa.Table:
     """For each class of a pair of blocks: its links that no earlier table shows, as a count of
     vectors, and the smallest class that links within the blocks lead to."""
-    ids, count, block = (group.column(c).to_numpy() for c in ("class_id", "n", "block"))
-    table, first, second = (group.column(c)[0].as_py() for c in ("table", "first", "second"))
+    ids, count = (group.column(c).to_numpy() for c in ("class_id", "n"))
     vectors = np.frombuffer(b"".join(group.column("unit").to_pylist())).reshape(len(ids), -1)
-    keys = np.array(group.column("keys").to_pylist())[:, :table]
-    linked = vectors @ vectors.T >= similarity
-    np.fill_diagonal(linked, False)
-    if first != second:
-        linked &= block[:, None] != block
-    a, b = np.nonzero(linked)
-    if table:
-        for i in range(0, len(a), 1 << 18):
-            part = slice(i, i + (1 << 18))
-            seen = (keys[a[part]] == keys[b[part]]).any(axis=1)
-            linked[a[part][seen], b[part][seen]] = False
-        a, b = np.nonzero(linked)
+    a, b = _new_pairs(group, codes, _bits(group.column("code"), codes.rotation.shape[1]), vectors @ vectors.T >= similarity)
     n = np.bincount(a, count[b], len(ids)).astype(np.int64)
     root = ids.copy()
     while len(a):
@@ -146,41 +175,57 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
         if largest <= BUCKET:  # one bucket holds a whole group
             codes[length] = Codes(np.zeros(length), np.zeros((length, 0)), np.zeros((1, 0), np.int64))
             continue
-        share = min(1.0, SAMPLE / n)
-        rows = usable.where(F.size("vector") == length).where(F.pmod(F.xxhash64("id"), F.lit(1_000_003)) < 1_000_003 * share).select("vector").limit(2 * SAMPLE).collect()
-        sample, _ = _unit([r["vector"] for r in rows], length)
+        most = min(SAMPLE, SAMPLE_BYTES // (8 * length))
+        share = min(1.0, most / n)
+        rows = usable.where(F.size("vector") == length).where(F.pmod(F.xxhash64("id"), F.lit(1_000_003)) < 1_000_003 * share).select("vector").limit(2 * most).toArrow()
+        sample, _ = _unit(rows.column("vector").combine_chunks(), length)
         codes[length] = learn_codes(sample if len(sample) else np.eye(length), largest, similarity)
     shared = vectors.sparkSession.sparkContext.broadcast(codes)
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = batch.column("vector").to_pylist()
-            lengths = np.array([len(v or ()) for v in found])
-            out: dict[str, list] = {c: [None] * batch.num_rows for c in ("set_key", "unit", "keys")}
+            vectors = batch.column("vector")
+            lengths = pc.fill_null(pc.list_value_length(vectors), 0).to_numpy()
+            out: dict[str, list] = {c: [None] * batch.num_rows for c in ("set_key", "unit", "code")}
             for length in shared.value.keys() & set(lengths.tolist()):
                 rows = np.flatnonzero(lengths == length)
-                unit, places = _unit([found[i] for i in rows], length)
-                for i, x, keys in zip(rows[places], unit, shared.value[length].keys(unit) if len(unit) else [], strict=True):
-                    out["unit"][i], out["keys"][i] = x.tobytes(), keys
+                unit, places = _unit(vectors.take(pa.array(rows)), length)
+                packed = np.packbits(shared.value[length].bits(unit), axis=1)
+                for i, x, bits in zip(rows[places], unit, packed, strict=True):
+                    out["unit"][i], out["code"][i] = x.tobytes(), bits.tobytes()
                     out["set_key"][i] = hashlib.blake2b(out["unit"][i], digest_size=16).digest()
-            made = [pa.array(out["set_key"], pa.binary()), pa.array(out["unit"], pa.binary()), pa.array(out["keys"], pa.list_(pa.int64()))]
+            made = [pa.array(column, pa.binary()) for column in out.values()]
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label"), *made], names=["id", "label", *out])
 
-    coded = tables.stored(source.mapInArrow(code, "id long, label string, set_key binary, unit binary, keys array<long>"), "vector-codes")
+    def table_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = batch.column("length").to_numpy()
+            keys: list = [None] * batch.num_rows
+            for length in set(lengths.tolist()):
+                own, rows = shared.value[length], np.flatnonzero(lengths == length)
+                for i, found in zip(rows, own.keys(_bits(batch.column("code").take(pa.array(rows)), own.rotation.shape[1])), strict=True):
+                    keys[i] = found
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys, pa.list_(pa.int64()))], names=[*batch.schema.names, "keys"])
+
+    coded = tables.stored(source.mapInArrow(code, "id long, label string, set_key binary, unit binary, code binary"), "vector-codes")
     classes = tables.stored(
         coded.where("id is not null and label is not null and set_key is not null").groupBy("label", "set_key")
-        .agg(F.min("id").alias("first_id"), F.count("*").alias("n"), F.first("unit").alias("unit"), F.first("keys").alias("keys"))
-        .withColumn("class_id", F.xxhash64("label", "set_key")).withColumn("length", F.octet_length("unit")),
+        .agg(F.min("id").alias("first_id"), F.count("*").alias("n"), F.first("unit").alias("unit"), F.first("code").alias("code"))
+        .withColumn("class_id", F.xxhash64("label", "set_key")).withColumn("length", (F.octet_length("unit") / 8).cast("int")),
         "vector-classes",
     )
-    buckets = classes.select("label", "length", "class_id", F.posexplode("keys").alias("table", "key"))
-    sizes = buckets.groupBy("label", "length", "table", "key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("size")).where("size > 1").drop("size")
-    placed = buckets.join(sizes, ["label", "length", "table", "key"]).withColumn("block", F.pmod(F.xxhash64("class_id"), F.col("blocks")).cast("int"))
+    bucket = ["label", "length", "table", "key"]
+    keyed = classes.select("label", "length", "class_id", "code").mapInArrow(table_keys, "label string, length int, class_id long, code binary, keys array<long>")
+    buckets = keyed.select("label", "length", "class_id", "code", F.posexplode("keys").alias("table", "key"))
+    sizes = buckets.groupBy(bucket).agg(F.count("*").alias("size")).where("size > 1").select(*bucket, F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
+    placed = buckets.join(sizes, bucket).withColumn("block", F.pmod(F.xxhash64("class_id"), F.col("blocks")).cast("int"))
     pairs = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "label", "length", "table", "key", "class_id", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
-    found = pairs.join(classes.select("label", "class_id", "n", "unit", "keys"), ["label", "class_id"])
+        *bucket, F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"), "class_id", "block", "code")
+    near = pairs.groupBy(*bucket, "first", "second").applyInArrow(lambda g: _candidates(g, shared.value[g.column("length")[0].as_py()]), pairs.schema)
+    found = near.join(classes.select("label", "class_id", "n", "unit"), ["label", "class_id"])
     links = tables.stored(
-        found.groupBy("label", "length", "table", "key", "first", "second").applyInArrow(lambda g: _links(g, similarity), "class_id long, n_links long, root long"), "vector-links")
+        found.groupBy(*bucket, "first", "second").applyInArrow(
+            lambda g: _links(g, shared.value[g.column("length")[0].as_py()], similarity), "class_id long, n_links long, root long"), "vector-links")
     counts = links.groupBy("class_id").agg(F.sum("n_links").alias("n_links"))
     parts = connected_components(links.where("class_id <> root"), "class_id", "root").toDF("class_id", "component")
     # classes have numbers of their own, since an id may stand for several vectors

@@ -1,6 +1,7 @@
 import numpy as np
+import pyarrow as pa
 
-from feedlab.llm.vectors import learn_codes, learn_rotation, near_vectors
+from feedlab.llm.vectors import _candidates, learn_codes, learn_rotation, near_vectors
 
 SCHEMA = "vec_id long, embedding array<double>, label int, keys string"
 
@@ -38,7 +39,9 @@ def test_keys_keep_their_recall_in_the_largest_groups():
     noise = draw.standard_normal(some.shape)
     noise = unit(noise - (noise * some).sum(axis=1, keepdims=True) * some)
     partners = 0.93 * some + np.sqrt(1 - 0.93**2) * noise
-    assert (codes.keys(some) == codes.keys(partners)).any(axis=1).mean() >= 0.998
+    ours, theirs = codes.bits(some), codes.bits(partners)
+    found = (codes.keys(ours) == codes.keys(theirs)).any(axis=1) & ((ours != theirs).sum(axis=1) <= codes.radius)
+    assert found.mean() >= 0.998
 
 
 def test_each_length_is_compared_with_its_own(spark):
@@ -58,3 +61,19 @@ def test_rotation_keeps_angles():
     x = np.random.default_rng(0).standard_normal((200, 8))
     centre, rotation = learn_rotation(x)
     assert np.allclose(rotation @ rotation.T, np.eye(8)) and np.allclose(centre, x.mean(axis=0))
+
+
+def test_only_close_codes_send_their_vectors():
+    draw = np.random.default_rng(8)
+    vectors = draw.standard_normal((6000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    codes = learn_codes(vectors, 6000)
+    packed = np.packbits(codes.bits(vectors[:100]), axis=1)
+    packed[1] = packed[0]
+    group = pa.table({"class_id": range(100), "block": [0] * 100, "table": [0] * 100, "first": [0] * 100, "second": [0] * 100,
+                      "code": [row.tobytes() for row in packed]})
+    sent = _candidates(group, codes).column("class_id").to_pylist()
+    assert {0, 1} <= set(sent) and len(sent) < 40
+    # what the first table showed isn't sent for the second one
+    later = group.set_column(2, "table", pa.array([1] * 100))
+    assert not {0, 1} & set(_candidates(later.slice(0, 2), codes).column("class_id").to_pylist())
