@@ -227,10 +227,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The rows of `docs` but for all of each group of near-duplicates except one, that with the
-    smallest id; repeated rows stay once. Options are those of near_duplicates."""
+    smallest id. Repeated rows stay once, rows with a null id all stay. Options are those of
+    near_duplicates."""
     gone = near_duplicates(docs, id_col, text_col, **options).where("not kept").select(id_col, F.col("text_hash").alias("__text_hash")).distinct()
     keys = [id_col, "__text_hash"]
-    return docs.withColumn("__text_hash", F.xxhash64(F.col(text_col).cast("string"))).join(gone, keys, "left_anti").dropDuplicates(keys).select(docs.columns)
+    known = docs.where(F.col(id_col).isNotNull()).withColumn("__text_hash", F.xxhash64(F.col(text_col).cast("string")))
+    return known.join(gone, keys, "left_anti").dropDuplicates(keys).select(docs.columns).unionByName(docs.where(F.col(id_col).isNull()))
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

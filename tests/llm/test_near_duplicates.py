@@ -76,3 +76,10 @@ def test_less_similar_texts_in_large_buckets(spark, monkeypatch):
     rows = [(i, " ".join(words[i * 50 : i * 50 + 200])) for i in range(40)]
     found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=1, similarity=50, bands=96, rows=1)
     assert {r.component_id for r in found.collect()} == {0}
+
+
+def test_documents_without_an_id_all_stay(spark):
+    text = "one text that stands in the table more than once"
+    docs = spark.createDataFrame([(None, text), (None, text), (None, None), (1, text), (1, text), (2, text), (3, None)], "doc_id long, text string")
+    kept = [tuple(r) for r in without_near_duplicates(docs).collect()]
+    assert sorted(kept, key=repr) == sorted([(None, text), (None, text), (None, None), (1, text), (3, None)], key=repr)
