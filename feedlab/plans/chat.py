@@ -123,19 +123,25 @@ def chat_duplicate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payloads delivered more than once on a topic: how many copies, and the first and last
     (partition, offset) that carried them.
 
-    Copies are first counted per broker partition and then per payload, both as hash
-    aggregates combined map-side, so a payload repeated very often is still one row per task
-    before each shuffle.
+    Payloads are compared by their SHA-256, so their texts are neither sorted nor shuffled to be
+    counted; only the text of the repeated ones is then read from the first place that holds it.
+    Copies are counted per broker partition first, so a payload repeated very often is still one
+    row per task before each shuffle.
     """
-    records = chat_records(spark, tables_dir)
-    per_partition = records.groupBy("topic", "value", "kafka_partition").agg(
+    records = chat_records(spark, tables_dir).withColumn("digest", F.unhex(F.sha2(F.col("value").cast("binary"), 256)))
+    per_partition = records.groupBy("topic", "digest", "kafka_partition").agg(
         F.count(F.lit(1)).alias("n"), F.min("kafka_offset").alias("lo"), F.max("kafka_offset").alias("hi"))
-    grouped = per_partition.groupBy("topic", "value").agg(
+    grouped = per_partition.groupBy("topic", "digest").agg(
         F.sum("n").alias("copies"),
         F.min("kafka_partition").alias("first_partition"), F.min_by("lo", "kafka_partition").alias("first_offset"),
         F.max("kafka_partition").alias("last_partition"), F.max_by("hi", "kafka_partition").alias("last_offset"))
-    return grouped.filter(F.col("copies") > 1).select(
-        "topic", "value", "copies", "first_partition", "first_offset", "last_partition", "last_offset")
+    repeated = broadcast_if_small(grouped.filter(F.col("copies") > 1).withColumnRenamed("topic", "of_topic").withColumnRenamed("digest", "of_digest"))
+    here = [F.col(a).eqNullSafe(F.col(b)) for a, b in (
+        ("topic", "of_topic"), ("digest", "of_digest"), ("kafka_partition", "first_partition"), ("kafka_offset", "first_offset"))]
+    found = ["topic", "copies", "first_partition", "first_offset", "last_partition", "last_offset"]
+    # a record read twice stands twice at its first place
+    texts = records.join(repeated, here).dropDuplicates(["topic", "digest"])
+    return texts.select("topic", "value", *found[1:])
 
 
 # ---- order and completeness of the stream ----------------------------------------------------
