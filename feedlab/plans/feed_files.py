@@ -6,7 +6,7 @@ import re
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlab.operators import cleanse
@@ -31,6 +31,13 @@ def _read_or_none(spark: SparkSession, schema: str, path: str) -> DataFrame | No
         return None
 
 
+def _name_of(path: Column) -> Column:
+    """What NAME finds. A regex would try every place of every line's path."""
+    own = lambda part: F.substring_index(part, "=", -1)
+    last, folder = F.substring_index(path, "/", -1), F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+    return F.when(last.startswith("part-") & (own(folder) != ""), own(folder)).otherwise(own(last))
+
+
 # ---- loading files ---------------------------------------------------------------------------
 
 def load_feed_files(spark: SparkSession, folder: str, store: str) -> DataFrame:
@@ -53,7 +60,7 @@ def load_feed_files(spark: SparkSession, folder: str, store: str) -> DataFrame:
     if names:
         order = spark.createDataFrame([(n, i) for i, n in enumerate(names, past[1] + 1)], "file_name string, load_no int")
         lines = read_text_lines(spark, [p for p, n in paths.items() if n in names])
-        named = lines.withColumn("file_name", F.regexp_extract(F.url_decode("file_name"), NAME, 1))
+        named = lines.withColumn("file_name", _name_of(F.url_decode("file_name")))
         stated = F.when(F.col("text").contains(FOOTER_MARKER), F.regexp_extract("text", rf"{FOOTER_MARKER}\s+(\d+)", 1).try_cast("bigint"))
         staged = stage_feed(named).select("file_name", "line_no", "stage", F.col("text").contains(FOOTER_MARKER).alias("footer"), stated.alias("stated"), *FEED_COLUMNS).checkpoint()
         rows = staged.where(F.col("stage") == cleanse.ACCEPTED).join(broadcast_if_small(order), "file_name")

@@ -1,8 +1,11 @@
 import datetime as dt
 import os
+import re
+
+from pyspark.sql import functions as F
 
 from feedlab.plans.feed import FEED_COLUMNS
-from feedlab.plans.feed_files import load_feed_files, merge_by_date
+from feedlab.plans.feed_files import NAME, _name_of, load_feed_files, merge_by_date
 from feedlab.plans.networks import NETWORK_REACH, network_views, similar_names
 from feedlab.operators.sql import sql_over_views
 
@@ -34,6 +37,13 @@ def test_files_load_once_and_in_order(spark, scratch):
     assert spark.read.parquet(f"{store}/rows").count() == 6
 
 
+def test_file_names_are_found_without_a_regex(spark):
+    paths = ["file:/in/a 1.csv", "file:/in/part-1.csv", "file:/in/file_name=a.csv/part-0-x=y.txt", "file:/in/b.csv/part-0", "file:/in/k=b.csv", "file:/in/k=/part-0", "/c.csv"]
+    found = spark.createDataFrame([(p,) for p in paths], "path string").select("path", _name_of(F.col("path")).alias("name"))
+    assert "regexp" not in found._jdf.queryExecution().toString()
+    assert {r.path: r.name for r in found.collect()} == {p: re.search(NAME, p)[1] for p in paths}
+
+
 def test_only_changed_dates_are_rewritten(spark, scratch):
     store = f"{scratch}/store"
     day = [dt.date(2019, 10, d) for d in (1, 2, 3)]
