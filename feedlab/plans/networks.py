@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +23,7 @@ from feedlab.plans.party import customers_by_nulls, party_headerless, states_by_
 from feedlab.session import checkpoint_dir, job_dir
 from feedlab.sinks.files import write_by_date
 from feedlab.sources.files import read_csv_typed, read_text_lines
-from feedlab.sources.lines import parse_csv_lines
+from feedlab.sources.lines import parse_csv_lines, spread
 
 # ---- SQL over views ------------------------------------------------------------------------------
 
@@ -145,18 +148,46 @@ def network_report_update(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- names that differ by a slip ---------------------------------------------------------------------
 
+def _without_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, spot, rest) for every name and each of its characters, `rest` standing for the name without
+    it; with spot 0 for the whole name.
+
+    A text's hash is the sum of its characters' numbers, each times the number of its place. Leaving one
+    out moves those behind it by a place, so two running sums give all hashes of a name at once.
+    """
+    for batch in batches:
+        for i, name in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            chars = _scatter(np.frombuffer(name.encode("utf-32-le"), np.uint32).astype(np.uint64))
+            n = len(chars)
+            places = _scatter(np.arange(n, dtype=np.uint64) + np.uint64(1 << 32))
+            none = np.zeros(1, np.uint64)
+            here = np.concatenate([none, np.cumsum(chars * places, dtype=np.uint64)])
+            moved = np.concatenate([none, np.cumsum(chars[1:] * places[:-1], dtype=np.uint64)])
+            rest = np.concatenate([here[-1:], here[:-1] + (moved[-1] - moved)]) if n else here
+            for at in range(0, n + 1, 1 << 16):
+                part = rest[at : at + (1 << 16)]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), i, np.int64)), pa.array(np.arange(at, at + len(part), dtype=np.int32)), pa.array(_scatter(part).view(np.int64))], names=["id", "spot", "rest"])
+
+
+def _scatter(x: np.ndarray) -> np.ndarray:
+    """Whole numbers spread over 64 bits, different ones to different ones."""
+    x = (x + np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(29))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(32))
+
+
 def similar_names(names: DataFrame) -> DataFrame:
     """(a, b) for names one character apart, as numbers that stand for the names.
 
     ``names`` has id and name, each name once. Leaving out one character of a longer name gives the
     shorter one; two names of one length that differ in a character are equal without it. So names meet
-    by what is left of them, and at most an alphabet of them can meet in one place.
+    by what is left of them, and at most an alphabet of them can meet in one place. The work grows with
+    the characters of the names, however long one is.
     """
-    spots = F.sequence(F.lit(1), F.char_length("name"))
-    rest = F.transform(spots, lambda i: F.struct(i.alias("spot"), F.xxhash64(F.concat(F.substring("name", F.lit(1), i - 1), F.substring("name", i + 1, F.char_length("name")))).alias("rest")))
-    shorter = names.where("name <> ''").select("id", F.explode(rest).alias("r")).select("id", "r.spot", "r.rest")
+    left = spread(names.select("id", "name")).mapInArrow(_without_one, "id long, spot int, rest long")
+    shorter = left.where("spot > 0")
     replaced = shorter.groupBy("spot", "rest").agg(F.min("id").alias("a"), F.collect_set("id").alias("ids")).where(F.size("ids") > 1)
-    removed = shorter.join(names.select(F.xxhash64("name").alias("rest"), F.col("id").alias("a")), "rest")
+    removed = shorter.join(left.where("spot = 0").select("rest", F.col("id").alias("a")), "rest")
     return replaced.select("a", F.explode("ids").alias("b")).unionByName(removed.select("a", F.col("id").alias("b"))).where("a <> b").distinct()
 
 
@@ -164,8 +195,9 @@ def network_name_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The spellings of network names in groups joined by typing slips, each group under its most
     frequent spelling."""
     checkpoint_dir(spark)
+    written = typed_feed_csv(spark, tables_dir).groupBy("NetworkName").agg(F.count(F.lit(1)).alias("rows"))
     name = F.lower(F.trim(scrub_letters("NetworkName")))
-    names = typed_feed_csv(spark, tables_dir).select(name.alias("name")).where("name <> ''").groupBy("name").agg(F.count(F.lit(1)).alias("rows"))
+    names = written.select(name.alias("name"), "rows").where("name <> ''").groupBy("name").agg(F.sum("rows").alias("rows"))
     names = names.withColumn("id", F.xxhash64("name")).checkpoint()
     groups = connected_components(similar_names(names.select("id", "name")), "a", "b")
     placed = names.join(groups, names.id == groups.node, "left").withColumn("group", F.coalesce("component", "id"))

@@ -1,6 +1,7 @@
 import datetime as dt
 import os
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -92,3 +93,12 @@ def test_names_one_character_apart(spark):
 
     assert all(near(names[a], names[b]) for a, b in links)
     assert joined(links) == joined((i, j) for i in range(len(names)) for j in range(i) if near(names[i], names[j]))
+
+
+def test_work_on_a_name_grows_with_its_length(spark):
+    # made-up names: leaving out each character by itself would build 40 GB of text
+    long = "ab" * 100_000
+    names = spark.createDataFrame([(1, long), (2, long + "c"), (3, "b" + long[1:]), (4, long[::-1] + "cc")], "id long, name string")
+    began = time.monotonic()
+    assert {frozenset(r) for r in similar_names(names).collect()} == {frozenset((1, 2)), frozenset((1, 3))}
+    assert time.monotonic() - began < 60
