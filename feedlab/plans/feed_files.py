@@ -93,33 +93,55 @@ def merge_by_date(rows: DataFrame, store: str) -> DataFrame:
     The store has a folder for each date and holds each distinct row once. Only the folders of dates in
     ``rows`` are read, and only those that gain a row are written, each as a whole. So the same rows
     again change nothing, also after a run that broke off.
+
+    ``rows`` may hold several loads, numbered from 1 in a column load_no. They are merged in that order,
+    and the changes are those of each load; a date that several of them change is written once.
     """
     spark = rows.sparkSession
     checkpoint_dir(spark)
-    fresh = rows.select(*FEED_COLUMNS, F.lit(0).alias("stored")).distinct().checkpoint()
-    dates = [r.BusinessDate for r in fresh.select("BusinessDate").distinct().collect()]
+    several = "load_no" in rows.columns
+    fresh = rows.select(*FEED_COLUMNS, F.col("load_no") if several else F.lit(1).alias("load_no"))
     stored = _read_or_none(spark, ROW_TYPES, store)
-    both = fresh if stored is None else fresh.unionByName(_on_dates(stored, dates).withColumn("stored", F.lit(1)))
-    merged = both.groupBy(*FEED_COLUMNS).agg(F.max("stored").alias("stored")).checkpoint()
-    counts = merged.groupBy("BusinessDate").agg(F.sum("stored").alias("rows_before"), F.count(F.lit(1)).alias("rows_after"))
-    changed = counts.where("rows_after > rows_before").select(
-        "BusinessDate", "rows_before", (F.col("rows_after") - F.col("rows_before")).alias("rows_added"), "rows_after").checkpoint()
-    dates = [r.BusinessDate for r in changed.select("BusinessDate").collect()]
+    if stored is not None:
+        dates = [r.BusinessDate for r in fresh.select("BusinessDate").distinct().collect()]
+        fresh = fresh.unionByName(_on_dates(stored, dates).withColumn("load_no", F.lit(0)))
+    staged = job_dir(spark, "merge_by_date", fresh=True)
+    fresh.groupBy(*FEED_COLUMNS).agg(F.min("load_no").alias("load_no")).write.parquet(staged)
+    merged = spark.read.schema(f"{ROW_TYPES}, load_no int").parquet(staged)
+    counts = merged.groupBy("BusinessDate", "load_no").agg(F.count(F.lit(1)).alias("rows_added"))
+    so_far = F.sum("rows_added").over(Window.partitionBy("BusinessDate").orderBy("load_no"))
+    changed = counts.withColumn("rows_after", so_far).where("load_no > 0").select(
+        *["load_no"] * several, "BusinessDate", (F.col("rows_after") - F.col("rows_added")).alias("rows_before"), "rows_added", "rows_after").checkpoint()
+    dates = [r.BusinessDate for r in changed.select("BusinessDate").distinct().collect()]
     if dates:
-        _on_dates(merged, dates).drop("stored").hint("rebalance", "BusinessDate").write.mode("overwrite") \
+        _on_dates(merged, dates).drop("load_no").hint("rebalance", "BusinessDate").write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("BusinessDate").parquet(store)
     return changed
 
 
+def load_batches(sizes: list[int]) -> list[range]:
+    """Loads 1, 2, ... of these sizes in batches, each at least as large as all before it together, but
+    for the last. So merging one batch after another handles each row a few times, however many loads
+    there are."""
+    batches, first, waiting, merged = [], 1, 0, 0
+    for load_no, size in enumerate(sizes, start=1):
+        waiting += size
+        if waiting and (waiting >= merged or load_no == len(sizes)):
+            batches.append(range(first, load_no + 1))
+            first, waiting, merged = load_no + 1, 0, merged + waiting
+    return batches
+
+
 def feed_late_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the feed files one after another into a store of distinct rows by business date; return
-    what each file changed on each date."""
+    """Merge the feed files in the order of their names into a store of distinct rows by business date;
+    return what each file changed on each date."""
     folder = job_dir(spark, "feed_late_merge", fresh=True)
-    accepted_feed(spark, tables_dir).select("file_name", *FEED_COLUMNS).write.partitionBy("file_name").parquet(f"{folder}/arrived")
-    arrived = spark.read.schema(f"{ROW_TYPES}, file_name string").parquet(f"{folder}/arrived")
     names = sorted(r.file_name for r in feed_lines(spark, tables_dir).select("file_name").distinct().collect())
-    changes = spark.createDataFrame([], "file_name string, load_no int, BusinessDate date, rows_before bigint, rows_added bigint, rows_after bigint")
-    for load_no, name in enumerate(names, start=1):
-        changed = merge_by_date(arrived.where(F.col("file_name") == name), f"{folder}/store")
-        changes = changes.unionByName(changed.withColumns({"file_name": F.lit(name), "load_no": F.lit(load_no)}))
-    return changes
+    order = spark.createDataFrame(list(enumerate(names, start=1)), "load_no int, file_name string")
+    accepted_feed(spark, tables_dir).join(broadcast_if_small(order), "file_name").select("load_no", *FEED_COLUMNS).write.partitionBy("load_no").parquet(f"{folder}/arrived")
+    arrived = spark.read.schema(f"{ROW_TYPES}, load_no int").parquet(f"{folder}/arrived")
+    sizes = {r.load_no: r["count"] for r in arrived.groupBy("load_no").count().collect()}
+    changes = spark.createDataFrame([], "load_no int, BusinessDate date, rows_before bigint, rows_added bigint, rows_after bigint")
+    for batch in load_batches([sizes.get(n, 0) for n in range(1, len(names) + 1)]):
+        changes = changes.unionByName(merge_by_date(arrived.where(F.col("load_no").between(batch[0], batch[-1])), f"{folder}/store"))
+    return changes.join(order, "load_no").select("file_name", "load_no", "BusinessDate", "rows_before", "rows_added", "rows_after")

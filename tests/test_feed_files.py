@@ -6,7 +6,7 @@ import time
 from pyspark.sql import functions as F
 
 from feedlab.plans.feed import FEED_COLUMNS
-from feedlab.plans.feed_files import NAME, _name_of, load_feed_files, merge_by_date
+from feedlab.plans.feed_files import NAME, ROW_TYPES, _name_of, load_batches, load_feed_files, merge_by_date
 from feedlab.plans.networks import NETWORK_REACH, network_views, similar_names
 from feedlab.operators.sql import sql_over_views
 
@@ -60,6 +60,18 @@ def test_only_changed_dates_are_rewritten(spark, scratch):
     assert spark.read.parquet(store).select(*FEED_COLUMNS).count() == 4
 
 
+def test_many_loads_are_merged_in_few_batches(spark, scratch):
+    assert load_batches([5] * 64) == [range(1, 2), range(2, 3), range(3, 5), range(5, 9), range(9, 17), range(17, 33), range(33, 65)]
+    assert load_batches([0, 3, 0, 1, 9, 1, 0]) == [range(1, 3), range(3, 6), range(6, 8)]
+    assert load_batches([]) == load_batches([0, 0]) == []
+    day = [dt.date(2019, 10, d) for d in (1, 2)]
+    loads = [(1, 1, day[0]), (1, 1, day[0]), (1, 2, None), (2, 1, day[0]), (2, 3, day[0]), (2, 2, None), (3, 4, day[1]), (3, 3, day[0]), (4, 5, day[0]), (4, 6, None)]
+    table = lambda some: spark.createDataFrame([(n, i, i, d, None, "s", "n", "u", 1, "Yes", "No") for n, i, d in some], f"load_no int, {ROW_TYPES}")
+    told = lambda *parts: sorted((tuple(r) for i, part in enumerate(parts) for r in merge_by_date(table(part), f"{scratch}/{len(parts)}").collect()), key=str)
+    expected = sorted([(1, day[0], 0, 1, 1), (1, None, 0, 1, 1), (2, day[0], 1, 1, 2), (3, day[1], 0, 1, 1), (4, day[0], 2, 1, 3), (4, None, 1, 1, 2)], key=str)
+    assert told(loads) == told(loads[:5], loads[5:]) == told(loads[:3], loads[3:6], loads[6:]) == expected
+
+
 def test_any_statement_over_the_network_views(spark, scratch):
     write(f"{scratch}/feed", "f.csv", [HEAD, row(1, name=" Blue-9 Care "), row(1, name=" Blue-9 Care "), row(2, name="Blue Care", state="ZZ"), row(3, name="7", cust=2)])
     write(f"{scratch}/party", "p.csv", ["AL,Alabama", "AL,Alabama", "1,A,B,30,Chef", "1,A,B,31,Nurse", "2,C,D,50,Chef"])
