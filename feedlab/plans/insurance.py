@@ -26,6 +26,8 @@ from feedlab.sources.lines import read_lines
 
 DETAIL_COLUMNS = ["IssuerId", "IssuerId2", "BusinessDate", "stcd", "srcnm", "CleanNetworkName", "NetworkURL",
                   "Protocol", "custnum", "MarketCoverage", "sysdt", "systs", "yr", "mth", "state", "age", "prof"]
+# Detail rows alike in these take little room side by side.
+DETAIL_ALIKE = ["NetworkURL", "CleanNetworkName", "custnum"]
 REPORT_COLUMNS = ["Seqno", "Avgage", "count", "state", "Protocol", "prof"]
 EXPORT_COLUMNS = ["line_id", "IssuerId", "IssuerId2", "BusinessDate", "stcd", "srcnm", "CleanNetworkName",
                   "NetworkURL", "custnum", "MarketCoverage", "issueridcomposite", "sysdt", "systs"]
@@ -157,7 +159,7 @@ def insurance_joined_detail(spark: SparkSession, tables_dir: str, out_dir: str |
     """Joined detail, written as exactly one Parquet file (replacing earlier output) and read back."""
     out = out_dir or job_dir(spark, "insurance_joined_detail", tables_dir)
     states, customers = dimensions(spark, tables_dir)
-    file_sinks.write_parquet_single(joined_detail(typed_feed_csv(spark, tables_dir), states, customers, _run_stamp()), out)
+    file_sinks.write_parquet_single(joined_detail(typed_feed_csv(spark, tables_dir), states, customers, _run_stamp()), out, DETAIL_ALIKE)
     return spark.read.parquet(out).select(*DETAIL_COLUMNS)
 
 

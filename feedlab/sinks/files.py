@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlab.session import job_dir
+
 
 def text_line(cols: Sequence[str], sep: str = "~", parens: bool = False):
     """One text column joining the columns with ``sep``; nulls are written as empty fields."""
@@ -33,13 +35,23 @@ def write_csv(df: DataFrame, path: str, sep: str = "~", header: bool = True) ->
     df.write.mode("overwrite").csv(path, sep=sep, header=header, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
-def write_parquet_single(df: DataFrame, path: str) -> None:
+def write_parquet_packed(df: DataFrame, path: str, alike: Sequence[str]) -> DataFrame:
+    """Write Parquet in parallel with rows that have the same values in ``alike`` side by side, which
+    columnar files store in a few bytes a row; return the rows read back."""
+    df.hint("rebalance", *alike).sortWithinPartitions(*alike).write.mode("overwrite").option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_parquet_single(df: DataFrame, path: str, alike: Sequence[str] = (), packed: bool = False) -> None:
     """Write Parquet as exactly one data file.
 
-    ``repartition(1)`` adds a shuffle so everything before the write keeps its parallelism;
-    only the final file write runs in one task.
+    One task has to read every row for that. So the rows are first packed in parallel (see
+    :func:`write_parquet_packed`; ``packed`` tells that ``df`` was), and that task reads the small
+    files in place of shuffled rows.
     """
-    df.repartition(1).write.mode("overwrite").parquet(path)
+    if not packed:
+        df = write_parquet_packed(df, job_dir(df.sparkSession, "packed", fresh=True), alike or df.columns[:1])
+    df.coalesce(1).write.mode("overwrite").parquet(path)
 
 
 def write_by_date(df: DataFrame, path: str, date_col: str, fmt: str = "parquet") -> None:

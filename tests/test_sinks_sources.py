@@ -35,6 +35,18 @@ def test_json_csv_parquet_round_trips(spark, scratch):
     assert sorted(spark.read.parquet(f"{scratch}/p").collect()) == sorted(df.collect())
 
 
+def test_a_single_file_is_written_from_packed_rows(spark, scratch):
+    # alike rows far apart: the one task that writes them all must get them in far fewer bytes than as rows
+    df = spark.range(200_000).select(F.concat(F.lit("https://plans.example/"), F.sha2((F.col("id") % 1000).cast("string"), 256)).alias("url"), (F.col("id") % 7).alias("n"))
+    packed = files.write_parquet_packed(df.repartition(8), f"{scratch}/packed", ["url", "n"])
+    assert sum(os.path.getsize(p) for p in glob.glob(f"{scratch}/packed/*.parquet")) < 200_000 * 5
+    for out, rows, options in (("a", df, {"alike": ["url"]}), ("b", packed, {"packed": True}), ("c", df.where("n > 7"), {})):
+        files.write_parquet_single(rows, f"{scratch}/{out}", **options)
+        assert len(glob.glob(f"{scratch}/{out}/*.parquet")) == 1
+        back = spark.read.parquet(f"{scratch}/{out}")
+        assert back.schema == df.schema and back.exceptAll(rows).count() == 0 == rows.exceptAll(back).count()
+
+
 def test_by_date_folders(spark, scratch):
     df = spark.createDataFrame([(1, "2019-10-01"), (2, "2019-10-02"), (3, None)], "a int, d string") \
         .withColumn("d", F.to_date("d"))
