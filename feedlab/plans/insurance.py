@@ -129,17 +129,16 @@ def run_insurance_report(spark: SparkSession, tables_dir: str, out_dir: str,
     as_of = as_of or _run_stamp()
     feed = typed_feed_csv(spark, tables_dir)
     states, customers = dimensions(spark, tables_dir)
-    joined_detail(feed, states, customers, as_of).write.mode("overwrite").parquet(f"{out_dir}/detail_parts")
-    detail = spark.read.parquet(f"{out_dir}/detail_parts")
+    detail = file_sinks.write_parquet_packed(joined_detail(feed, states, customers, as_of), f"{out_dir}/detail_parts", DETAIL_ALIKE)
     report = report_from_detail(detail)
     if jdbc_url:
         jdbc_sinks.overwrite_jdbc(report, jdbc_url, jdbc_table, jdbc_properties)
-        file_sinks.write_parquet_single(detail, f"{out_dir}/joined_detail")
+        file_sinks.write_parquet_single(detail, f"{out_dir}/joined_detail", packed=True)
         return spark.read.jdbc(jdbc_url, jdbc_table, properties=jdbc_properties or {})
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{EXPORT_DB}` LOCATION '{out_dir}/catalog'")
     name = f"`{EXPORT_DB}`.`{REPORT_TABLE}`"
     report.write.mode("overwrite").format("parquet").option("path", f"{out_dir}/report").saveAsTable(name)
-    file_sinks.write_parquet_single(detail, f"{out_dir}/joined_detail")
+    file_sinks.write_parquet_single(detail, f"{out_dir}/joined_detail", packed=True)
     return spark.table(name).select(*REPORT_COLUMNS)
 
 
