@@ -140,8 +140,7 @@ def chat_duplicate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
         ("topic", "of_topic"), ("digest", "of_digest"), ("kafka_partition", "first_partition"), ("kafka_offset", "first_offset"))]
     found = ["topic", "copies", "first_partition", "first_offset", "last_partition", "last_offset"]
     # a record read twice stands twice at its first place
-    texts = records.join(repeated, here).dropDuplicates(["topic", "digest"])
-    return texts.select("topic", "value", *found[1:])
+    return records.join(repeated, here).select("topic", "value", *found[1:]).distinct()
 
 
 # ---- order and completeness of the stream ----------------------------------------------------
