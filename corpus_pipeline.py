@@ -11,16 +11,21 @@ from feedlab.llm.minhash import without_near_duplicates
 from feedlab.llm.toxicity import find_passages, train_on_tables
 
 
-def whole(docs: DataFrame) -> DataFrame:
-    """Every document as one column beside its text, so that no column of its own is replaced."""
-    return docs.select(F.struct(*docs.columns).alias("document"), "text")
+def packed(docs: DataFrame) -> DataFrame:
+    """Every document's text and, as one column beside it, all others, so that none of them is replaced
+    and no text is sent to the workers twice."""
+    return docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("document"), "text")
+
+
+def unpacked(found: DataFrame, columns: list[str]) -> DataFrame:
+    return found.select("document.*", "text").select(*columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents less likely toxic than not, by a model of the labelled ones among them. Null and empty
     texts stay."""
     model = train_on_tables(spark, tables_dir, docs)
-    return find_passages(whole(docs), model).where("toxicity < 0.5").select("document.*")
+    return unpacked(find_passages(packed(docs), model, keep_text=True).where("toxicity < 0.5"), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -31,8 +36,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark, null and empty texts among them."""
-    found = find_leaks(whole(docs), tables.read(spark, tables_dir, "benchmark", "item_id", "text"))
-    return found.where(F.size("leaks") == 0).select("document.*")
+    found = find_leaks(packed(docs), tables.read(spark, tables_dir, "benchmark", "item_id", "text"))
+    return unpacked(found.where(F.size("leaks") == 0), docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -206,9 +206,9 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     return model
 
 
-def find_passages(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
-    """`docs` without its text but with passages (the toxic passages in order, each with its text
-    and score), evidence (0 to 10) and toxicity (a probability).
+def find_passages(docs: DataFrame, model: ToxicityModel, text_col: str = "text", keep_text: bool = False) -> DataFrame:
+    """`docs` without its text (unless `keep_text`) but with passages (the toxic passages in order, each
+    with its text and score), evidence (0 to 10) and toxicity (a probability).
 
     Whole texts are scanned. Null and empty texts have no passages and no evidence. Repeated rows
     stay and score alike. Columns of `docs` with these names are replaced.
@@ -216,7 +216,8 @@ def find_passages(docs: DataFrame, model: ToxicityModel, text_col: str = "text")
     added = ("passages", "evidence", "toxicity")
     keep = [c for c in docs.columns if c != text_col and c not in added]
     source = docs.select(*keep, F.col(text_col).cast("string").alias("__text"))
-    schema = source.select(*keep, F.lit(None).cast("array<struct<text:string,score:double>>").alias("passages"), F.lit(0.0).alias("evidence"), F.lit(0.0).alias("toxicity")).schema
+    n_kept = len(keep) + keep_text
+    schema = source.withColumnRenamed("__text", text_col).select(*[*keep, text_col][:n_kept], F.lit(None).cast("array<struct<text:string,score:double>>").alias("passages"), F.lit(0.0).alias("evidence"), F.lit(0.0).alias("toxicity")).schema
     kind = pa.list_(pa.struct([("text", pa.string()), ("score", pa.float64())]))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -238,7 +239,7 @@ def find_passages(docs: DataFrame, model: ToxicityModel, text_col: str = "text")
                         for a, b, s in segments if model.decay * s > math.log(last - first)
                     ]
                 toxicity = [model.probability(e) for e in evidence]
-                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(passages, kind), pa.array(evidence), pa.array(toxicity, pa.float64())], names=schema.names)
+                yield pa.RecordBatch.from_arrays([*batch.columns[:n_kept], pa.array(passages, kind), pa.array(evidence), pa.array(toxicity, pa.float64())], names=schema.names)
 
     return source.mapInArrow(run, schema)
 

@@ -33,3 +33,15 @@ def test_odd_documents_and_columns_pass(spark, scratch):
             assert some.columns == docs.columns
         assert sorted((r.doc_id, r.leaks, r.toxicity, r.evidence) for r in some.collect()) == [(i, 5, 0.9, "x") for i in ids]
         assert corpus_pipeline.STAGES[-1][1](spark, some, scratch).count() == len(ids)
+
+
+def test_workers_get_each_text_once(spark, scratch):
+    # made up for the test
+    docs = spark.createDataFrame([(1, "one text", "en")], "doc_id long, text string, lang string")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.drop_benchmark_leaks):
+        node = stage(spark, docs, scratch)._jdf.queryExecution().analyzed()
+        while node.nodeName() != "MapInArrow":
+            node = node.children().head()
+        assert node.children().head().schema().treeString().count("text: string") == 1
