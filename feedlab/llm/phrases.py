@@ -3,7 +3,8 @@
 A phrase must be frequent, and few of all phrases are, so counting goes twice over the text. The
 first pass deals hashed phrases to hash partitions and keeps a Misra-Gries summary of each: a number
 of counters above the partition's mass divided by the least count, whose errors together stay below
-that count. So no frequent phrase is lost. The second pass counts exactly what the summaries kept.
+that count. So no frequent phrase is lost. The second pass counts exactly what the summaries kept, by
+64-bit hashes; a task sends a phrase's text along once, not every time.
 
 What leaves the first pass is a bitmap of fixed size. With more frequent phrases than it can tell
 apart, more infrequent ones are counted and dropped again; the result is the same.
@@ -12,6 +13,7 @@ apart, more infrequent ones are counted and dropped again; the result is the sam
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,6 +38,9 @@ KEPT_BITS = 28
 #: Hashes gathered before they are summed up, and text read at once.
 BUFFER = 1 << 21
 READ_BYTES = 2 << 20
+#: Logarithm of the number of phrases that a task remembers to have sent with their texts.
+SENT_BITS = 22
+TEXTS_AT_ONCE = 1 << 17
 
 _BREAKS = np.zeros(256, dtype=bool)
 _BREAKS[[ord(c) for c in ".,;:!?\n\v\f\r"]] = True
@@ -70,20 +75,24 @@ class Phrases:
             hashes = mix64(hashes * np.uint64(3) + words[first + n - 1])
             yield n, first, hashes
 
-    def texts(self, first: np.ndarray, n: np.ndarray) -> pa.Array:
-        """The runs' words in lower case, with one space between them."""
+    def texts(self, first: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The runs' words in lower case, with one space between them and a line feed after each run,
+        and the runs' sizes in bytes."""
         starts, stops = self.words.starts, self.words.stops
-        sizes = stops - starts + 1
-        at = np.concatenate([[0], np.cumsum(sizes)])
+        at = np.concatenate([[0], np.cumsum(stops - starts + 1)])
         plain = np.full(at[-1], 32, np.uint8)
         inner = np.ones(at[-1], dtype=bool)
         inner[at[1:] - 1] = False
         raw = self.words.raw[_WORD[self.words.raw]]
         plain[inner] = raw + np.uint8(32) * ((raw >= 65) & (raw <= 90))
-        begin, size = at[first], at[first + n] - 1 - at[first]
-        offsets = np.concatenate([[0], np.cumsum(size)])
-        data = plain[np.arange(offsets[-1]) - np.repeat(offsets[:-1] - begin, size)]
-        return pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)).cast(pa.string())
+        begin, size = at[first], at[first + n] - at[first]
+        data = [np.zeros(0, np.uint8)]
+        for i in range(0, len(first), TEXTS_AT_ONCE):
+            some = size[i : i + TEXTS_AT_ONCE]
+            ends = np.cumsum(some)
+            data.append(plain[np.arange(ends[-1]) - np.repeat(ends - some - begin[i : i + TEXTS_AT_ONCE], some)])
+            data[-1][ends - 1] = 10
+        return np.concatenate(data), size
 
 
 def _sum_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -202,16 +211,22 @@ def _kept(dealt: DataFrame, bits: int, least: int) -> np.ndarray:
     return bitmap
 
 
-def _counted(source: DataFrame, bitmap: np.ndarray, longest: int) -> DataFrame:
-    """(lang, phrase, n): how often each phrase of the bitmap occurs, and under a null phrase the
-    number of all words."""
+def _packed(source: DataFrame, bitmap: np.ndarray, bits: int, longest: int) -> DataFrame:
+    """(lang, part, total, keys, counts, texts): the phrases of the bitmap by language and by the first
+    `bits` bits of their hashes. A row has hashes with how often they occur, and their texts unless this
+    task sent them lately; under a null part, a language's number of words."""
     shared = source.sparkSession.sparkContext.broadcast(bitmap)
+    names = ["lang", "part", "total", "keys", "counts", "texts"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = shared.value
+        kept, totals = shared.value, Counter()
+        #: the last hash sent with its text, by the first bits; no slot begins with a hash of its own
+        sent = np.zeros(1 << SENT_BITS, np.uint64)
+        sent[0] = ~np.uint64(0)
         for whole in batches:
             for batch in slices(whole, "text", READ_BYTES):
                 found = Phrases(batch.column("lang"), batch.column("text"), longest)
+                totals.update(dict(zip(found.names, np.bincount(found.lang, minlength=len(found.names)).tolist(), strict=True)))
                 firsts, sizes, hashes = [], [], []
                 for n, first, h in found.runs():
                     at = (h >> np.uint64(64 - KEPT_BITS)).astype(np.int64)
@@ -219,15 +234,67 @@ def _counted(source: DataFrame, bitmap: np.ndarray, longest: int) -> DataFrame:
                     firsts.append(first[some])
                     hashes.append(h[some])
                     sizes.append(np.full(len(firsts[-1]), n))
-                _, one, counts = np.unique(np.concatenate(hashes), return_index=True, return_counts=True)
+                keys, one, counts = np.unique(np.concatenate(hashes), return_index=True, return_counts=True)
+                if not len(keys):
+                    continue
                 first, n = np.concatenate(firsts)[one], np.concatenate(sizes)[one]
-                total = np.bincount(found.lang, minlength=len(found.names))
-                names = pa.array(found.names, pa.string())
-                yield pa.RecordBatch.from_arrays([names, pa.nulls(len(names), pa.string()), pa.array(total, pa.int64())], names=["lang", "phrase", "n"])
-                if len(one):
-                    yield pa.RecordBatch.from_arrays([names.take(pa.array(found.lang[first])), found.texts(first, n), pa.array(counts, pa.int64())], names=["lang", "phrase", "n"])
+                slot = (keys >> np.uint64(64 - SENT_BITS)).astype(np.int64)
+                new = sent[slot] != keys
+                sent[slot[new]] = keys[new]
+                group = (found.lang[first] * 2 + new << bits) + (keys >> np.uint64(1) >> np.uint64(63 - bits)).astype(np.int64)
+                order = np.argsort(group, kind="stable")
+                group, new = group[order], new[order]
+                edges = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1], [True]]))
+                data, size = found.texts(first[order][new], n[order][new])
+                at = np.zeros(len(keys) + 1, np.int64)
+                at[1:][new] = size
+                binary = lambda offsets, data: pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
+                group = group[edges[:-1]]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(found.names, pa.string()).take(pa.array(group >> bits + 1)), pa.array(group & (1 << bits) - 1, pa.int32()), pa.nulls(len(group), pa.int64()),
+                    binary(edges * 8, keys[order]), binary(edges * 4, counts[order].astype(np.uint32)), binary(np.cumsum(at)[edges], data),
+                ], names=names)
+        n = len(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(totals, pa.string()), pa.nulls(n, pa.int32()), pa.array(totals.values(), pa.int64()), *[pa.nulls(n, pa.binary())] * 3], names=names)
+
+    return source.select("lang", "text").mapInArrow(run, "lang string, part int, total long, keys binary, counts binary, texts binary")
+
+
+def _counted(packed: DataFrame, least: int) -> DataFrame:
+    """(lang, phrase, n): the phrases that occur `least` times, and under a null phrase the number of all
+    words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> pa.RecordBatch:
+            keys, counts = _sum_up(*map(np.concatenate, zip(*waiting, strict=True))) if waiting else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+            often = counts >= least
+            phrases, n = [texts[k] for k in keys[often].tolist()], counts[often].tolist()
+            if group[1] is None:
+                phrases, n = [None], [total]
+            return pa.RecordBatch.from_arrays([pa.array([group[0]] * len(n), pa.string()), pa.array(phrases, pa.binary()).view(pa.string()), pa.array(n, pa.int64())], names=["lang", "phrase", "n"])
+
+        group, total, size, waiting, texts = None, 0, 0, [], {}
+        for batch in batches:
+            for lang, part, words, keys, counts, lines in zip(*batch.columns, strict=True):
+                now = lang.as_py(), part.as_py()
+                if now != group:
+                    if group:
+                        yield rows()
+                    group, total, size, waiting, texts = now, 0, 0, [], {}
+                if now[1] is None:
+                    total += words.as_py()
+                    continue
+                waiting.append((np.frombuffer(keys.as_buffer(), np.uint64), np.frombuffer(counts.as_buffer(), np.uint32).astype(np.int64)))
+                if len(lines.as_buffer()):
+                    texts.update(zip(waiting[-1][0].tolist(), lines.as_py().split(b"\n"), strict=False))
+                size += len(waiting[-1][0])
+                if size > BUFFER:
+                    waiting = [_sum_up(*map(np.concatenate, zip(*waiting, strict=True)))]
+                    size = 0
+        if group:
+            yield rows()
 
-    return source.select("lang", "text").mapInArrow(run, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return packed.repartition("lang", "part").sortWithinPartitions("lang", "part").mapInArrow(run, "lang string, phrase string, n long")
 
 
 def phrase_counts(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", longest: int = LONGEST, least: int = LEAST) -> DataFrame:
@@ -241,8 +308,7 @@ def phrase_counts(docs: DataFrame, lang_col: str = "lang", text_col: str = "text
     size = source.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     bits = min(MOST_PARTITIONS, (size // PARTITION_BYTES).bit_length())
     bitmap = _kept(_dealt(source, bits, longest), bits, least)
-    counts = _counted(source, bitmap, longest)
-    return tables.stored(counts.where((F.col("n") >= least) | F.col("phrase").isNull()), "phrase-counts")
+    return tables.stored(_counted(_packed(source, bitmap, bits, longest), least), "phrase-counts")
 
 
 def mine_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", longest: int = LONGEST, least: int = LEAST, top: int = TOP) -> DataFrame:

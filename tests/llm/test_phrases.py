@@ -3,8 +3,9 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from feedlab.llm.phrases import Summary, mine_phrases
+from feedlab.llm.phrases import KEPT_BITS, READ_BYTES, Summary, _counted, _packed, mine_phrases
 
 
 def collocations(rows, least, top):
@@ -66,3 +67,18 @@ def test_summary_keeps_every_frequent_key():
     assert whole.error < least and len(whole.keys) <= whole.capacity
     assert {k for k, n in true.items() if n >= least} <= kept
     assert all(true[k] <= n + whole.error for k, n in zip(whole.keys.tolist(), whole.counts.tolist()))
+
+
+def test_a_task_sends_the_text_of_a_phrase_once(spark):
+    text = " ".join(f"word{i}" for i in range(1000))
+    text += "." + " " * (READ_BYTES - len(text))
+    every = np.full(1 << (KEPT_BITS - 3), 255, np.uint8)
+
+    def sent(copies):
+        docs = spark.createDataFrame([("en", text)] * copies, "lang string, text string").coalesce(1)
+        packed = _packed(docs, every, 3, 2)
+        counts = {r.phrase: r.n for r in _counted(packed, 1).collect()}
+        assert counts.pop(None) == 1000 * copies and len(counts) == 1999 and set(counts.values()) == {copies}
+        return packed.agg(F.sum(F.octet_length("texts"))).first()[0]
+
+    assert sent(5) < 1.01 * sent(1)
