network_state_reach: parse the feed files once, not three times

Symptom: The reach of the networks parsed and cleaned the same feed lines three times in one run.
Evidence: Over 1.47 million feed lines, three stages each scanned all text for the same distinct rows (step1). The inner joins to states and customers, and the DISTINCT in front of them, gave each use of step1 a plan of its own, so Spark could not share one result.
Fix: States and professions are looked up with left joins straight from step1, which every branch now reads from one shuffle. Each row of step1 has its state and customer, so the result is the same. The looked-up rows are made distinct first, so repeated party lines no longer multiply anything.
Effect: at 1 GB of input CPU 1053 -> 675 s, shuffle 2.26 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 9.13 -> 5.73 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 4656 -> 2839 s, shuffle 13.72 -> 12.14 GB, spill 0.00 -> 0.00 GB, read 55.54 -> 34.84 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 690 -> 550 MB; with hot keys, at 1 GB of input CPU 979 -> 677 s, shuffle 2.26 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 9.13 -> 5.73 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -28,7 +28,8 @@ from feedlab.sources.lines import parse_csv_lines, spread
 # ---- SQL over views ------------------------------------------------------------------------------
 
 # What each network reaches. Values are told apart before they are counted, so the rows that a join
-# would multiply are never built.
+# would multiply are never built. Every row of step1 has its state and customer, so the left joins find
+# what inner joins would; those would filter step1 each in its own way and so read the feed again.
 NETWORK_REACH = [
     """
     SELECT DISTINCT trim(clean_network_name(NetworkName)) AS network, IssuerId, StateCode, custnum
@@ -38,8 +39,8 @@ NETWORK_REACH = [
     """
     SELECT network, 'issuer' AS kind, CAST(IssuerId AS STRING) AS value FROM step1
     UNION SELECT network, 'customer', CAST(custnum AS STRING) FROM step1
-    UNION SELECT r.network, 'state', s.state FROM (SELECT DISTINCT network, StateCode FROM step1) r JOIN states s ON r.StateCode = s.statecode
-    UNION SELECT r.network, 'profession', c.prof FROM (SELECT DISTINCT network, custnum FROM step1) r JOIN customers c ON r.custnum = c.custid
+    UNION SELECT r.network, 'state', s.state FROM step1 r LEFT JOIN (SELECT DISTINCT statecode, state FROM states) s ON r.StateCode = s.statecode
+    UNION SELECT r.network, 'profession', c.prof FROM step1 r LEFT JOIN (SELECT DISTINCT custid, prof FROM customers) c ON r.custnum = c.custid
     """,
     """
     SELECT network, count_if(kind = 'state' AND value IS NOT NULL) AS states, count_if(kind = 'issuer' AND value IS NOT NULL) AS issuers,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlab.plans.feed import FEED_COLUMNS
 from feedlab.plans.feed_files import NAME, ROW_TYPES, _name_of, load_batches, load_feed_files, merge_by_date
-from feedlab.plans.networks import NETWORK_REACH, network_views, similar_names
+from feedlab.plans.networks import NETWORK_REACH, network_reach, network_views, similar_names
 from feedlab.operators.sql import sql_over_views
 
 HEAD = "IssuerId,IssuerId2,BusinessDate,StateCode,SourceName,NetworkName,NetworkURL,custnum,MarketCoverage,DentalOnlyPlan"
@@ -81,6 +81,15 @@ def test_any_statement_over_the_network_views(spark, scratch):
     assert tuple(counted.first()) == ("A b", 6)
 
 
+def test_network_reach_parses_the_feed_once(spark, scratch):
+    write(f"{scratch}/feed", "f.csv", [HEAD, row("", name=""), row(1, name="Blue"), row(1, name="Blue"), row(2, name="Blue", state="NV"), row(3, name="Blue", state=""), row(4, name="Blue", cust=""), ""])
+    write(f"{scratch}/party", "p.csv", ["AL,Alabama", "AL,Alabama", "AL,Ala.", "NV", "1,A,B,30,Chef", "1,A,B,30,Chef", "1,A,B,31,Nurse", ",E,F,31,Pilot", ""])
+    reach = network_reach(spark, f"{scratch}/feed", f"{scratch}/party")
+    assert sorted(map(tuple, reach.collect()), key=str) == [("Blue", 2, 2, 1, 2), (None, 2, 0, 1, 2)]
+    ran = reach._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan text .*/feed\b", ran)) == 1
+
+
 def test_names_one_character_apart(spark):
     import random
 
