@@ -197,10 +197,12 @@ def insurance_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def insurance_export_table_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the export twice into a table that starts absent; return the table's rows.
-    Both runs share one load stamp, so each export row is there exactly twice."""
+    Both runs share one load stamp, so each export row is there exactly twice. They also share the
+    export's rows, so the feed is parsed once."""
     out = job_dir(spark, "insurance_export_table", fresh=True)
     table = f"{EXPORT_TABLE}_{out.rsplit('-', 1)[-1]}"
-    export = insurance_export(typed_feed_csv(spark, tables_dir), _run_stamp())
+    checkpoint_dir(spark)
+    export = insurance_export(typed_feed_csv(spark, tables_dir), _run_stamp()).drop("line_id").checkpoint()
     name = None
     for _ in range(2):
         name = append_export_table(export, f"{out}/table", f"{out}/catalog", table)

@@ -34,6 +34,17 @@ def test_exports_keep_edge_spaces_and_odd_ids(spark, scratch):
     assert spark.read.csv(f"{scratch}/text", sep="~", header=True).first().t == " a "
 
 
+def test_both_appends_share_one_parse_of_the_feed(spark, scratch, monkeypatch):
+    append, plans = insurance.append_export_table, []
+    monkeypatch.setattr(insurance, "append_export_table", lambda export, *rest: plans.append(export._jdf.queryExecution().toString()) or append(export, *rest))
+    rows = feed_file("a", [1, 1, 2, ""])
+    rows["a"] += [f'3,4,2019-10-01,NY,HIOS,{name},http://x,3,SHOP,' for name in ("7", "", '"a\r b"')] + ["", "1,2"]
+    line_table(spark, rows).write.parquet(f"{scratch}/feed_lines.parquet")
+    stored = insurance.insurance_export_table_append(spark, scratch).collect()
+    assert Counter((r.IssuerId, r.NetworkName, r.issueridcomposite) for r in stored) == {(1, " Net ", None): 4, (2, " Net ", None): 2, (3, "", 34): 2, (3, "a b", 34): 2}
+    assert len(plans) == 2 and not any("from_csv" in p for p in plans)
+
+
 def test_amounts_are_decimal_numbers(spark, scratch):
     amounts = ["1e30", "12d", "NaN", "", " 7.5 ", "0.123456789", "040.33"]
     line_table(spark, {"t": [f"{i},01-02-2019,c,{a},x,y,city,s,credit" for i, a in enumerate(amounts)]}).write.parquet(f"{scratch}/txn_lines.parquet")
